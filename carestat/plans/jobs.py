@@ -8,13 +8,28 @@ read back, so a caller sees exactly what was stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carestat.operators import changes as C
 from carestat.operators import marts as M
+from carestat.operators import quality as Q
 from carestat.operators.eligibility import eligible
 from carestat.plans import reports as R
+from carestat.session import fresh_dir
+from carestat.sources import lake as L
+from carestat.sources import storage as S
 from carestat.sources.facts import read_periods, read_updates, yearly_paths
-from carestat.spec import DEFAULT_SPEC, ReportSpec
+from carestat.spec import (
+    CATEGORY_MART_SCHEMA,
+    DEFAULT_SPEC,
+    PERIOD_COLUMNS,
+    PERIOD_SCHEMA,
+    QUARTER_MART_SCHEMA,
+    ReportSpec,
+)
 
 
 def facts_of(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -151,3 +166,215 @@ def category_pct_of_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarter_pct_of_max_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
     """Bar heights of one quarter."""
     return R.quarter_pct_of_max(M.quarter_mart(facts_of(spark, data_dir)), quarter)
+
+
+# Data quality -------------------------------------------------------------------
+
+
+def eligibility_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and patients by the first eligibility check failed."""
+    return Q.eligibility_funnel(facts_of(spark, data_dir))
+
+
+def fact_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking each data-quality rule per year."""
+    return Q.fact_validation(facts_of(spark, data_dir))
+
+
+def category_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored first character of the service code."""
+    return Q.category_profile(facts_of(spark, data_dir))
+
+
+def month_quarter_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter of every stored month value."""
+    return Q.month_quarter_profile(facts_of(spark, data_dir))
+
+
+def json_count_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the service count is written."""
+    return Q.json_count_profile(facts_of(spark, data_dir))
+
+
+def duplicate_fact_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered more than once."""
+    return Q.duplicate_fact_rows(facts_of(spark, data_dir))
+
+
+def category_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total versus listed-category patients."""
+    return Q.category_reconciliation(facts_of(spark, data_dir))
+
+
+def late_loaded_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded after the month following their report month."""
+    return Q.late_loaded_rows(facts_of(spark, data_dir))
+
+
+def patient_id_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients stored under several spellings."""
+    return Q.patient_id_variants(facts_of(spark, data_dir))
+
+
+def count_quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores rows with unreadable service counts in their own table and reads it back."""
+    path = out_dir or fresh_dir(spark, "count_quarantine")
+    S.write_table(Q.quarantine(facts_of(spark, data_dir)), path)
+    return S.read_table(spark, path)
+
+
+def deduplicated_facts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the yearly tables without exact repeats (one folder per year) and reads them back."""
+    path = out_dir or fresh_dir(spark, "deduplicated_facts")
+    Q.deduplicated_facts(facts_of(spark, data_dir)).write.mode("overwrite").partitionBy("year").parquet(path)
+    return spark.read.schema(PERIOD_SCHEMA).parquet(path).select(*PERIOD_COLUMNS)
+
+
+# Change feed --------------------------------------------------------------------
+
+
+def latest_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciding change per changed record."""
+    return C.latest_changes(updates_of(spark, data_dir))
+
+
+def late_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes arriving after a newer change of the same record."""
+    return C.late_changes(updates_of(spark, data_dir))
+
+
+def redelivered_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes delivered more than once."""
+    return C.redelivered_changes(updates_of(spark, data_dir))
+
+
+def merged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly tables with the change feed merged in (lazy)."""
+    return C.apply_updates(facts_of(spark, data_dir), updates_of(spark, data_dir))
+
+
+def apply_updates_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the merged yearly tables (one folder per year) and reads them back."""
+    path = out_dir or fresh_dir(spark, "apply_updates")
+    merged_facts(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(path)
+    return spark.read.schema(PERIOD_SCHEMA).parquet(path).select(*PERIOD_COLUMNS)
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, schema, out_dir: str | None) -> DataFrame:
+    path = out_dir or fresh_dir(spark, name)
+    S.write_table(df, path)
+    return S.read_table(spark, path, schema)
+
+
+def merged_category_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Category mart over the merged tables, stored and read back."""
+    mart = M.category_mart(merged_facts(spark, data_dir))
+    return _stored(spark, mart, "merged_category_mart", CATEGORY_MART_SCHEMA, out_dir)
+
+
+def merged_total_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Total mart over the merged tables, stored and read back."""
+    mart = M.total_mart(merged_facts(spark, data_dir))
+    return _stored(spark, mart, "merged_total_mart", CATEGORY_MART_SCHEMA, out_dir)
+
+
+def merged_quarter_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarter mart over the merged tables, stored and read back."""
+    mart = M.quarter_mart(merged_facts(spark, data_dir))
+    return _stored(spark, mart, "merged_quarter_mart", QUARTER_MART_SCHEMA, out_dir)
+
+
+# Mart storage ---------------------------------------------------------------------
+
+MART_NAMES = ("category", "total", "quarter")
+
+
+def refresh(
+    spark: SparkSession, data_dir: str, root: str, names: Sequence[str] = MART_NAMES, spec: ReportSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Rebuilds the requested marts under ``root`` and returns the full status with timings.
+
+    The eligible rows are scanned once and reduced to the patient grain,
+    which is checkpointed; each mart is then a small aggregation of it.
+    """
+    grain_holder: dict[str, DataFrame] = {}
+
+    def grain() -> DataFrame:
+        if "g" not in grain_holder:
+            grain_holder["g"] = M.patient_grain(M.mart_rows(facts_of(spark, data_dir, spec), spec)).checkpoint()
+        return grain_holder["g"]
+
+    builds = {name: (lambda n=name: M.marts_from_grain(grain(), spec)[n]) for name in MART_NAMES}
+    return S.store_builds(spark, builds, root, names)
+
+
+def refresh_marts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuilds all three marts and reports per mart whether it was stored."""
+    status = refresh(spark, data_dir, out_dir or fresh_dir(spark, "marts"))
+    return status.select("mart", "written", "rows", "error")
+
+
+def audit_marts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuilds all three marts and reports rows, stored bytes and build seconds of each."""
+    status = refresh(spark, data_dir, out_dir or fresh_dir(spark, "marts"))
+    return status.filter(F.col("written")).select("mart", "rows", "bytes", "seconds")
+
+
+def report_records_job(spark: SparkSession, data_dir: str, quarter: str = "Q1", out_dir: str | None = None) -> DataFrame:
+    """Writes a quarter's comparison as JSON records with null fields and reads them back."""
+    path = out_dir or fresh_dir(spark, "report_records")
+    table = R.quarter_comparison(M.quarter_mart(facts_of(spark, data_dir)), quarter)
+    S.write_records(table, path)
+    return S.read_records(spark, path, table.schema).orderBy(F.asc_nulls_first("category"))
+
+
+# Lake ----------------------------------------------------------------------------
+
+
+def export_lake_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exports both years to the partitioned lake and reads every row back."""
+    root = out_dir or fresh_dir(spark, "lake")
+    L.write_lake(facts_of(spark, data_dir), root)
+    return L.read_lake(spark, root)
+
+
+def lake_slice_job(
+    spark: SparkSession,
+    data_dir: str,
+    year: str = "2025",
+    service: str = "C",
+    months: Sequence[int] = (1, 2, 3),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Exports the lake, then reads one year, category and set of months from it."""
+    root = out_dir or fresh_dir(spark, "lake")
+    L.write_lake(facts_of(spark, data_dir), root)
+    return L.read_lake(spark, root, year=year, service=service, months=months)
+
+
+def quarter_mart_from_lake_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exports the lake and builds the quarter mart from the folder tree."""
+    root = out_dir or fresh_dir(spark, "lake")
+    L.write_lake(facts_of(spark, data_dir), root)
+    return M.quarter_mart(L.read_lake(spark, root))
+
+
+def refresh_lake_year(spark: SparkSession, root: str, updates: DataFrame, year: str) -> None:
+    """Replaces one year of the lake by its rows after the change feed.
+
+    The merged rows are checkpointed first, because they are read from the
+    very folders that the write replaces.
+    """
+    current = L.read_lake(spark, root, year=year)
+    merged = C.apply_updates(current, updates.filter(F.col("year") == F.lit(year))).checkpoint()
+    L.replace_lake_year(merged, root, year)
+
+
+def lake_refresh_year_job(
+    spark: SparkSession, data_dir: str, year: str = "2026", out_dir: str | None = None
+) -> DataFrame:
+    """Exports the lake, rewrites one year from the merged rows and reads the tree back."""
+    root = out_dir or fresh_dir(spark, "lake")
+    L.write_lake(facts_of(spark, data_dir), root)
+    refresh_lake_year(spark, root, updates_of(spark, data_dir), year)
+    return L.read_lake(spark, root)
