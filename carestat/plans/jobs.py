@@ -30,6 +30,13 @@ from carestat.spec import (
     QUARTER_MART_SCHEMA,
     ReportSpec,
 )
+from carestat.streaming.feed import (
+    ChangeApplier,
+    change_stream,
+    daily_volume_stream,
+    feed_counts_stream,
+    start_complete,
+)
 
 
 def facts_of(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -378,3 +385,42 @@ def lake_refresh_year_job(
     L.write_lake(facts_of(spark, data_dir), root)
     refresh_lake_year(spark, root, updates_of(spark, data_dir), year)
     return L.read_lake(spark, root)
+
+
+# Streaming -------------------------------------------------------------------------
+
+
+def feed_source(data_dir: str) -> str:
+    """Glob of the change-feed files in a table folder, for the file stream source."""
+    return f"{data_dir.rstrip('/')}/treatment_updates*.parquet"
+
+
+def change_feed_counts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the feed to the end and returns the stored distinct change and record counts."""
+    out = out_dir or fresh_dir(spark, "change_feed_counts")
+    start_complete(feed_counts_stream(change_stream(spark, feed_source(data_dir))), out).awaitTermination()
+    return spark.read.parquet(f"{out}/result")
+
+
+def daily_change_volume_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the feed to the end and returns the stored daily change volume."""
+    out = out_dir or fresh_dir(spark, "daily_change_volume")
+    start_complete(daily_volume_stream(change_stream(spark, feed_source(data_dir))), out).awaitTermination()
+    return spark.read.parquet(f"{out}/result")
+
+
+def _applied(spark: SparkSession, data_dir: str, out_dir: str | None) -> ChangeApplier:
+    applier = ChangeApplier(spark, out_dir or fresh_dir(spark, "stream_tables"))
+    applier.prepare(facts_of(spark, data_dir))
+    applier.start(feed_source(data_dir)).awaitTermination()
+    return applier
+
+
+def stream_apply_updates_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the feed into the stored tables and returns them once caught up."""
+    return _applied(spark, data_dir, out_dir).stored_tables()
+
+
+def stream_quarter_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams the feed while keeping the stored quarter mart current; returns the mart."""
+    return _applied(spark, data_dir, out_dir).stored_mart()

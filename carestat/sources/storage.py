@@ -102,3 +102,15 @@ def store_builds(
         finally:
             remove_own_folder(spark, scratch)
     return spark.createDataFrame(status, STATUS_SCHEMA)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write job to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
