@@ -1,0 +1,80 @@
+"""Jobs compared with their DuckDB reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from carestat.operators import changes as C
+from carestat.operators import marts as M
+from carestat.operators import quality as Q
+from carestat.plans import jobs as J
+
+CASES = {
+    "read_periods": (J.read_periods_job, M.READ_PERIODS_SQL),
+    "eligible_rows": (J.eligible_rows_job, M.ELIGIBLE_ROWS_SQL),
+    "category_mart": (J.category_mart_job, M.CATEGORY_MART_SQL),
+    "total_mart": (J.total_mart_job, M.TOTAL_MART_SQL),
+    "quarter_mart": (J.quarter_mart_job, M.QUARTER_MART_SQL),
+    "grain_marts": (J.grain_marts_job, M.GRAIN_MARTS_SQL),
+    "eligibility_funnel": (J.eligibility_funnel_job, Q.ELIGIBILITY_FUNNEL_SQL),
+    "category_profile": (J.category_profile_job, Q.CATEGORY_PROFILE_SQL),
+    "month_quarter_profile": (J.month_quarter_profile_job, Q.MONTH_QUARTER_PROFILE_SQL),
+    "duplicate_fact_rows": (J.duplicate_fact_rows_job, Q.DUPLICATE_FACT_ROWS_SQL),
+    "deduplicated_facts": (J.deduplicated_facts_job, Q.DEDUPLICATED_FACTS_SQL),
+    "patient_id_variants": (J.patient_id_variants_job, Q.PATIENT_ID_VARIANTS_SQL),
+    "latest_changes": (J.latest_changes_job, C.LATEST_CHANGES_SQL),
+    "late_changes": (J.late_changes_job, C.LATE_CHANGES_SQL),
+    "redelivered_changes": (J.redelivered_changes_job, C.REDELIVERED_CHANGES_SQL),
+    "apply_updates": (J.apply_updates_job, C.APPLY_UPDATES_SQL),
+    "change_feed_counts": (J.change_feed_counts_job, C.CHANGE_FEED_COUNTS_SQL),
+    "daily_change_volume": (J.daily_change_volume_job, C.DAILY_CHANGE_VOLUME_SQL),
+    "export_lake": (J.export_lake_job, M.READ_PERIODS_SQL),
+    "quarter_mart_from_lake": (J.quarter_mart_from_lake_job, M.QUARTER_MART_SQL),
+    "stream_apply_updates": (J.stream_apply_updates_job, C.APPLY_UPDATES_SQL),
+}
+
+
+def canon(v):
+    """Comparable form of one value from Spark rows or DuckDB tuples."""
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, dt.datetime):
+        return (v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, Decimal):
+        return str(v.normalize())
+    if isinstance(v, (list, tuple)):
+        return tuple(canon(x) for x in v)
+    return v
+
+
+def multiset(rows):
+    return sorted((tuple(canon(v) for v in r) for r in rows), key=repr)
+
+
+def duck(folder: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("treatments_2025", "treatments_2026", "treatment_updates"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, name, which):
+    folder = f"{data_root}/{which}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {which} tables")
+    job, sql = CASES[name]
+    got = multiset(job(spark, folder).collect())
+    want = multiset(duck(folder, sql))
+    assert len(got) == len(want)
+    assert got == want
