@@ -15,8 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestat.functions.expressions import category_of, quarter_of, service_count
+from carestat.functions.literals import literal_frame
 from carestat.operators.eligibility import eligible
 from carestat.spec import DEFAULT_SPEC, TOTAL_LABEL, ReportSpec
 
@@ -58,7 +60,8 @@ def approx_measures(rsd: float = 0.01) -> list[Column]:
 
 def years_frame(df: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per declared report year (a literal of ``len(spec.years)`` rows)."""
-    return df.sparkSession.createDataFrame([(y,) for y in spec.years], "year string")
+    schema = T.StructType([T.StructField("year", T.StringType())])
+    return literal_frame(df.sparkSession, [(y,) for y in spec.years], schema)
 
 
 def summarize(rows: DataFrame, keys: list[str], measures: list[Column] | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from carestat.plans import reports as R
 from carestat.session import fresh_dir
 from carestat.sources import lake as L
 from carestat.sources import storage as S
+from carestat.sources.database import read_database_periods
 from carestat.sources.facts import read_periods, read_updates, yearly_paths
 from carestat.spec import (
     CATEGORY_MART_SCHEMA,
@@ -424,3 +425,23 @@ def stream_apply_updates_job(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_quarter_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the feed while keeping the stored quarter mart current; returns the mart."""
     return _applied(spark, data_dir, out_dir).stored_mart()
+
+
+# Source database -------------------------------------------------------------------
+
+
+def warehouse_download(
+    spark: SparkSession,
+    url: str,
+    tables: dict[str, str],
+    lake_root: str,
+    properties: dict[str, str] | None = None,
+    portions: int = 64,
+) -> None:
+    """Copies the yearly tables from the source database into the partitioned lake.
+
+    ``tables`` maps a year label to a database table. Each table is read in
+    ``portions`` parallel, disjoint portions, and only the lake folders that
+    receive rows are replaced.
+    """
+    L.write_lake(read_database_periods(spark, url, tables, properties, portions), lake_root)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestat.functions.expressions import (
     delta_text,
@@ -19,6 +20,7 @@ from carestat.functions.expressions import (
     signed_pct_text,
     wrap_label,
 )
+from carestat.functions.literals import literal_frame
 from carestat.spec import (
     DEFAULT_SPEC,
     QUARTER_NAMES,
@@ -29,6 +31,13 @@ from carestat.spec import (
 )
 
 QUARTERS = tuple(QUARTER_NAMES)
+GRID_SCHEMA = T.StructType(
+    [
+        T.StructField("position", T.IntegerType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("year", T.StringType()),
+    ]
+)
 
 
 def category_name(spec: ReportSpec = DEFAULT_SPEC, code: str = "category") -> Column:
@@ -49,7 +58,7 @@ def with_labels(mart: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
 def grid(df: DataFrame, codes: list[str], spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Dense dimension of (position, category, year): ``len(codes) x len(years)`` literal rows."""
     rows = [(i, code, y) for i, code in enumerate(codes, start=1) for y in spec.years]
-    return df.sparkSession.createDataFrame(rows, "position int, category string, year string")
+    return literal_frame(df.sparkSession, rows, GRID_SCHEMA)
 
 
 def densify(values: DataFrame, dims: DataFrame, measures: list[str]) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carestat.functions.literals import literal_frame
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Writes Parquet, replacing what the folder held before."""
@@ -101,7 +103,7 @@ def store_builds(
             status.append((name, False, None, f"{type(exc).__name__}: {exc}"[:2000], None, None))
         finally:
             remove_own_folder(spark, scratch)
-    return spark.createDataFrame(status, STATUS_SCHEMA)
+    return literal_frame(spark, status, STATUS_SCHEMA)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from carestat.functions.literals import literal_frame
 from carestat.operators.changes import deciding_changes, merge_decided, utc_day
 from carestat.operators.marts import QUARTER_KEYS, mart_rows
 from carestat.sources.storage import committed, path_exists
@@ -209,7 +210,7 @@ class ChangeApplier:
 
     def state(self) -> DataFrame:
         if not path_exists(self.spark, self.path("state")):
-            return self.spark.createDataFrame([], STATE_SCHEMA)
+            return literal_frame(self.spark, [], STATE_SCHEMA)
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.path("state"))
 
     def grain(self) -> DataFrame:
