@@ -6,7 +6,7 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -120,16 +120,16 @@ def label_of(code: Column | str, mapping: Mapping[str, str], default: str | None
     return found if default is None else F.coalesce(found, F.lit(default))
 
 
-def position_of(code: Column | str, order: Iterable[str]) -> Column:
-    """1-based position of a code in ``order``; NULL when absent."""
-    return label_of(code, {k: str(i) for i, k in enumerate(order, start=1)}).cast("int")
-
-
 def quarter_name(quarter: Column | str, names: Mapping[str, str]) -> Column:
     """Display name of a quarter, with a fallback text for any other value."""
     return label_of(quarter, names, UNKNOWN_QUARTER_NAME)
 
 
+def caption(prefix: str, quarter: Column | str, names: Mapping[str, str]) -> Column:
+    """Fixed text followed by the quarter's display name (or the wrong-quarter text)."""
+    return F.concat(F.lit(prefix), quarter_name(quarter, names))
+
+
 def grouped_text(n: Column | str, width: int = 10) -> Column:
     """Integer with a space between groups of three digits, left-padded to ``width``.
 

@@ -7,11 +7,14 @@ deciding change is the one made last at the source: the latest
 not matter, and repeated deliveries of one ``change_id`` are identical rows,
 so picking a maximum is already insensitive to them.
 
-Shuffle shape: the feed is aggregated on ``(year, hash_id)``; the facts are
-anti-joined to the result on the same keys, so the aggregate's output
-partitioning is reused by the join and only the fact side is exchanged.
-Spark broadcasts the decided changes instead only when adaptive execution
-measures them below the broadcast threshold.
+Shuffle shape: the feed is aggregated on ``(year, hash_id)`` with map-side
+partial aggregation, so a record changed very often is combined before the
+shuffle. The year is a literal per yearly table, so the anti-join runs per
+table on ``hash_id`` alone: the facts are shuffled once on it, while only
+the distinct record keys of the feed are shuffled to meet them. Spark
+broadcasts the keys instead only when adaptive execution measures them
+below the broadcast threshold, and its skew handling splits a hot
+``hash_id`` (for example many exact copies of one row) over several tasks.
 """
 
 from __future__ import annotations
@@ -67,20 +70,37 @@ def apply_updates(facts: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_decided(facts, deciding_changes(updates))
 
 
-def late_changes(updates: DataFrame) -> DataFrame:
+def late_changes(updates: DataFrame, chunks: int | None = None) -> DataFrame:
     """Changes that arrived after an earlier-arriving change of the same record made later.
 
-    Arrival order is ``change_id`` order. A late change never decides its
-    record, because the earlier-arriving one has a later ``updated_at``.
+    Arrival order is ``change_id`` order. A change is late when the latest
+    ``updated_at`` among its record's earlier-arriving changes is later than
+    its own; such a change never decides its record.
+
+    The running maximum is computed as a two-level prefix scan so that a
+    record with a huge number of changes is split over many tasks: rows are
+    range-partitioned by (year, hash_id, change_id) into ``chunks`` contiguous
+    chunks, each chunk computes its own running maximum, and the maximum of
+    all earlier chunks of the same record is carried in from a small
+    per-chunk summary.
     """
-    earlier = (
-        Window.partitionBy(*RECORD_KEYS)
-        .orderBy("change_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    n = chunks or int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        distinct_changes(updates)
+        .select("change_id", "year", "hash_id", "op", "updated_at")
+        .repartitionByRange(n, "year", "hash_id", "change_id")
+        .withColumn("chunk", F.spark_partition_id())
+    )
+    summary = ranged.groupBy("chunk", *RECORD_KEYS).agg(F.max("updated_at").alias("chunk_max"))
+    earlier_chunks = Window.partitionBy(*RECORD_KEYS).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("chunk", *RECORD_KEYS, F.max("chunk_max").over(earlier_chunks).alias("carry_in"))
+    earlier_rows = (
+        Window.partitionBy("chunk", *RECORD_KEYS).orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
     )
-    flagged = distinct_changes(updates).select(
+    local = ranged.withColumn("local_max", F.max("updated_at").over(earlier_rows))
+    flagged = local.join(carry, ["chunk", *RECORD_KEYS], "left").select(
         "change_id", "year", "hash_id", "op", "updated_at",
-        F.max("updated_at").over(earlier).alias("newer_updated_at"),
+        F.greatest("local_max", "carry_in").alias("newer_updated_at"),
     )
     return flagged.filter(F.col("newer_updated_at") > F.col("updated_at"))
 

@@ -50,6 +50,13 @@ def updates_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_updates(spark, f"{data_dir.rstrip('/')}/treatment_updates.parquet")
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str, schema, out_dir: str | None) -> DataFrame:
+    """Writes ``df`` as Parquet (replacing the folder) and returns it read back with ``schema``."""
+    path = out_dir or fresh_dir(spark, name)
+    S.write_table(df, path)
+    return S.read_table(spark, path, schema)
+
+
 # Reading and filtering ------------------------------------------------------
 
 
@@ -66,19 +73,22 @@ def eligible_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Marts ----------------------------------------------------------------------
 
 
-def category_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients and services per year and category."""
-    return M.category_mart(facts_of(spark, data_dir))
+def category_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the patients and services per year and category and reads the mart back."""
+    mart = M.category_mart(facts_of(spark, data_dir))
+    return _stored(spark, mart, "category_mart", CATEGORY_MART_SCHEMA, out_dir)
 
 
-def total_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients and services per year, labelled ALL."""
-    return M.total_mart(facts_of(spark, data_dir))
+def total_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the patients and services per year, labelled ALL, and reads the mart back."""
+    mart = M.total_mart(facts_of(spark, data_dir))
+    return _stored(spark, mart, "total_mart", CATEGORY_MART_SCHEMA, out_dir)
 
 
-def quarter_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients and services per year, category and quarter."""
-    return M.quarter_mart(facts_of(spark, data_dir))
+def quarter_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the patients and services per year, category and quarter and reads the mart back."""
+    mart = M.quarter_mart(facts_of(spark, data_dir))
+    return _stored(spark, mart, "quarter_mart", QUARTER_MART_SCHEMA, out_dir)
 
 
 def grain_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,12 +278,6 @@ def apply_updates_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(PERIOD_SCHEMA).parquet(path).select(*PERIOD_COLUMNS)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str, schema, out_dir: str | None) -> DataFrame:
-    path = out_dir or fresh_dir(spark, name)
-    S.write_table(df, path)
-    return S.read_table(spark, path, schema)
-
-
 def merged_category_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Category mart over the merged tables, stored and read back."""
     mart = M.category_mart(merged_facts(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestat.functions.expressions import (
+    caption,
     delta_text,
     grouped_text,
     label_of,
@@ -26,7 +27,6 @@ from carestat.spec import (
     QUARTER_NAMES,
     SERIES_TITLE_PREFIX,
     TOTAL_LABEL,
-    UNKNOWN_QUARTER_NAME,
     ReportSpec,
 )
 
@@ -90,14 +90,28 @@ def kpi_grid(category: DataFrame, total: DataFrame, spec: ReportSpec = DEFAULT_S
     ).orderBy("position", "year")
 
 
-def _quarter_title(quarter: str) -> str:
-    return SERIES_TITLE_PREFIX + QUARTER_NAMES.get(quarter, UNKNOWN_QUARTER_NAME)
+def slice_period(df: DataFrame, quarter: str, year: str | None = None) -> DataFrame:
+    """Rows of one quarter, optionally of one year only."""
+    cond = F.col("quarter") == F.lit(quarter)
+    if year is not None:
+        cond = cond & (F.col("year") == F.lit(year))
+    return df.filter(cond)
+
+
+def ensure_columns(df: DataFrame, names: list[str], fill: int = 0) -> DataFrame:
+    """Makes each named column present and non-NULL: NULLs become ``fill``, absent columns are added."""
+    present = set(df.columns)
+    out = df
+    for name in names:
+        value = F.coalesce(F.col(name), F.lit(fill)) if name in present else F.lit(fill)
+        out = out.withColumn(name, value.cast("long"))
+    return out
 
 
 def quarter_series(quarter_mart: DataFrame, quarter: str = "Q1", spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Chart series: ten labelled patient counts for one quarter, also for an empty quarter."""
     dims = grid(quarter_mart, list(spec.listed), spec)
-    values = quarter_mart.filter(F.col("quarter") == F.lit(quarter)).select("year", "category", "patients")
+    values = slice_period(quarter_mart, quarter).select("year", "category", "patients")
     out = densify(values, dims, ["patients"])
     return out.select(
         "position",
@@ -105,7 +119,7 @@ def quarter_series(quarter_mart: DataFrame, quarter: str = "Q1", spec: ReportSpe
         wrap_label(category_name(spec)).alias("label"),
         "year",
         "patients",
-        F.lit(_quarter_title(quarter)).alias("title"),
+        caption(SERIES_TITLE_PREFIX, F.lit(quarter), QUARTER_NAMES).alias("title"),
     ).orderBy("position", "year")
 
 
@@ -122,11 +136,7 @@ def pivot_years(df: DataFrame, index: list[str], value: str, spec: ReportSpec =
 
 
 def _comparison(wide: DataFrame, keys: list[str], spec: ReportSpec) -> DataFrame:
-    filled = wide.select(
-        *keys,
-        F.coalesce("base_value", F.lit(0)).cast("long").alias("base_value"),
-        F.coalesce("current_value", F.lit(0)).cast("long").alias("current_value"),
-    )
+    filled = ensure_columns(wide, ["base_value", "current_value"])
     return filled.select(
         *keys,
         category_name(spec).alias("category_name"),
@@ -139,7 +149,7 @@ def _comparison(wide: DataFrame, keys: list[str], spec: ReportSpec) -> DataFrame
 
 def quarter_comparison(quarter_mart: DataFrame, quarter: str = "Q1", spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Zero-filled year-over-year patient comparison for one quarter, ordered by code, NULL first."""
-    rows = quarter_mart.filter(F.col("quarter") == F.lit(quarter))
+    rows = slice_period(quarter_mart, quarter)
     return _comparison(pivot_years(rows, ["category"], "patients", spec), ["category"], spec)
 
 
@@ -158,7 +168,7 @@ def quarter_comparison_sparse(
     quarter_mart: DataFrame, quarter: str = "Q1", spec: ReportSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Notebook comparison: missing years stay NULL and every change carries a sign."""
-    wide = pivot_years(quarter_mart.filter(F.col("quarter") == F.lit(quarter)), ["category"], "patients", spec)
+    wide = pivot_years(slice_period(quarter_mart, quarter), ["category"], "patients", spec)
     diff = F.col("current_value") - F.col("base_value")
     return wide.select(
         "category",
@@ -206,8 +216,7 @@ def category_share(category_mart: DataFrame, spec: ReportSpec = DEFAULT_SPEC) ->
 
 def quarter_share(quarter_mart: DataFrame, quarter: str = "Q1", spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """:func:`category_share` within one quarter."""
-    rows = quarter_mart.filter(F.col("quarter") == F.lit(quarter)).select("year", "category", "patients")
-    return _shares(rows, spec)
+    return _shares(slice_period(quarter_mart, quarter).select("year", "category", "patients"), spec)
 
 
 def _pct_of_max(values: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -232,5 +241,4 @@ def category_pct_of_max(category_mart: DataFrame, spec: ReportSpec = DEFAULT_SPE
 
 def quarter_pct_of_max(quarter_mart: DataFrame, quarter: str = "Q1", spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """:func:`category_pct_of_max` within one quarter."""
-    rows = quarter_mart.filter(F.col("quarter") == F.lit(quarter)).select("year", "category", "patients")
-    return _pct_of_max(rows, spec)
+    return _pct_of_max(slice_period(quarter_mart, quarter).select("year", "category", "patients"), spec)

@@ -118,3 +118,26 @@ def test_merged_marts_see_deletes_and_inserts(spark):
     mart = M.category_mart(C.apply_updates(facts, updates))
     assert sorted_rows(mart) == [("2026", "C", 1, 3), ("2026", "L", 1, 4)]
     assert C.daily_volume(updates).filter(F.col("op") == "D").first().changes == 1
+
+
+def brute_force_late(rows):
+    """Late changes by comparing every pair of changes of a record (fine for a few rows)."""
+    late = set()
+    for cid, _, year, ts, *rest in rows:
+        hid = rest[-1]
+        earlier = [t for c, _, y, t, *r in rows if y == year and r[-1] == hid and c < cid]
+        if earlier and max(earlier) > ts:
+            late.add(cid)
+    return late
+
+
+def test_late_changes_split_a_hot_record_over_chunks(spark):
+    # One record with most of the changes, whose times go up and down, plus a few quiet records.
+    rows = [change(i, "U", "2025", (i * 37) % 23, "hot") for i in range(1, 200)]
+    rows += [change(1000 + i, "U", "2026", 5 - i, f"q{i % 3}") for i in range(9)]
+    rows += [change(7, "U", "2025", (7 * 37) % 23, "hot")]  # a repeated delivery
+    updates = updates_frame(spark, rows)
+    expected = brute_force_late(rows)
+    for chunks in (1, 4, 16):
+        got = {r.change_id for r in C.late_changes(updates, chunks).collect()}
+        assert got == expected
