@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestat.functions.expressions import category_of, quarter_of, service_count
+from carestat.functions.expressions import category_of, quarter_of, service_count, whole_month
 from carestat.functions.literals import literal_frame
 from carestat.operators.eligibility import eligible
 from carestat.spec import DEFAULT_SPEC, TOTAL_LABEL, ReportSpec
@@ -168,6 +168,48 @@ def approx_total_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC, rsd: fl
     return summarize_total(mart_rows(facts, spec), spec, approx_measures(rsd))
 
 
+def facility_code(edrpou: Column | str = "edrpou") -> Column:
+    """Facility registry code as 8 digits: an all-digit code that lost leading zeros is padded.
+
+    Other values are kept as stored; NULL stays NULL.
+    """
+    c = F.col(edrpou) if isinstance(edrpou, str) else edrpou
+    return F.when(c.rlike("^[0-9]{1,7}$"), F.lpad(c, 8, "0")).otherwise(c)
+
+
+def facility_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Patients and services per year and facility over eligible rows.
+
+    Codes that lost their leading zero are joined with their padded form. One
+    facility can hold a large share of all rows; the distinct count is still
+    shuffled by (year, facility, patient) after map-side combining, so that
+    facility's rows are spread over many tasks.
+    """
+    rows = eligible(facts, spec).select(
+        "year",
+        facility_code("edrpou").alias("edrpou"),
+        "patient_id",
+        service_count("details", spec.count_key).alias("services"),
+    )
+    return summarize(rows, ["year", "edrpou"])
+
+
+def monthly_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Patients and services per year, category and report month over eligible rows.
+
+    ``month`` is the report month when it is a whole number 1 to 12, else
+    NULL, which is its own group.
+    """
+    rows = eligible(facts, spec).select(
+        "year",
+        category_of("service_number").alias("category"),
+        whole_month("report_month").alias("month"),
+        "patient_id",
+        service_count("details", spec.count_key).alias("services"),
+    )
+    return summarize(rows, ["year", "category", "month"])
+
+
 # DuckDB reference SQL over views treatments_2025 and treatments_2026: the
 # eligible rows with category, quarter and the last-key service count.
 MART_ROWS_SQL = """
@@ -246,6 +288,48 @@ FROM mart_rows GROUP BY year, category, quarter
 """
 )
 
+# Eligible rows of both years with the last-key service count, for reports
+# keyed by other columns than the marts.
+ELIGIBLE_COUNTS_SQL = """
+WITH facts AS (
+    SELECT '2025' AS year, * FROM treatments_2025
+    UNION ALL
+    SELECT '2026' AS year, * FROM treatments_2026
+),
+counted AS (
+    SELECT *,
+           CAST(trim((SELECT je.value ->> '$' FROM json_each(details) je
+                      WHERE json_type(details) = 'OBJECT' AND je.key = 'К-сть послуг'
+                      ORDER BY je.id DESC LIMIT 1)) AS INTEGER) AS services
+    FROM facts
+    WHERE packet_number = '9' AND is_correct
+      AND comment_text = 'Пацієнт включений до звіту'
+)
+"""
+
+FACILITY_MART_SQL = (
+    ELIGIBLE_COUNTS_SQL
+    + """
+SELECT year,
+       CASE WHEN regexp_full_match(edrpou, '[0-9]{1,7}') THEN lpad(edrpou, 8, '0') ELSE edrpou END AS edrpou,
+       count(DISTINCT patient_id) AS patients,
+       CAST(coalesce(sum(services), 0) AS BIGINT) AS services
+FROM counted GROUP BY 1, 2
+"""
+)
+
+MONTHLY_MART_SQL = (
+    ELIGIBLE_COUNTS_SQL
+    + """
+SELECT year, left(service_number, 1) AS category,
+       CASE WHEN report_month BETWEEN 1 AND 12 AND report_month = floor(report_month)
+            THEN CAST(report_month AS INTEGER) END AS month,
+       count(DISTINCT patient_id) AS patients,
+       CAST(coalesce(sum(services), 0) AS BIGINT) AS services
+FROM counted GROUP BY 1, 2, 3
+"""
+)
+
 ELIGIBLE_ROWS_SQL = """
 WITH facts AS (
     SELECT '2025' AS year, * FROM treatments_2025

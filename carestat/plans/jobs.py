@@ -96,6 +96,16 @@ def grain_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.grain_marts(facts_of(spark, data_dir))
 
 
+def facility_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and services per year and facility."""
+    return M.facility_mart(facts_of(spark, data_dir))
+
+
+def monthly_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and services per year, category and month."""
+    return M.monthly_mart(facts_of(spark, data_dir))
+
+
 def approx_category_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category mart with estimated patients."""
     return M.approx_category_mart(facts_of(spark, data_dir))

@@ -22,6 +22,8 @@ CASES = {
     "total_mart": (J.total_mart_job, M.TOTAL_MART_SQL),
     "quarter_mart": (J.quarter_mart_job, M.QUARTER_MART_SQL),
     "grain_marts": (J.grain_marts_job, M.GRAIN_MARTS_SQL),
+    "facility_mart": (J.facility_mart_job, M.FACILITY_MART_SQL),
+    "monthly_mart": (J.monthly_mart_job, M.MONTHLY_MART_SQL),
     "eligibility_funnel": (J.eligibility_funnel_job, Q.ELIGIBILITY_FUNNEL_SQL),
     "category_profile": (J.category_profile_job, Q.CATEGORY_PROFILE_SQL),
     "month_quarter_profile": (J.month_quarter_profile_job, Q.MONTH_QUARTER_PROFILE_SQL),
