@@ -22,6 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestat.operators.marts import (
+    CATEGORY_MART_SELECT,
+    MART_ROWS_CTE,
+    QUARTER_MART_SELECT,
+    TOTAL_MART_SELECT,
+)
 from carestat.spec import FACT_COLUMNS, PERIOD_COLUMNS
 
 RECORD_KEYS = ["year", "hash_id"]
@@ -194,3 +200,30 @@ DAILY_CHANGE_VOLUME_SQL = """
 SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, op, count(DISTINCT change_id) AS changes
 FROM treatment_updates GROUP BY 1, 2
 """
+
+# The merged rows named ``facts``, so the mart queries run over them unchanged.
+MERGED_PERIODS_CTE = """
+WITH periods AS (
+    SELECT '2025' AS year, * FROM treatments_2025
+    UNION ALL
+    SELECT '2026' AS year, * FROM treatments_2026
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY year, hash_id
+                                 ORDER BY updated_at DESC, change_id DESC) AS rn
+    FROM treatment_updates
+),
+decided AS (SELECT * FROM ranked WHERE rn = 1),
+facts AS (
+    SELECT p.* FROM periods p
+    WHERE NOT EXISTS (SELECT 1 FROM decided d WHERE d.year = p.year AND d.hash_id = p.hash_id)
+    UNION ALL
+    SELECT year, patient_id, edrpou, report_month, packet_number, service_number, is_payed,
+           is_correct, emz_list, performer_list, details, tech_details, comment_text, hash_id
+    FROM decided WHERE op <> 'D'
+),
+"""
+
+MERGED_CATEGORY_MART_SQL = MERGED_PERIODS_CTE + MART_ROWS_CTE + CATEGORY_MART_SELECT
+MERGED_TOTAL_MART_SQL = MERGED_PERIODS_CTE + MART_ROWS_CTE + TOTAL_MART_SELECT
+MERGED_QUARTER_MART_SQL = MERGED_PERIODS_CTE + MART_ROWS_CTE + QUARTER_MART_SELECT

@@ -210,14 +210,20 @@ def monthly_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame
     return summarize(rows, ["year", "category", "month"])
 
 
-# DuckDB reference SQL over views treatments_2025 and treatments_2026: the
-# eligible rows with category, quarter and the last-key service count.
-MART_ROWS_SQL = """
+# DuckDB reference SQL over views treatments_2025 and treatments_2026, built
+# from pieces so that the change-feed module can put merged rows under the
+# same mart queries. PERIODS_CTE names both tables' rows ``facts``;
+# MART_ROWS_CTE keeps the eligible ones with category, quarter and the
+# last-key service count as ``mart_rows``.
+PERIODS_CTE = """
 WITH facts AS (
     SELECT '2025' AS year, * FROM treatments_2025
     UNION ALL
     SELECT '2026' AS year, * FROM treatments_2026
 ),
+"""
+
+MART_ROWS_CTE = """
 eligible_facts AS (
     SELECT * FROM facts
     WHERE packet_number = '9' AND is_correct
@@ -238,27 +244,21 @@ mart_rows AS (
 )
 """
 
-CATEGORY_MART_SQL = (
-    MART_ROWS_SQL
-    + """
+MART_ROWS_SQL = PERIODS_CTE + MART_ROWS_CTE
+
+CATEGORY_MART_SELECT = """
 SELECT year, category, count(DISTINCT patient_id) AS patients,
        CAST(coalesce(sum(services), 0) AS BIGINT) AS services
 FROM mart_rows GROUP BY year, category
 """
-)
 
-QUARTER_MART_SQL = (
-    MART_ROWS_SQL
-    + """
+QUARTER_MART_SELECT = """
 SELECT year, category, quarter, count(DISTINCT patient_id) AS patients,
        CAST(coalesce(sum(services), 0) AS BIGINT) AS services
 FROM mart_rows GROUP BY year, category, quarter
 """
-)
 
-TOTAL_MART_SQL = (
-    MART_ROWS_SQL
-    + """
+TOTAL_MART_SELECT = """
 SELECT y.year, 'ALL' AS category, coalesce(a.patients, 0) AS patients,
        coalesce(a.services, 0) AS services
 FROM (VALUES ('2025'), ('2026')) y(year)
@@ -266,7 +266,10 @@ LEFT JOIN (SELECT year, count(DISTINCT patient_id) AS patients,
                   CAST(coalesce(sum(services), 0) AS BIGINT) AS services
            FROM mart_rows GROUP BY year) a ON a.year = y.year
 """
-)
+
+CATEGORY_MART_SQL = MART_ROWS_SQL + CATEGORY_MART_SELECT
+QUARTER_MART_SQL = MART_ROWS_SQL + QUARTER_MART_SELECT
+TOTAL_MART_SQL = MART_ROWS_SQL + TOTAL_MART_SELECT
 
 GRAIN_MARTS_SQL = (
     MART_ROWS_SQL

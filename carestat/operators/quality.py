@@ -21,7 +21,7 @@ from carestat.functions.expressions import (
     whole_month,
 )
 from carestat.operators.eligibility import eligible_flag, failed_check
-from carestat.operators.marts import mart_rows, years_frame
+from carestat.operators.marts import MART_ROWS_SQL, mart_rows, years_frame
 from carestat.spec import DEFAULT_SPEC, PERIOD_COLUMNS, ReportSpec
 
 
@@ -330,3 +330,138 @@ FROM facts WHERE patient_id IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT patient_id) >= 2
 """
 )
+
+# Rows of both years with the last value under the service-count key, as JSON
+# (SQL NULL when the key is absent or the document is not an object), and
+# whether its text is a valid 32-bit integer.
+_COUNT_VALUES_CTE = (
+    _FACTS_CTE
+    + """,
+kv AS (
+    SELECT f.*,
+           (SELECT je.value FROM json_each(f.details) je
+            WHERE json_type(f.details) = 'OBJECT' AND je.key = 'К-сть послуг'
+            ORDER BY je.id DESC LIMIT 1) AS kv_json
+    FROM facts f
+),
+counted AS (
+    SELECT *,
+           coalesce(try_cast(regexp_extract(kv_json ->> '$', '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT)
+                    BETWEEN -2147483648 AND 2147483647, false) AS valid,
+           coalesce(packet_number = '9' AND is_correct
+                    AND comment_text = 'Пацієнт включений до звіту', false) AS eligible
+    FROM kv
+)
+"""
+)
+
+JSON_COUNT_PROFILE_SQL = (
+    _COUNT_VALUES_CTE
+    + """
+SELECT year,
+       CASE WHEN details IS NULL THEN 'no_document'
+            WHEN json_type(details) <> 'OBJECT' THEN 'not_object'
+            WHEN kv_json IS NULL THEN 'missing_key'
+            WHEN json_type(kv_json) = 'NULL' THEN 'json_null'
+            WHEN json_type(kv_json) IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN 'number'
+            WHEN json_type(kv_json) = 'VARCHAR' THEN 'text'
+            ELSE 'other' END AS form,
+       count(*) AS rows,
+       count(*) FILTER (WHERE valid) AS valid_rows
+FROM counted GROUP BY 1, 2
+"""
+)
+
+COUNT_QUARANTINE_SQL = (
+    _COUNT_VALUES_CTE
+    + """
+SELECT year, hash_id, patient_id, eligible, kv_json ->> '$' AS raw_value
+FROM counted
+WHERE kv_json IS NOT NULL AND json_type(kv_json) <> 'NULL' AND NOT valid
+"""
+)
+
+FACT_VALIDATION_SQL = (
+    _COUNT_VALUES_CTE
+    + """,
+per_row AS (
+    SELECT year,
+           count(*) FILTER (WHERE patient_id IS NULL) AS patient_missing,
+           count(*) FILTER (WHERE patient_id <> lower(regexp_replace(patient_id, '^\\s+|\\s+$', '', 'g')))
+               AS patient_not_canonical,
+           count(*) FILTER (WHERE NOT coalesce(report_month BETWEEN 1 AND 12
+                                               AND report_month = floor(report_month), false)) AS month_invalid,
+           count(*) FILTER (WHERE packet_number IS NULL) AS packet_missing,
+           count(*) FILTER (WHERE NOT coalesce(left(service_number, 1) IN ('C', 'L', 'I', 'P', 'E'), false))
+               AS category_unlisted,
+           count(*) FILTER (WHERE is_correct IS NULL) AS correct_missing,
+           count(*) FILTER (WHERE kv_json IS NULL OR json_type(kv_json) = 'NULL') AS count_missing,
+           count(*) FILTER (WHERE kv_json IS NOT NULL AND json_type(kv_json) <> 'NULL' AND NOT valid)
+               AS count_invalid
+    FROM counted GROUP BY year
+),
+repeats AS (
+    SELECT year, sum(copies - 1) AS repeated_row
+    FROM (SELECT year, count(*) AS copies FROM facts
+          GROUP BY year, patient_id, edrpou, report_month, packet_number, service_number, is_payed,
+                   is_correct, emz_list, performer_list, details, tech_details, comment_text, hash_id) g
+    GROUP BY year
+),
+wide AS (
+    SELECT y.year,
+           coalesce(p.patient_missing, 0) AS patient_missing,
+           coalesce(p.patient_not_canonical, 0) AS patient_not_canonical,
+           coalesce(p.month_invalid, 0) AS month_invalid,
+           coalesce(p.packet_missing, 0) AS packet_missing,
+           coalesce(p.category_unlisted, 0) AS category_unlisted,
+           coalesce(p.correct_missing, 0) AS correct_missing,
+           coalesce(p.count_missing, 0) AS count_missing,
+           coalesce(p.count_invalid, 0) AS count_invalid,
+           CAST(coalesce(r.repeated_row, 0) AS BIGINT) AS repeated_row
+    FROM (VALUES ('2025'), ('2026')) y(year)
+    LEFT JOIN per_row p ON p.year = y.year
+    LEFT JOIN repeats r ON r.year = y.year
+)
+SELECT year, rule, rows FROM wide
+UNPIVOT (rows FOR rule IN (patient_missing, patient_not_canonical, month_invalid, packet_missing,
+                           category_unlisted, correct_missing, count_missing, count_invalid, repeated_row))
+"""
+)
+
+LATE_LOADED_ROWS_SQL = (
+    _FACTS_CTE
+    + """,
+loads AS (
+    SELECT year,
+           CASE WHEN report_month BETWEEN 1 AND 12 AND report_month = floor(report_month)
+                THEN CAST(report_month AS INTEGER) END AS month,
+           try_strptime(tech_details ->> 'loaded_at', '%Y-%m-%dT%H:%M:%SZ') AS loaded_at
+    FROM facts
+)
+SELECT year, month, count(*) AS rows, count(loaded_at) AS with_load_time,
+       count(*) FILTER (WHERE month IS NOT NULL
+                        AND loaded_at >= make_timestamp(CAST(year AS INTEGER), month, 1, 0, 0, 0)
+                                         + INTERVAL 2 MONTH) AS late_rows
+FROM loads GROUP BY 1, 2
+"""
+)
+
+CATEGORY_RECONCILIATION_SQL = (
+    MART_ROWS_SQL
+    + """,
+pairs AS (SELECT DISTINCT year, category, patient_id FROM mart_rows WHERE patient_id IS NOT NULL),
+per_year AS (
+    SELECT year,
+           count(DISTINCT patient_id) AS total_patients,
+           count(DISTINCT patient_id) FILTER (WHERE category IN ('C', 'L', 'I', 'P', 'E')) AS listed_patients,
+           count(*) AS category_sum
+    FROM pairs GROUP BY year
+)
+SELECT y.year,
+       coalesce(p.total_patients, 0) AS total_patients,
+       coalesce(p.listed_patients, 0) AS listed_patients,
+       coalesce(p.total_patients - p.listed_patients, 0) AS unlisted_only_patients,
+       coalesce(p.category_sum, 0) AS category_sum
+FROM (VALUES ('2025'), ('2026')) y(year) LEFT JOIN per_year p ON p.year = y.year
+"""
+)

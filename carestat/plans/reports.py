@@ -22,6 +22,7 @@ from carestat.functions.expressions import (
     wrap_label,
 )
 from carestat.functions.literals import literal_frame
+from carestat.operators.marts import MART_ROWS_SQL
 from carestat.spec import (
     DEFAULT_SPEC,
     QUARTER_NAMES,
@@ -46,13 +47,10 @@ def category_name(spec: ReportSpec = DEFAULT_SPEC, code: str = "category") -> Co
 
 
 def with_labels(mart: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Adds ``category_name`` right after ``category``; no row is dropped or added."""
-    cols = []
-    for c in mart.columns:
-        cols.append(F.col(c))
-        if c == "category":
-            cols.append(category_name(spec).alias("category_name"))
-    return mart.select(*cols)
+    """Adds ``category_name`` after the key columns; no row is dropped or added."""
+    keys = [c for c in mart.columns if c not in ("patients", "services")]
+    values = [c for c in mart.columns if c in ("patients", "services")]
+    return mart.select(*keys, category_name(spec).alias("category_name"), *values)
 
 
 def grid(df: DataFrame, codes: list[str], spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -242,3 +240,97 @@ def category_pct_of_max(category_mart: DataFrame, spec: ReportSpec = DEFAULT_SPE
 def quarter_pct_of_max(quarter_mart: DataFrame, quarter: str = "Q1", spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """:func:`category_pct_of_max` within one quarter."""
     return _pct_of_max(slice_period(quarter_mart, quarter).select("year", "category", "patients"), spec)
+
+
+# DuckDB reference SQL over views treatments_2025 and treatments_2026 for the
+# reports whose formats SQL can state. Category names as in the spec.
+_NAMES_SQL = """CASE category WHEN 'C' THEN 'Консультування та лікування'
+                     WHEN 'L' THEN 'Лабораторна діагностика'
+                     WHEN 'I' THEN 'Інструментальна діагностика'
+                     WHEN 'P' THEN 'Процедури'
+                     WHEN 'E' THEN 'Ургентні стани' END"""
+
+_PCT_SQL = """CASE WHEN b = 0 THEN 'N/A'
+            ELSE CASE WHEN c - b > 0 THEN '+' ELSE '' END
+                 || printf('%.1f', round_even((c - b)::DOUBLE / b * 100 * 10, 0) / 10) || '%' END"""
+
+_DELTA_SQL = "CASE WHEN c - b > 0 THEN '+' || (c - b)::VARCHAR ELSE (c - b)::VARCHAR END"
+
+
+def _comparison_sql(where: str, keys: str) -> str:
+    return (
+        MART_ROWS_SQL
+        + f""",
+cells AS (
+    SELECT {keys}, year, count(DISTINCT patient_id) AS patients
+    FROM mart_rows WHERE {where} GROUP BY {keys}, year
+),
+wide AS (
+    SELECT {keys},
+           coalesce(max(patients) FILTER (WHERE year = '2025'), 0) AS b,
+           coalesce(max(patients) FILTER (WHERE year = '2026'), 0) AS c
+    FROM cells GROUP BY {keys}
+)
+SELECT {keys}, {_NAMES_SQL} AS category_name, b AS base_value, c AS current_value,
+       {_DELTA_SQL} AS delta_text,
+       {_PCT_SQL} AS delta_pct_text
+FROM wide
+"""
+    )
+
+
+QUARTER_COMPARISON_SQL = _comparison_sql("quarter = 'Q1'", "category")
+ANNUAL_COMPARISON_SQL = _comparison_sql("true", "category")
+QUARTER_COMPARISON_ALL_SQL = _comparison_sql("quarter IN ('Q1', 'Q2', 'Q3', 'Q4')", "quarter, category")
+
+ANNUAL_VOLUME_SQL = (
+    MART_ROWS_SQL
+    + f""",
+cells AS (
+    SELECT category, year, CAST(coalesce(sum(services), 0) AS BIGINT) AS services
+    FROM mart_rows GROUP BY category, year
+)
+SELECT category, {_NAMES_SQL} AS category_name,
+       max(services) FILTER (WHERE year = '2025') AS base_value,
+       max(services) FILTER (WHERE year = '2026') AS current_value
+FROM cells GROUP BY category
+"""
+)
+
+LABELED_CATEGORY_MART_SQL = (
+    MART_ROWS_SQL
+    + f"""
+SELECT year, category, {_NAMES_SQL} AS category_name, count(DISTINCT patient_id) AS patients,
+       CAST(coalesce(sum(services), 0) AS BIGINT) AS services
+FROM mart_rows GROUP BY year, category
+"""
+)
+
+LABELED_QUARTER_MART_SQL = (
+    MART_ROWS_SQL
+    + f"""
+SELECT year, category, quarter, {_NAMES_SQL} AS category_name, count(DISTINCT patient_id) AS patients,
+       CAST(coalesce(sum(services), 0) AS BIGINT) AS services
+FROM mart_rows GROUP BY year, category, quarter
+"""
+)
+
+CATEGORY_GRID_SQL = (
+    MART_ROWS_SQL
+    + """,
+dims AS (
+    SELECT * FROM (VALUES (1, 'C'), (2, 'L'), (3, 'I'), (4, 'P'), (5, 'E'), (6, 'ALL')) c(position, category),
+                  (VALUES ('2025'), ('2026')) y(year)
+),
+cells AS (
+    SELECT year, category, count(DISTINCT patient_id) AS patients,
+           CAST(coalesce(sum(services), 0) AS BIGINT) AS services
+    FROM mart_rows GROUP BY year, category
+    UNION ALL
+    SELECT year, 'ALL', count(DISTINCT patient_id), CAST(coalesce(sum(services), 0) AS BIGINT)
+    FROM mart_rows GROUP BY year
+)
+SELECT d.position, d.category, d.year, coalesce(c.patients, 0) AS patients, coalesce(c.services, 0) AS services
+FROM dims d LEFT JOIN cells c ON c.category = d.category AND c.year = d.year
+"""
+)

@@ -6,7 +6,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,10 +83,10 @@ def store_builds(
 ) -> DataFrame:
     """Builds and stores each named result under ``root/<name>``; returns one status row each.
 
-    A build is first written in full to a scratch folder. Only when that
-    succeeds does it replace the stored folder, so a failing build leaves the
-    previous files readable, and a rerun rebuilds from scratch. A failure is
-    recorded and the next build goes on.
+    A build is first written in full to a scratch folder, counting its rows
+    on the way. Only when that succeeds does it replace the stored folder, so
+    a failing build leaves the previous files readable, and a rerun rebuilds
+    from scratch. A failure is recorded and the next build goes on.
     """
     status = []
     for name in names:
@@ -94,9 +94,10 @@ def store_builds(
         scratch = staging_path(root, name)
         target = f"{root.rstrip('/')}/{name}"
         try:
-            write_table(builds[name](), scratch)
+            counted = Observation(f"{name}_rows")
+            write_table(builds[name]().observe(counted, F.count(F.lit(1)).alias("rows")), scratch)
             write_table(spark.read.parquet(scratch), target)
-            rows = spark.read.parquet(target).count()
+            rows = int(counted.get["rows"])
             seconds = time.perf_counter() - start
             status.append((name, True, rows, None, stored_bytes(spark, target), seconds))
         except Exception as exc:  # one failing build must not stop the others

@@ -168,6 +168,9 @@ def test_annual_comparison(marts):
 def test_labels_keep_unknown_codes(marts):
     labeled = R.with_labels(marts["category"])
     assert labeled.columns == ["year", "category", "category_name", "patients", "services"]
+    assert R.with_labels(marts["quarter"]).columns == [
+        "year", "category", "quarter", "category_name", "patients", "services"
+    ]
     assert labeled.count() == marts["category"].count()
     unknown = labeled.filter(F.col("category_name").isNull()).select("category").collect()
     assert sorted(r[0] or "" for r in unknown) == ["", "X"]

@@ -14,6 +14,7 @@ from carestat.operators import changes as C
 from carestat.operators import marts as M
 from carestat.operators import quality as Q
 from carestat.plans import jobs as J
+from carestat.plans import reports as R
 
 CASES = {
     "read_periods": (J.read_periods_job, M.READ_PERIODS_SQL),
@@ -39,6 +40,23 @@ CASES = {
     "export_lake": (J.export_lake_job, M.READ_PERIODS_SQL),
     "quarter_mart_from_lake": (J.quarter_mart_from_lake_job, M.QUARTER_MART_SQL),
     "stream_apply_updates": (J.stream_apply_updates_job, C.APPLY_UPDATES_SQL),
+    "merged_category_mart": (J.merged_category_mart_job, C.MERGED_CATEGORY_MART_SQL),
+    "merged_total_mart": (J.merged_total_mart_job, C.MERGED_TOTAL_MART_SQL),
+    "merged_quarter_mart": (J.merged_quarter_mart_job, C.MERGED_QUARTER_MART_SQL),
+    "stream_quarter_mart": (J.stream_quarter_mart_job, C.MERGED_QUARTER_MART_SQL),
+    "quarter_comparison": (J.quarter_comparison_job, R.QUARTER_COMPARISON_SQL),
+    "annual_comparison": (J.annual_comparison_job, R.ANNUAL_COMPARISON_SQL),
+    "quarter_comparison_all": (J.quarter_comparison_all_job, R.QUARTER_COMPARISON_ALL_SQL),
+    "report_records": (J.report_records_job, R.QUARTER_COMPARISON_SQL),
+    "annual_volume": (J.annual_volume_job, R.ANNUAL_VOLUME_SQL),
+    "labeled_category_mart": (J.labeled_category_mart_job, R.LABELED_CATEGORY_MART_SQL),
+    "labeled_quarter_mart": (J.labeled_quarter_mart_job, R.LABELED_QUARTER_MART_SQL),
+    "category_grid": (J.category_grid_job, R.CATEGORY_GRID_SQL),
+    "json_count_profile": (J.json_count_profile_job, Q.JSON_COUNT_PROFILE_SQL),
+    "count_quarantine": (J.count_quarantine_job, Q.COUNT_QUARANTINE_SQL),
+    "fact_validation": (J.fact_validation_job, Q.FACT_VALIDATION_SQL),
+    "late_loaded_rows": (J.late_loaded_rows_job, Q.LATE_LOADED_ROWS_SQL),
+    "category_reconciliation": (J.category_reconciliation_job, Q.CATEGORY_RECONCILIATION_SQL),
 }
 
 
