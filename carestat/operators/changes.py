@@ -145,7 +145,7 @@ def daily_volume(updates: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the views treatments_2025, treatments_2026 and
+# DuckDB SQL stating the same results, over the views treatments_2025, treatments_2026 and
 # treatment_updates.
 LATEST_CHANGES_SQL = """
 SELECT year, hash_id,

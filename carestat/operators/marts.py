@@ -210,7 +210,7 @@ def monthly_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame
     return summarize(rows, ["year", "category", "month"])
 
 
-# DuckDB reference SQL over views treatments_2025 and treatments_2026, built
+# DuckDB SQL stating the same results, over views treatments_2025 and treatments_2026, built
 # from pieces so that the change-feed module can put merged rows under the
 # same mart queries. PERIODS_CTE names both tables' rows ``facts``;
 # MART_ROWS_CTE keeps the eligible ones with category, quarter and the

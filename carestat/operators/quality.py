@@ -268,7 +268,7 @@ WITH facts AS (
 )
 """
 
-# DuckDB reference SQL for the profiles that SQL states directly.
+# DuckDB SQL stating the same results for the profiles that SQL can express.
 ELIGIBILITY_FUNNEL_SQL = (
     _FACTS_CTE
     + """

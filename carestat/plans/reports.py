@@ -242,7 +242,7 @@ def quarter_pct_of_max(quarter_mart: DataFrame, quarter: str = "Q1", spec: Repor
     return _pct_of_max(slice_period(quarter_mart, quarter).select("year", "category", "patients"), spec)
 
 
-# DuckDB reference SQL over views treatments_2025 and treatments_2026 for the
+# DuckDB SQL stating the same results, over views treatments_2025 and treatments_2026 for the
 # reports whose formats SQL can state. Category names as in the spec.
 _NAMES_SQL = """CASE category WHEN 'C' THEN 'Консультування та лікування'
                      WHEN 'L' THEN 'Лабораторна діагностика'

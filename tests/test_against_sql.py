@@ -1,4 +1,4 @@
-"""Jobs compared with their DuckDB reference SQL over the same tables."""
+"""Jobs compared with DuckDB SQL that states the same result over the same tables."""
 
 from __future__ import annotations
 
@@ -89,7 +89,7 @@ def duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, which):
+def test_job_matches_sql(spark, data_root, name, which):
     folder = f"{data_root}/{which}"
     if not os.path.isdir(folder):
         pytest.skip(f"no {which} tables")
