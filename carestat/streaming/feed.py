@@ -56,6 +56,7 @@ from carestat.spec import (
 )
 
 GRAIN_KEYS = [*QUARTER_KEYS, "patient_id"]
+LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 
 STATE_SCHEMA = T.StructType(
     [
@@ -179,17 +180,36 @@ class ChangeApplier:
 
     Use :meth:`prepare` once with the yearly tables, then :meth:`start` a
     stream; the same root and checkpoint resume after a stop.
+
+    ``buckets`` (default: the session's shuffle partition count) fixes how
+    records are spread over folders. It is stored with the layout on first
+    use, and a later run on the same root keeps the stored value whatever it
+    asks for, because records must stay in the buckets they were written to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, spec: ReportSpec = DEFAULT_SPEC):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, spec: ReportSpec = DEFAULT_SPEC):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.requested_buckets = buckets
         self.spec = spec
+        self._buckets: int | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @property
+    def buckets(self) -> int:
+        """Bucket count of this root's layout, stored on first use."""
+        if self._buckets is None:
+            layout = self.path("layout")
+            if committed(self.spark, layout):
+                self._buckets = int(self.spark.read.parquet(layout).first()["buckets"])
+            else:
+                n = self.requested_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                literal_frame(self.spark, [(n,)], LAYOUT_SCHEMA).write.mode("overwrite").parquet(layout)
+                self._buckets = n
+        return self._buckets
+
     def prepare(self, facts: DataFrame) -> None:
         """Stores the base tables and their patient grain, unless a previous run already did."""
         if not committed(self.spark, self.path("base")):

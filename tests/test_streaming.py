@@ -60,7 +60,8 @@ def test_apply_stream_survives_a_restart(spark, sf_small, scratch, feed_files):
     assert sorted_rows(applier.stored_tables()) == sorted_rows(C.apply_updates(facts, first_half))
 
     move_in(feed_files[2:], feed_dir)
-    restarted = ChangeApplier(spark, root, buckets=4)
+    restarted = ChangeApplier(spark, root, buckets=9)  # the stored layout's 4 buckets win
+    assert restarted.buckets == 4
     restarted.prepare(facts)
     restarted.start(feed_dir, files_per_trigger=1).awaitTermination()
 
