@@ -334,3 +334,120 @@ SELECT d.position, d.category, d.year, coalesce(c.patients, 0) AS patients, coal
 FROM dims d LEFT JOIN cells c ON c.category = d.category AND c.year = d.year
 """
 )
+
+_LISTED_DIMS_SQL = """SELECT * FROM (VALUES (1, 'C'), (2, 'L'), (3, 'I'), (4, 'P'), (5, 'E')) c(position, category),
+                  (VALUES ('2025'), ('2026')) y(year)"""
+_CHART_DIMS_SQL = """SELECT * FROM (VALUES (1, 'C'), (2, 'P'), (3, 'L'), (4, 'I'), (5, 'E')) c(position, category),
+                  (VALUES ('2025'), ('2026')) y(year)"""
+
+
+def _dense_patients_sql(dims: str, where: str) -> str:
+    return (
+        MART_ROWS_SQL
+        + f""",
+dims AS ({dims}),
+cells AS (
+    SELECT year, category, count(DISTINCT patient_id) AS patients
+    FROM mart_rows WHERE {where} GROUP BY year, category
+),
+dense AS (
+    SELECT d.position, d.category, d.year, coalesce(c.patients, 0) AS patients
+    FROM dims d LEFT JOIN cells c ON c.category = d.category AND c.year = d.year
+)
+"""
+    )
+
+
+KPI_GRID_SQL = (
+    MART_ROWS_SQL
+    + """,
+dims AS (
+    SELECT * FROM (VALUES (1, 'C'), (2, 'L'), (3, 'I'), (4, 'P'), (5, 'E'), (6, 'ALL')) c(position, category),
+                  (VALUES ('2025'), ('2026')) y(year)
+),
+cells AS (
+    SELECT year, category, count(DISTINCT patient_id) AS patients FROM mart_rows GROUP BY year, category
+    UNION ALL
+    SELECT year, 'ALL', count(DISTINCT patient_id) FROM mart_rows GROUP BY year
+),
+dense AS (
+    SELECT d.position, d.category, d.year, coalesce(c.patients, 0) AS patients,
+           replace(format('{:,}', coalesce(c.patients, 0)), ',', ' ') AS t
+    FROM dims d LEFT JOIN cells c ON c.category = d.category AND c.year = d.year
+)
+SELECT position, category, year, patients,
+       CASE WHEN length(t) >= 10 THEN t ELSE lpad(t, 10, ' ') END AS patients_text
+FROM dense
+"""
+)
+
+QUARTER_SERIES_SQL = (
+    _dense_patients_sql(_LISTED_DIMS_SQL, "quarter = 'Q1'")
+    + f"""
+SELECT position, category, regexp_replace({_NAMES_SQL}, '^([^ ]*) ', '\\1<br>') AS label, year, patients,
+       'Кількість унікальних пацієнтів за Квартал 1' AS title
+FROM dense
+"""
+)
+
+QUARTER_COMPARISON_SPARSE_SQL = (
+    MART_ROWS_SQL
+    + f""",
+cells AS (
+    SELECT category, year, count(DISTINCT patient_id) AS patients
+    FROM mart_rows WHERE quarter = 'Q1' GROUP BY category, year
+),
+wide AS (
+    SELECT category,
+           max(patients) FILTER (WHERE year = '2025') AS b,
+           max(patients) FILTER (WHERE year = '2026') AS c
+    FROM cells GROUP BY category
+)
+SELECT category, {_NAMES_SQL} AS category_name, b AS base_value, c AS current_value,
+       CASE WHEN b IS NULL OR c IS NULL THEN NULL
+            ELSE CASE WHEN c - b >= 0 THEN '+' ELSE '-' END || replace(format('{{:,}}', abs(c - b)), ',', ' ')
+       END AS delta_text,
+       CASE WHEN b IS NULL OR c IS NULL THEN NULL
+            WHEN b = 0 AND c - b > 0 THEN '+inf%'
+            WHEN b = 0 AND c - b < 0 THEN '-inf%'
+            WHEN b = 0 THEN '+nan%'
+            ELSE printf('%+.1f', round_even((c - b)::DOUBLE / b * 100 * 10, 0) / 10) || '%'
+       END AS delta_pct_text
+FROM wide
+"""
+)
+
+
+def _shares_sql(where: str) -> str:
+    return (
+        _dense_patients_sql(_CHART_DIMS_SQL, where)
+        + """,
+sums AS (
+    SELECT *, sum(patients) OVER (PARTITION BY year) AS s,
+           sum(patients) OVER (PARTITION BY year ORDER BY position
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+    FROM dense
+)
+SELECT year, position, category, patients,
+       CASE WHEN s <> 0 THEN 100.0::DOUBLE * patients / s END AS share_pct,
+       CASE WHEN s <> 0 THEN 100.0::DOUBLE * running / s END AS cumulative_pct
+FROM sums
+"""
+    )
+
+
+def _pct_of_max_sql(where: str) -> str:
+    return (
+        _dense_patients_sql(_CHART_DIMS_SQL, where)
+        + """
+SELECT category, year, position, patients,
+       CASE WHEN max(patients) OVER () <> 0 THEN 100.0::DOUBLE * patients / max(patients) OVER () END AS pct_of_max
+FROM dense
+"""
+    )
+
+
+CATEGORY_SHARE_SQL = _shares_sql("true")
+QUARTER_SHARE_SQL = _shares_sql("quarter = 'Q1'")
+CATEGORY_PCT_OF_MAX_SQL = _pct_of_max_sql("true")
+QUARTER_PCT_OF_MAX_SQL = _pct_of_max_sql("quarter = 'Q1'")

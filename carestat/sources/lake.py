@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestat.functions.expressions import category_of, whole_month
+from carestat.operators.changes import MERGED_PERIODS_CTE
 from carestat.spec import FACT_COLUMNS, FACT_FIELDS, PERIOD_COLUMNS
 
 LAKE_SCHEMA = T.StructType(
@@ -101,3 +102,22 @@ def read_lake(
         names = [f"{int(m):02d}" for m in months]
         df = df.filter(F.col("month").isin(*names) & F.col("report_month").isin(*months))
     return df.select(*PERIOD_COLUMNS)
+
+
+# DuckDB SQL stating the same results, over views treatments_2025,
+# treatments_2026 and treatment_updates: the default slice (2025, category C,
+# months 1 to 3) and the tree after 2026 is rewritten from the merged rows.
+LAKE_SLICE_SQL = """
+SELECT '2025' AS year, * FROM treatments_2025
+WHERE left(service_number, 1) = 'C' AND report_month IN (1, 2, 3)
+"""
+
+LAKE_REFRESH_YEAR_SQL = (
+    MERGED_PERIODS_CTE
+    + """
+merged_2026 AS (SELECT * FROM facts WHERE year = '2026')
+SELECT * FROM merged_2026
+UNION ALL
+SELECT '2025' AS year, * FROM treatments_2025
+"""
+)

@@ -15,6 +15,7 @@ from carestat.operators import marts as M
 from carestat.operators import quality as Q
 from carestat.plans import jobs as J
 from carestat.plans import reports as R
+from carestat.sources import lake as L
 
 CASES = {
     "read_periods": (J.read_periods_job, M.READ_PERIODS_SQL),
@@ -57,6 +58,15 @@ CASES = {
     "fact_validation": (J.fact_validation_job, Q.FACT_VALIDATION_SQL),
     "late_loaded_rows": (J.late_loaded_rows_job, Q.LATE_LOADED_ROWS_SQL),
     "category_reconciliation": (J.category_reconciliation_job, Q.CATEGORY_RECONCILIATION_SQL),
+    "lake_slice": (J.lake_slice_job, L.LAKE_SLICE_SQL),
+    "lake_refresh_year": (J.lake_refresh_year_job, L.LAKE_REFRESH_YEAR_SQL),
+    "kpi_grid": (J.kpi_grid_job, R.KPI_GRID_SQL),
+    "quarter_series": (J.quarter_series_job, R.QUARTER_SERIES_SQL),
+    "quarter_comparison_sparse": (J.quarter_comparison_sparse_job, R.QUARTER_COMPARISON_SPARSE_SQL),
+    "category_share": (J.category_share_job, R.CATEGORY_SHARE_SQL),
+    "quarter_share": (J.quarter_share_job, R.QUARTER_SHARE_SQL),
+    "category_pct_of_max": (J.category_pct_of_max_job, R.CATEGORY_PCT_OF_MAX_SQL),
+    "quarter_pct_of_max": (J.quarter_pct_of_max_job, R.QUARTER_PCT_OF_MAX_SQL),
 }
 
 
