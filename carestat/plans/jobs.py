@@ -330,6 +330,20 @@ def refresh(
     return S.store_builds(spark, builds, root, names)
 
 
+# DuckDB SQL stating the same status rows: every mart stored, with its row count.
+REFRESH_MARTS_SQL = (
+    M.MART_ROWS_SQL
+    + ",\ncategory AS (" + M.CATEGORY_MART_SELECT + "),\ntotal AS (" + M.TOTAL_MART_SELECT
+    + "),\nquarter AS (" + M.QUARTER_MART_SELECT + """)
+SELECT 'category' AS mart, true AS written, (SELECT count(*) FROM category) AS rows, NULL::VARCHAR AS error
+UNION ALL
+SELECT 'total', true, (SELECT count(*) FROM total), NULL
+UNION ALL
+SELECT 'quarter', true, (SELECT count(*) FROM quarter), NULL
+"""
+)
+
+
 def refresh_marts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuilds all three marts and reports per mart whether it was stored."""
     status = refresh(spark, data_dir, out_dir or fresh_dir(spark, "marts"))

@@ -60,6 +60,7 @@ CASES = {
     "category_reconciliation": (J.category_reconciliation_job, Q.CATEGORY_RECONCILIATION_SQL),
     "lake_slice": (J.lake_slice_job, L.LAKE_SLICE_SQL),
     "lake_refresh_year": (J.lake_refresh_year_job, L.LAKE_REFRESH_YEAR_SQL),
+    "refresh_marts": (J.refresh_marts_job, J.REFRESH_MARTS_SQL),
     "kpi_grid": (J.kpi_grid_job, R.KPI_GRID_SQL),
     "quarter_series": (J.quarter_series_job, R.QUARTER_SERIES_SQL),
     "quarter_comparison_sparse": (J.quarter_comparison_sparse_job, R.QUARTER_COMPARISON_SPARSE_SQL),
