@@ -88,7 +88,10 @@ def late_changes(updates: DataFrame, chunks: int | None = None) -> DataFrame:
     range-partitioned by (year, hash_id, change_id) into ``chunks`` contiguous
     chunks, each chunk computes its own running maximum, and the maximum of
     all earlier chunks of the same record is carried in from a small
-    per-chunk summary.
+    per-chunk summary. The chunk assignment is checkpointed (eagerly, to the
+    session's checkpoint folder): both branches read the same chunks, which
+    a recomputed range exchange, with freshly sampled bounds, would not
+    guarantee.
     """
     n = chunks or int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -96,6 +99,7 @@ def late_changes(updates: DataFrame, chunks: int | None = None) -> DataFrame:
         .select("change_id", "year", "hash_id", "op", "updated_at")
         .repartitionByRange(n, "year", "hash_id", "change_id")
         .withColumn("chunk", F.spark_partition_id())
+        .checkpoint()
     )
     summary = ranged.groupBy("chunk", *RECORD_KEYS).agg(F.max("updated_at").alias("chunk_max"))
     earlier_chunks = Window.partitionBy(*RECORD_KEYS).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
