@@ -5,7 +5,9 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from carestat.sources.database import column_list, split_predicates
+import re
+
+from carestat.sources.database import block_predicates, column_list, split_predicates
 
 # The same split written for DuckDB's hash function, evaluated in-process.
 DUCKDB_BUCKET = "abs(hash(coalesce(hash_id, ''))) % {n}"
@@ -35,3 +37,19 @@ def test_predicates_and_columns():
     assert column_list().startswith('"patient_id", "edrpou"')
     with pytest.raises(ValueError):
         split_predicates(0)
+
+
+@pytest.mark.parametrize("portions,pages", [(1, 1), (4, 10), (8, 3), (64, 100000), (3, 0)])
+def test_block_ranges_cover_every_page_once(portions, pages):
+    preds = block_predicates(portions, pages)
+    assert len(preds) == portions
+    ranges = []
+    for p in preds:
+        bounds = [int(x) for x in re.findall(r"\((\d+),0\)", p)]
+        ranges.append((bounds[0], bounds[1] if len(bounds) > 1 else None))
+    assert ranges[0][0] == 0 and ranges[-1][1] is None
+    for (a, b), (c, _) in zip(ranges, ranges[1:]):
+        assert a < b == c
+    # Every page, including pages added beyond the recorded size, is in exactly one range.
+    for page in range(max(pages, 1) + 50):
+        assert sum(1 for a, b in ranges if a <= page and (b is None or page < b)) == 1
