@@ -8,6 +8,7 @@ read back, so a caller sees exactly what was stored.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -281,11 +282,37 @@ def merged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.apply_updates(facts_of(spark, data_dir), updates_of(spark, data_dir))
 
 
+def merge_into_store(
+    spark: SparkSession,
+    facts: DataFrame,
+    updates: DataFrame,
+    table: str,
+    path: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Merges the change feed into ``facts`` and stores the result bucketed by record.
+
+    The stored tables are hash-bucketed on ``(year, hash_id)``. When
+    ``facts`` is itself such a stored table (the daily case), the merge
+    join reads it bucket by bucket and only the changed record keys are
+    shuffled. The merged rows are checkpointed before the write, so the
+    store can be replaced even when it is the merge's own input. Returns
+    the stored tables. ``buckets`` (default: the shuffle partition count)
+    should be at least the shuffle partition count of the sessions that
+    merge into the store; with fewer buckets Spark reshuffles the store to
+    match the feed side.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged = C.apply_updates(facts, updates).checkpoint()
+    S.write_bucketed(merged, table, path, n, C.RECORD_KEYS)
+    return S.read_bucketed(spark, table, path, PERIOD_SCHEMA, n, C.RECORD_KEYS).select(*PERIOD_COLUMNS)
+
+
 def apply_updates_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stores the merged yearly tables (one folder per year) and reads them back."""
+    """Stores the merged yearly tables bucketed by record and reads them back."""
     path = out_dir or fresh_dir(spark, "apply_updates")
-    merged_facts(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(path)
-    return spark.read.schema(PERIOD_SCHEMA).parquet(path).select(*PERIOD_COLUMNS)
+    table = "merged_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    return merge_into_store(spark, facts_of(spark, data_dir), updates_of(spark, data_dir), table, path)
 
 
 def merged_category_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -117,3 +117,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write job to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: Sequence[str]) -> None:
+    """Stores ``df`` at ``path`` hash-bucketed and sorted by ``keys`` and names it ``table``.
+
+    A later join or aggregation on exactly ``keys`` reads the buckets in
+    place instead of shuffling this side.
+    """
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+
+
+def read_bucketed(
+    spark: SparkSession, table: str, path: str, schema: T.StructType, buckets: int, keys: Sequence[str]
+) -> DataFrame:
+    """A table stored by :func:`write_bucketed`, registering its bucketing if this session lacks it.
+
+    The bucket layout lives in the files; the table definition only tells
+    Spark about it, so a new session re-declares it over the same path.
+    """
+    if not spark.catalog.tableExists(table):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        key_list = ", ".join(f"`{k}`" for k in keys)
+        spark.sql(
+            f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY ({key_list}) "
+            f"SORTED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    return spark.table(table)

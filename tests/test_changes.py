@@ -141,3 +141,26 @@ def test_late_changes_split_a_hot_record_over_chunks(spark):
     for chunks in (1, 4, 16):
         got = {r.change_id for r in C.late_changes(updates, chunks).collect()}
         assert got == expected
+
+
+def test_daily_merge_reads_the_store_in_place(spark, sf_small, scratch):
+    from carestat.plans import jobs as J
+    from carestat.sources import storage as S
+    from carestat.spec import PERIOD_SCHEMA
+
+    facts, updates = J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)
+    stored = J.merge_into_store(spark, facts, updates, "store_a", f"{scratch}/a", buckets=16)
+    assert sorted_rows(stored) == sorted_rows(C.apply_updates(facts, updates))
+
+    # The next merge starts from the stored, bucketed tables: the facts side is not shuffled.
+    again = S.read_bucketed(spark, "store_a", f"{scratch}/a", PERIOD_SCHEMA, 16, C.RECORD_KEYS)
+    merged = C.apply_updates(again.select(*stored.columns), updates)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below_join = plan.split("LeftAnti", 1)[1].splitlines()
+    to_scan = below_join[: next(i for i, line in enumerate(below_join) if "store_a" in line) + 1]
+    assert not any("Exchange" in line for line in to_scan)
+    assert sorted_rows(merged) == sorted_rows(stored)

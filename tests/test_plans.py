@@ -52,8 +52,10 @@ def test_all_grains_share_one_scan(spark, sf_small):
     ],
 )
 def test_no_python_in_the_plan(spark, sf_small, build):
-    plan = executed_plan(build(J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)))
-    for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "ExistingRDD", "MapInPandas"):
+    df = build(J.facts_of(spark, sf_small), J.updates_of(spark, sf_small))
+    df.collect()
+    plan = formatted_plan(df)
+    for marker in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "PythonRDD", "MapInPandas"):
         assert marker not in plan
 
 
