@@ -25,10 +25,12 @@ yearly tables under one root folder:
     per micro-batch, the change in (rows, services) at the patient grain of
     the quarter mart caused by the records whose deciding change moved.
     It is computed once per batch id, before ``state/`` moves, and kept.
-``base_grain/`` and ``quarter_mart/``
-    the patient grain of the base tables, and the mart rebuilt after every
-    batch from ``base_grain`` plus all deltas: exact distinct patients per
-    group are the patients whose row count there is positive.
+``base_grain/``, ``compacted/v=<id>/`` and ``quarter_mart/``
+    the patient grain of the base tables; compacted grains that fold in
+    every delta up to batch ``id`` (listed in ``compactions/`` once
+    complete); and the mart rebuilt after every batch from the latest grain
+    plus the later deltas: exact distinct patients per group are the
+    patients whose row count there is positive.
 
 The stored tables are ``base`` merged with ``state`` (:func:`stored_tables`).
 """
@@ -57,6 +59,7 @@ from carestat.spec import (
 
 GRAIN_KEYS = [*QUARTER_KEYS, "patient_id"]
 LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
+COMPACTION_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
 
 STATE_SCHEMA = T.StructType(
     [
@@ -187,11 +190,19 @@ class ChangeApplier:
     asks for, because records must stay in the buckets they were written to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, spec: ReportSpec = DEFAULT_SPEC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int | None = None,
+        spec: ReportSpec = DEFAULT_SPEC,
+        compact_every: int = 0,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.requested_buckets = buckets
         self.spec = spec
+        self.compact_every = compact_every
         self._buckets: int | None = None
 
     def path(self, name: str) -> str:
@@ -233,10 +244,60 @@ class ChangeApplier:
             return literal_frame(self.spark, [], STATE_SCHEMA)
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.path("state"))
 
+    def compacted_upto(self) -> int | None:
+        """Last batch id folded into a complete compacted grain, if any."""
+        if not path_exists(self.spark, self.path("compactions")):
+            return None
+        upto = self.spark.read.schema(COMPACTION_SCHEMA).parquet(self.path("compactions")).agg(F.max("upto")).first()[0]
+        return None if upto is None else int(upto)
+
+    def deltas(self, after: int | None = None) -> DataFrame | None:
+        """Per-batch deltas, optionally only those of batches after ``after``."""
+        if not path_exists(self.spark, self.path("deltas")):
+            return None
+        deltas = self.spark.read.parquet(self.path("deltas"))
+        if after is not None:
+            deltas = deltas.filter(F.col("batch") > F.lit(after))
+        return deltas
+
     def grain(self) -> DataFrame:
-        parts = [self.spark.read.schema(GRAIN_SCHEMA).parquet(self.path("base_grain"))]
-        if path_exists(self.spark, self.path("deltas")):
-            deltas = self.spark.read.parquet(self.path("deltas"))
+        """Signed patient-grain rows whose sum is the current grain: latest base plus later deltas."""
+        upto = self.compacted_upto()
+        base = self.path("base_grain") if upto is None else f"{self.path('compacted')}/v={upto}"
+        parts = [self.spark.read.schema(GRAIN_SCHEMA).parquet(base)]
+        deltas = self.deltas(upto)
+        if deltas is not None:
+            parts.append(deltas.select(*[F.col(f.name).cast(f.dataType) for f in GRAIN_SCHEMA.fields]))
+        return reduce(DataFrame.unionByName, parts)
+
+    def compact(self) -> int | None:
+        """Folds every committed delta into a new compacted grain; returns its last batch id.
+
+        The new grain is written to a fresh folder and only then recorded in
+        ``compactions/``, so an interrupted compaction is simply ignored and
+        readers never see a half-written grain.
+        """
+        deltas = self.deltas()
+        if deltas is None:
+            return self.compacted_upto()
+        upto = deltas.agg(F.max("batch")).first()[0]
+        if upto is None or upto == self.compacted_upto():
+            return self.compacted_upto()
+        totals = self._grain_upto(int(upto)).groupBy(*GRAIN_KEYS).agg(F.sum("rows").alias("rows"), F.sum("services").alias("services"))
+        totals.filter(F.col("rows") != 0).write.mode("overwrite").parquet(f"{self.path('compacted')}/v={upto}")
+        literal_frame(self.spark, [(int(upto),)], COMPACTION_SCHEMA).write.mode("append").parquet(
+            self.path("compactions")
+        )
+        return int(upto)
+
+    def _grain_upto(self, upto: int) -> DataFrame:
+        """Latest compacted grain plus the deltas after it, up to batch ``upto``."""
+        previous = self.compacted_upto()
+        base = self.path("base_grain") if previous is None else f"{self.path('compacted')}/v={previous}"
+        parts = [self.spark.read.schema(GRAIN_SCHEMA).parquet(base)]
+        deltas = self.deltas(previous)
+        if deltas is not None:
+            deltas = deltas.filter(F.col("batch") <= F.lit(upto))
             parts.append(deltas.select(*[F.col(f.name).cast(f.dataType) for f in GRAIN_SCHEMA.fields]))
         return reduce(DataFrame.unionByName, parts)
 
@@ -271,6 +332,8 @@ class ChangeApplier:
                 .partitionBy("year", "bucket")
                 .parquet(self.path("state"))
             )
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.compact()
             self.refresh_mart()
         finally:
             decided.unpersist()

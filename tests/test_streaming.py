@@ -96,3 +96,18 @@ def test_feed_statistics_survive_a_restart(spark, sf_small, scratch, feed_files)
         move_in(feed_files[1:], f"{feed_dir}-{name}")
         start_complete(build(change_stream(spark, f"{feed_dir}-{name}", 1)), out).awaitTermination()
         assert sorted_rows(spark.read.parquet(f"{out}/result")) == sorted_rows(batch(updates))
+
+
+def test_compaction_keeps_the_mart(spark, sf_small, scratch, feed_files):
+    feed_dir = f"{scratch}/feed"
+    facts = J.facts_of(spark, sf_small)
+    applier = ChangeApplier(spark, f"{scratch}/tables", buckets=4, compact_every=2)
+    applier.prepare(facts)
+    move_in(feed_files, feed_dir)
+    applier.start(feed_dir, files_per_trigger=1).awaitTermination()
+    assert applier.compacted_upto() == 3
+    expected = sorted_rows(M.quarter_mart(C.apply_updates(facts, J.updates_of(spark, sf_small))))
+    assert sorted_rows(applier.stored_mart()) == expected
+    assert applier.compact() == 3
+    applier.refresh_mart()
+    assert sorted_rows(applier.stored_mart()) == expected
