@@ -129,6 +129,34 @@ def marts_from_grain(grain: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> dict[
     }
 
 
+def category_and_total(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
+    """Category and total marts from one aggregation with grouping sets.
+
+    One scan feeds an expand of each row into its (year, category) and
+    (year) groups, and both marts are filters of the same aggregate. The
+    aggregate holds one row per year and category, so it is cached: the two
+    filters then read one computation instead of planning two scans. Totals
+    are told apart by ``grouping_id``, never by a NULL category, which is a
+    real group.
+    """
+    both = (
+        mart_rows(facts, spec)
+        .groupingSets([["year", "category"], ["year"]], "year", "category")
+        .agg(*exact_measures(), F.grouping_id().alias("level"))
+        .cache()
+    )
+    category = both.filter(F.col("level") == 0).select("year", "category", "patients", "services")
+    totals = both.filter(F.col("level") == 1).select("year", "patients", "services")
+    joined = years_frame(facts, spec).join(totals, "year", "left")
+    total = joined.select(
+        "year",
+        F.lit(TOTAL_LABEL).alias("category"),
+        F.coalesce("patients", F.lit(0)).cast("long").alias("patients"),
+        F.coalesce("services", F.lit(0)).cast("long").alias("services"),
+    )
+    return {"category": category, "total": total}
+
+
 def grain_marts(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """All three grains in one frame with a ``level`` column.
 

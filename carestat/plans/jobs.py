@@ -135,16 +135,21 @@ def labeled_quarter_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard reports ------------------------------------------------------------
 
 
+def marts_of(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
+    """The three marts derived from one patient-grain aggregate: one scan of the facts serves all."""
+    return M.marts_from_grain(M.patient_grain(M.mart_rows(facts_of(spark, data_dir, spec), spec)), spec)
+
+
 def kpi_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve patient cards."""
-    facts = facts_of(spark, data_dir)
-    return R.kpi_grid(M.category_mart(facts), M.total_mart(facts))
+    marts = M.category_and_total(facts_of(spark, data_dir))
+    return R.kpi_grid(marts["category"], marts["total"])
 
 
 def category_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense patients and services grid."""
-    facts = facts_of(spark, data_dir)
-    return R.category_grid(M.category_mart(facts), M.total_mart(facts))
+    marts = M.category_and_total(facts_of(spark, data_dir))
+    return R.category_grid(marts["category"], marts["total"])
 
 
 def quarter_series_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
