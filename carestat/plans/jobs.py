@@ -135,11 +135,6 @@ def labeled_quarter_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard reports ------------------------------------------------------------
 
 
-def marts_of(spark: SparkSession, data_dir: str, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
-    """The three marts derived from one patient-grain aggregate: one scan of the facts serves all."""
-    return M.marts_from_grain(M.patient_grain(M.mart_rows(facts_of(spark, data_dir, spec), spec)), spec)
-
-
 def kpi_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve patient cards."""
     marts = M.category_and_total(facts_of(spark, data_dir))
