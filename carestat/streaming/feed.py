@@ -311,9 +311,14 @@ class ChangeApplier:
             touched = [(r["year"], r["bucket"]) for r in decided.select("year", "bucket").distinct().collect()]
             if not touched:
                 return
+            by_year: dict[str, list[int]] = {}
+            for year, bucket in touched:
+                by_year.setdefault(year, []).append(bucket)
+            # One set-membership test per year: prunes to the touched folders and
+            # stays small however many buckets the layout has.
             in_touched = reduce(
                 lambda a, b: a | b,
-                [(F.col("year") == F.lit(y)) & (F.col("bucket") == F.lit(b)) for y, b in touched],
+                [(F.col("year") == F.lit(y)) & F.col("bucket").isin(sorted(bs)) for y, bs in by_year.items()],
             )
             old_state = self.state().filter(in_touched)
             delta_dir = f"{self.path('deltas')}/batch={batch_id}"
