@@ -71,3 +71,21 @@ def test_year_filter_removes_the_other_table(spark, sf_small):
     df = J.facts_of(spark, sf_small).filter("year = '2026'")
     plan = formatted_plan(df)
     assert "treatments_2026" in plan and "treatments_2025" not in plan
+
+
+@pytest.mark.parametrize("build", [M.category_mart, M.quarter_mart, M.facility_mart, M.monthly_mart])
+def test_first_shuffle_is_keyed_by_patient(spark, sf_small, build):
+    # A facility or category holding a third of all rows is spread by patient, not sent to one task.
+    plan = executed_plan(build(J.facts_of(spark, sf_small)))
+    final = plan.split("== Initial Plan ==")[0] if "== Initial Plan ==" in plan else plan
+    exchanges = [line for line in final.splitlines() if "Exchange hashpartitioning" in line]
+    assert "patient_id" in exchanges[-1]
+
+
+def test_no_explicit_broadcast_in_the_library():
+    import pathlib
+
+    import carestat
+
+    root = pathlib.Path(carestat.__file__).parent
+    assert not [p for p in root.rglob("*.py") if "F.broadcast(" in p.read_text(encoding="utf-8")]
