@@ -62,12 +62,14 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, schema, out_dir: str
 
 
 def read_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All fact rows of both years, tagged with their year."""
+    """All fact rows of both years with a ``year`` column, repeated rows and values kept exactly as stored."""
     return facts_of(spark, data_dir)
 
 
 def eligible_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows that count in reports."""
+    """Fact rows that count in reports: package ``9``, valid and marked as included; other rows never
+    raise.
+    """
     return eligible(facts_of(spark, data_dir))
 
 
@@ -75,60 +77,74 @@ def eligible_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stores the patients and services per year and category and reads the mart back."""
+    """Category mart: exact distinct patients and summed services per year and first service-code
+    character, stored as Parquet.
+    """
     mart = M.category_mart(facts_of(spark, data_dir))
     return _stored(spark, mart, "category_mart", CATEGORY_MART_SCHEMA, out_dir)
 
 
 def total_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stores the patients and services per year, labelled ALL, and reads the mart back."""
+    """Total mart: one ``ALL`` row per report year (0 for a year without rows), counted over all
+    eligible rows, stored as Parquet.
+    """
     mart = M.total_mart(facts_of(spark, data_dir))
     return _stored(spark, mart, "total_mart", CATEGORY_MART_SCHEMA, out_dir)
 
 
 def quarter_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stores the patients and services per year, category and quarter and reads the mart back."""
+    """Quarter mart: patients and services per year, category and quarter (Q4 takes every month outside
+    1-9), stored as Parquet.
+    """
     mart = M.quarter_mart(facts_of(spark, data_dir))
     return _stored(spark, mart, "quarter_mart", QUARTER_MART_SCHEMA, out_dir)
 
 
 def grain_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three grains from one scan."""
+    """Total, category and quarter rows in one frame with a ``level`` column, every level counted from
+    the facts in one scan.
+    """
     return M.grain_marts(facts_of(spark, data_dir))
 
 
 def facility_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients and services per year and facility."""
+    """Patients and services per year and facility registry code, codes that lost leading zeros padded
+    back to 8 digits.
+    """
     return M.facility_mart(facts_of(spark, data_dir))
 
 
 def monthly_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients and services per year, category and month."""
+    """Patients and services per year, category and whole report month (NULL for months that are not 1-12)."""
     return M.monthly_mart(facts_of(spark, data_dir))
 
 
 def approx_category_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category mart with estimated patients."""
+    """Category mart with a HyperLogLog++ patient estimate (within a few percent) for very large fact
+    sets; services exact.
+    """
     return M.approx_category_mart(facts_of(spark, data_dir))
 
 
 def approx_quarter_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarter mart with estimated patients."""
+    """Quarter mart with a HyperLogLog++ patient estimate; services exact."""
     return M.approx_quarter_mart(facts_of(spark, data_dir))
 
 
 def approx_total_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total mart with estimated patients."""
+    """Total mart with a HyperLogLog++ patient estimate; services exact, empty years 0."""
     return M.approx_total_mart(facts_of(spark, data_dir))
 
 
 def labeled_category_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category mart with display names."""
+    """Category mart with the Ukrainian display name of each listed category; other codes keep their
+    rows with a NULL name.
+    """
     return R.with_labels(M.category_mart(facts_of(spark, data_dir)))
 
 
 def labeled_quarter_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarter mart with display names."""
+    """Quarter mart with category display names, as the dashboard holds it for the quarter views."""
     return R.with_labels(M.quarter_mart(facts_of(spark, data_dir)))
 
 
@@ -136,64 +152,80 @@ def labeled_quarter_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve patient cards."""
+    """Dashboard cards: patients per listed category and in total, both years, always 12 rows with
+    space-grouped text.
+    """
     marts = M.category_and_total(facts_of(spark, data_dir))
     return R.kpi_grid(marts["category"], marts["total"])
 
 
 def category_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense patients and services grid."""
+    """Patients and services for the five listed categories and ``ALL``, both years, zero-filled:
+    always 12 rows.
+    """
     marts = M.category_and_total(facts_of(spark, data_dir))
     return R.category_grid(marts["category"], marts["total"])
 
 
 def quarter_series_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
-    """Chart series of one quarter."""
+    """Bar-chart series of one quarter: 10 labelled patient counts (5 categories x 2 years) with the
+    chart title.
+    """
     return R.quarter_series(M.quarter_mart(facts_of(spark, data_dir)), quarter)
 
 
 def quarter_comparison_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
-    """Zero-filled comparison of one quarter."""
+    """Year-over-year patient comparison of one quarter: zero-filled values, signed change and
+    percentage change text.
+    """
     return R.quarter_comparison(M.quarter_mart(facts_of(spark, data_dir)), quarter)
 
 
 def quarter_comparison_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-filled comparison of all quarters."""
+    """The zero-filled quarter comparison for Q1 to Q4 at once, with a ``quarter`` column."""
     return R.quarter_comparison_all(M.quarter_mart(facts_of(spark, data_dir)))
 
 
 def quarter_comparison_sparse_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
-    """NULL-keeping signed comparison of one quarter."""
+    """Notebook comparison of one quarter: missing years stay NULL, changes always signed,
+    ``inf``/``nan`` on a zero base.
+    """
     return R.quarter_comparison_sparse(M.quarter_mart(facts_of(spark, data_dir)), quarter)
 
 
 def annual_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero-filled whole-year comparison."""
+    """Whole-year patient comparison per category, zero-filled, with the same change texts as the
+    quarter comparison.
+    """
     return R.annual_comparison(M.category_mart(facts_of(spark, data_dir)))
 
 
 def annual_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Services per category, years as columns."""
+    """Annual service volume per category with the two years as columns, NULL where a year has no row,
+    ordered by name.
+    """
     return R.annual_volume(M.category_mart(facts_of(spark, data_dir)))
 
 
 def category_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Donut chart shares per year."""
+    """Donut chart: each listed category's share and running share of the year's summed patients."""
     return R.category_share(M.category_mart(facts_of(spark, data_dir)))
 
 
 def quarter_share_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
-    """Donut chart shares of one quarter."""
+    """Donut chart shares within one quarter."""
     return R.quarter_share(M.quarter_mart(facts_of(spark, data_dir)), quarter)
 
 
 def category_pct_of_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bar heights per year."""
+    """Bar heights: each listed category's yearly patients as a percentage of the largest value over
+    both years.
+    """
     return R.category_pct_of_max(M.category_mart(facts_of(spark, data_dir)))
 
 
 def quarter_pct_of_max_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
-    """Bar heights of one quarter."""
+    """Bar heights within one quarter."""
     return R.quarter_pct_of_max(M.quarter_mart(facts_of(spark, data_dir)), quarter)
 
 
@@ -201,47 +233,61 @@ def quarter_pct_of_max_job(spark: SparkSession, data_dir: str, quarter: str = "Q
 
 
 def eligibility_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and patients by the first eligibility check failed."""
+    """Rows and distinct patients per year by the first eligibility check they fail (packet, validity,
+    status) or ``eligible``.
+    """
     return Q.eligibility_funnel(facts_of(spark, data_dir))
 
 
 def fact_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows breaking each data-quality rule per year."""
+    """Data-quality report: rows breaking each of nine rules per year, every rule present (0 when clean)."""
     return Q.fact_validation(facts_of(spark, data_dir))
 
 
 def category_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per stored first character of the service code."""
+    """Rows and eligible rows per year and first service-code character as stored, flagged when it is a
+    listed category.
+    """
     return Q.category_profile(facts_of(spark, data_dir))
 
 
 def month_quarter_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarter of every stored month value."""
+    """Each distinct stored report month per year with its quarter and row counts, to audit the Q4
+    catch-all.
+    """
     return Q.month_quarter_profile(facts_of(spark, data_dir))
 
 
 def json_count_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the service count is written."""
+    """Rows per year by how the service count is written in ``details`` (number, text, null, missing,
+    ...) and how many convert.
+    """
     return Q.json_count_profile(facts_of(spark, data_dir))
 
 
 def duplicate_fact_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows delivered more than once."""
+    """Groups of rows identical in all 13 columns within a year, with their copy counts."""
     return Q.duplicate_fact_rows(facts_of(spark, data_dir))
 
 
 def category_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total versus listed-category patients."""
+    """Why category patients do not add up to the yearly total: total, listed, unlisted-only and summed
+    counts per year.
+    """
     return Q.category_reconciliation(facts_of(spark, data_dir))
 
 
 def late_loaded_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows loaded after the month following their report month."""
+    """Rows per year and report month, with how many have a load time and how many loaded after the
+    following month.
+    """
     return Q.late_loaded_rows(facts_of(spark, data_dir))
 
 
 def patient_id_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients stored under several spellings."""
+    """Patient ids stored under several spellings (case, surrounding spaces), which inflate distinct
+    counts.
+    """
     return Q.patient_id_variants(facts_of(spark, data_dir))
 
 
@@ -263,17 +309,19 @@ def deduplicated_facts_job(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def latest_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deciding change per changed record."""
+    """Per changed record: the deciding change (latest ``updated_at``, then larger ``change_id``) and
+    its number of changes.
+    """
     return C.latest_changes(updates_of(spark, data_dir))
 
 
 def late_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes arriving after a newer change of the same record."""
+    """Changes that arrived after an earlier-arriving change of the same record made later, for auditing."""
     return C.late_changes(updates_of(spark, data_dir))
 
 
 def redelivered_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes delivered more than once."""
+    """Change ids delivered more than once, with their copy counts."""
     return C.redelivered_changes(updates_of(spark, data_dir))
 
 

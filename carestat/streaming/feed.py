@@ -308,6 +308,7 @@ class ChangeApplier:
         """Applies one micro-batch; safe to run again for the same ``batch_id``."""
         decided = deciding_changes(batch).withColumn("bucket", bucket_of("hash_id", self.buckets)).persist()
         try:
+            # At most one row per year and bucket, whatever the batch size.
             touched = [(r["year"], r["bucket"]) for r in decided.select("year", "bucket").distinct().collect()]
             if not touched:
                 return
