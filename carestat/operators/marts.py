@@ -157,6 +157,30 @@ def category_and_total(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> dic
     return {"category": category, "total": total}
 
 
+def patient_retention(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per category (and ``ALL``): patients served in both years, only in the base year, only in the current.
+
+    It splits the year-over-year change in distinct patients into retained,
+    lost and new patients: base-year patients = both + base_only, current
+    = both + current_only. Rows are reduced to distinct (category, patient,
+    year) first, then each (category, patient) is classified, so the
+    shuffles are keyed by patient and a hot category is spread over tasks.
+    """
+    rows = mart_rows(facts, spec).filter(F.col("patient_id").isNotNull())
+    seen = rows.select(
+        F.explode(F.array("category", F.lit(TOTAL_LABEL))).alias("category"), "patient_id", "year"
+    ).filter(F.col("year").isin(*spec.years))
+    per_patient = seen.groupBy("category", "patient_id").agg(
+        F.max((F.col("year") == F.lit(spec.base_year)).cast("int")).alias("in_base"),
+        F.max((F.col("year") == F.lit(spec.current_year)).cast("int")).alias("in_current"),
+    )
+    return per_patient.groupBy("category").agg(
+        F.count(F.when((F.col("in_base") == 1) & (F.col("in_current") == 1), 1)).alias("both_years"),
+        F.count(F.when((F.col("in_base") == 1) & (F.col("in_current") == 0), 1)).alias("base_only"),
+        F.count(F.when((F.col("in_base") == 0) & (F.col("in_current") == 1), 1)).alias("current_only"),
+    )
+
+
 def grain_marts(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """All three grains in one frame with a ``level`` column.
 
@@ -361,6 +385,27 @@ FROM counted GROUP BY 1, 2, 3
 """
 )
 
+PATIENT_RETENTION_SQL = (
+    MART_ROWS_SQL
+    + """,
+seen AS (
+    SELECT DISTINCT category, patient_id, year FROM mart_rows WHERE patient_id IS NOT NULL
+    UNION
+    SELECT DISTINCT 'ALL', patient_id, year FROM mart_rows WHERE patient_id IS NOT NULL
+),
+per_patient AS (
+    SELECT category, patient_id,
+           bool_or(year = '2025') AS in_base, bool_or(year = '2026') AS in_current
+    FROM seen GROUP BY category, patient_id
+)
+SELECT category,
+       count(*) FILTER (WHERE in_base AND in_current) AS both_years,
+       count(*) FILTER (WHERE in_base AND NOT in_current) AS base_only,
+       count(*) FILTER (WHERE in_current AND NOT in_base) AS current_only
+FROM per_patient GROUP BY category
+"""
+)
+
 ELIGIBLE_ROWS_SQL = """
 WITH facts AS (
     SELECT '2025' AS year, * FROM treatments_2025

@@ -119,6 +119,11 @@ def monthly_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.monthly_mart(facts_of(spark, data_dir))
 
 
+def patient_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per category served in both years, only the base year or only the current year."""
+    return M.patient_retention(facts_of(spark, data_dir))
+
+
 def approx_category_patients_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category mart with a HyperLogLog++ patient estimate (within a few percent) for very large fact
     sets; services exact.

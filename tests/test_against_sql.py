@@ -26,6 +26,7 @@ CASES = {
     "grain_marts": (J.grain_marts_job, M.GRAIN_MARTS_SQL),
     "facility_mart": (J.facility_mart_job, M.FACILITY_MART_SQL),
     "monthly_mart": (J.monthly_mart_job, M.MONTHLY_MART_SQL),
+    "patient_retention": (J.patient_retention_job, M.PATIENT_RETENTION_SQL),
     "eligibility_funnel": (J.eligibility_funnel_job, Q.ELIGIBILITY_FUNNEL_SQL),
     "category_profile": (J.category_profile_job, Q.CATEGORY_PROFILE_SQL),
     "month_quarter_profile": (J.month_quarter_profile_job, Q.MONTH_QUARTER_PROFILE_SQL),

@@ -201,3 +201,15 @@ def test_mock_up_donut_and_bar_numbers(spark):
     bars = {(c, y): round(p, 1) for c, y, p in rows_of(R.category_pct_of_max(mart), "category", "year", "pct_of_max")}
     assert [bars[(c, "2025")] for c in "CPLIE"] == [100.0, 53.5, 16.3, 53.5, 100.0]
     assert [bars[(c, "2026")] for c in "CPLIE"] == [48.7, 20.8, 2.2, 20.8, 48.7]
+
+
+def test_patient_retention_splits_the_change(golden, marts):
+    out = {r.category: (r.both_years, r.base_only, r.current_only) for r in M.patient_retention(golden).collect()}
+    # 2025 patients p1..p5, 2026 patients p1, p2, p3, p7, p8, p9.
+    assert out["ALL"] == (3, 2, 3)
+    assert out["C"] == (1, 1, 0) and out["L"] == (1, 2, 1)
+    base = {r.category: r.base_value for r in R.annual_comparison(marts["category"]).collect()}
+    current = {r.category: r.current_value for r in R.annual_comparison(marts["category"]).collect()}
+    for category, (both, base_only, current_only) in out.items():
+        if category != "ALL":
+            assert (both + base_only, both + current_only) == (base[category], current[category])
