@@ -476,14 +476,10 @@ def quarter_mart_from_lake_job(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def refresh_lake_year(spark: SparkSession, root: str, updates: DataFrame, year: str) -> None:
-    """Replaces one year of the lake by its rows after the change feed.
-
-    The merged rows are checkpointed first, because they are read from the
-    very folders that the write replaces.
-    """
+    """Replaces one year of the lake by its rows after the change feed; rerunning changes nothing."""
     current = L.read_lake(spark, root, year=year)
-    merged = C.apply_updates(current, updates.filter(F.col("year") == F.lit(year))).checkpoint()
-    L.replace_lake_year(merged, root, year)
+    merged = C.apply_updates(current, updates.filter(F.col("year") == F.lit(year)))
+    L.replace_lake_year(spark, merged, root, year)
 
 
 def lake_refresh_year_job(

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestat.functions.expressions import category_of, whole_month
 from carestat.operators.changes import MERGED_PERIODS_CTE
+from carestat.sources.storage import path_exists
 from carestat.spec import FACT_COLUMNS, FACT_FIELDS, PERIOD_COLUMNS
 
 LAKE_SCHEMA = T.StructType(
@@ -63,20 +64,49 @@ def write_lake(df: DataFrame, root: str) -> None:
     )
 
 
-def replace_lake_year(df: DataFrame, root: str, year: str) -> None:
-    """Replaces the whole ``year=<year>`` subtree with the rows of ``df``.
+def replace_lake_year(spark: SparkSession, df: DataFrame, root: str, year: str) -> None:
+    """Makes ``year``'s folders hold exactly the rows of ``df`` for that year; other years stay.
 
-    Folders of that year that get no rows are emptied; other years are not
-    touched. ``df`` must not be lazily read from the same subtree: materialize
-    it first (for example with ``checkpoint``).
+    One dynamic partition overwrite writes every folder that gets rows. It
+    may read those same folders: Spark writes to a staging area and swaps
+    folders only at commit, so the old files stay readable during the job.
+    Folders of the year that get no rows keep old files under a dynamic
+    overwrite, so they are found by comparing the folders present before
+    with those written (collected by an observation, at most one entry per
+    folder) and are overwritten empty.
     """
-    rows = _with_folders(df.filter(F.col("year") == F.lit(year)).select(*PERIOD_COLUMNS))
+    before: dict[tuple[str | None, str | None], str] = {}
+    if path_exists(spark, root):
+        listed = (
+            spark.read.schema(LAKE_SCHEMA)
+            .parquet(root)
+            .filter(F.col("year") == F.lit(year))
+            .select(
+                "service",
+                "month",
+                F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1).alias("folder"),
+            )
+            .distinct()
+        )
+        before = {(r["service"], r["month"]): r["folder"] for r in listed.collect()}
+    written = Observation("lake_folders")
+    # Spark stores an empty partition value in the NULL folder, so compare folders that way.
+    folder_key = F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("service", "month")])
+    rows = _with_folders(df.filter(F.col("year") == F.lit(year)).select(*PERIOD_COLUMNS)).observe(
+        written, F.collect_set(folder_key).alias("folders")
+    )
     (
-        rows.select(*FACT_COLUMNS, "service", "month")
+        rows.select(*FACT_COLUMNS, "year", "service", "month")
         .write.mode("overwrite")
-        .partitionBy("service", "month")
-        .parquet(f"{root.rstrip('/')}/year={year}")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year", "service", "month")
+        .parquet(root)
     )
+    filled = {(f["service"], f["month"]) for f in written.get["folders"]}
+    empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_FIELDS])
+    for key, folder in before.items():
+        if key not in filled:
+            empty.write.mode("overwrite").parquet(folder)
 
 
 def read_lake(

@@ -93,3 +93,22 @@ def test_stored_profiles_read_back(spark, sf_small, scratch, job):
     out = job(spark, sf_small, out_dir=f"{scratch}/out")
     assert out.count() > 0
     assert spark.read.parquet(f"{scratch}/out").count() == out.count()
+
+
+def test_lake_refresh_empties_folders_that_lose_all_rows(spark, scratch):
+    from conftest import updates_frame
+
+    facts = facts_frame(
+        spark,
+        [
+            fact("2026", "a", 1, "9", "C1", True, INC, doc("1"), "h1"),
+            fact("2026", "b", 2, "9", "L1", True, INC, doc("1"), "h2"),
+            fact("2025", "c", 1, "9", "C1", True, INC, doc("1"), "h3"),
+        ],
+    )
+    L.write_lake(facts, scratch)
+    deletion = (1, "D", "2026", __import__("datetime").datetime(2026, 3, 1), *([None] * 12), "h1")
+    J.refresh_lake_year(spark, scratch, updates_frame(spark, [deletion]), "2026")
+    assert sorted_rows(L.read_lake(spark, scratch).select("year", "hash_id")) == [("2025", "h3"), ("2026", "h2")]
+    assert glob.glob(f"{scratch}/year=2026/service=C/month=01/*.parquet")  # the folder is kept, emptied
+    assert L.read_lake(spark, scratch, year="2026", service="C", months=[1]).count() == 0
