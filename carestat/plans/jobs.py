@@ -526,6 +526,15 @@ def stream_apply_updates_job(spark: SparkSession, data_dir: str, out_dir: str |
     return _applied(spark, data_dir, out_dir).stored_tables()
 
 
+def stream_lake_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keeps the partitioned lake current while the change feed streams in; returns the lake read back."""
+    root = out_dir or fresh_dir(spark, "stream_lake")
+    applier = ChangeApplier(spark, f"{root}/tables", lake_root=f"{root}/lake")
+    applier.prepare(facts_of(spark, data_dir))
+    applier.start(feed_source(data_dir)).awaitTermination()
+    return L.read_lake(spark, f"{root}/lake")
+
+
 def stream_quarter_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the feed while keeping the stored quarter mart current; returns the mart."""
     return _applied(spark, data_dir, out_dir).stored_mart()

@@ -64,51 +64,104 @@ def write_lake(df: DataFrame, root: str) -> None:
     )
 
 
-def replace_lake_year(spark: SparkSession, df: DataFrame, root: str, year: str) -> None:
-    """Makes ``year``'s folders hold exactly the rows of ``df`` for that year; other years stay.
+FOLDER_KEYS = ("year", "service", "month")
+
+
+def folder_keys(df: DataFrame) -> DataFrame:
+    """Distinct folder keys of ``df`` (year, service, month) as the lake stores them.
+
+    Spark writes an empty partition value to the NULL (default) folder, so
+    empty strings become NULL here.
+    """
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in FOLDER_KEYS]).distinct()
 
-    One dynamic partition overwrite writes every folder that gets rows. It
-    may read those same folders: Spark writes to a staging area and swaps
-    folders only at commit, so the old files stay readable during the job.
-    Folders of the year that get no rows keep old files under a dynamic
-    overwrite, so they are found by comparing the folders present before
-    with those written (collected by an observation, at most one entry per
-    folder) and are overwritten empty.
+
+def in_folders(tree: DataFrame, folders: DataFrame) -> DataFrame:
+    """Rows of the lake scan ``tree`` that lie in ``folders``, matching NULL folders too."""
+    cond = [tree[c].eqNullSafe(folders[c]) for c in FOLDER_KEYS]
+    return tree.join(folders, cond, "left_semi")
+
+
+def folders_of(spark: SparkSession, root: str, folders: DataFrame | None = None, year: str | None = None) -> dict:
+    """Existing lake folders as ``{(year, service, month): path}``.
+
+    ``folders`` or ``year`` restricts the listing, and the scan is pruned to
+    those folders. There is one entry per folder, which bounds what reaches
+    the driver.
+    """
+    if not path_exists(spark, root):
+        return {}
+    tree = spark.read.schema(LAKE_SCHEMA).parquet(root)
+    if year is not None:
+        tree = tree.filter(F.col("year") == F.lit(year))
+    if folders is not None:
+        tree = in_folders(tree, folders)
+    listed = tree.select(
+        *FOLDER_KEYS, F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1).alias("folder")
+    ).distinct()
+    return {(r["year"], r["service"], r["month"]): r["folder"] for r in listed.collect()}
+
+
+def overwrite_folders(spark: SparkSession, rows: DataFrame, root: str, replaced: dict) -> None:
+    """Writes ``rows`` (year and 13 columns) with dynamic partition overwrite, then empties every
+    folder in ``replaced`` that received no rows.
+
+    The write may read the folders it replaces: Spark writes to a staging
+    area and swaps folders only at commit. Folders that get no rows would
+    keep their old files under a dynamic overwrite; the written folders are
+    collected by an observation (one entry per folder) and the rest of
+    ``replaced`` is overwritten empty.
     """
-    before: dict[tuple[str | None, str | None], str] = {}
-    if path_exists(spark, root):
-        listed = (
-            spark.read.schema(LAKE_SCHEMA)
-            .parquet(root)
-            .filter(F.col("year") == F.lit(year))
-            .select(
-                "service",
-                "month",
-                F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1).alias("folder"),
-            )
-            .distinct()
-        )
-        before = {(r["service"], r["month"]): r["folder"] for r in listed.collect()}
     written = Observation("lake_folders")
-    # Spark stores an empty partition value in the NULL folder, so compare folders that way.
-    folder_key = F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("service", "month")])
-    rows = _with_folders(df.filter(F.col("year") == F.lit(year)).select(*PERIOD_COLUMNS)).observe(
+    folder_key = F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in FOLDER_KEYS])
+    observed = _with_folders(rows.select(*PERIOD_COLUMNS)).observe(
         written, F.collect_set(folder_key).alias("folders")
     )
     (
-        rows.select(*FACT_COLUMNS, "year", "service", "month")
+        observed.select(*FACT_COLUMNS, "year", "service", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "service", "month")
         .parquet(root)
     )
-    filled = {(f["service"], f["month"]) for f in written.get["folders"]}
+    filled = {(f["year"], f["service"], f["month"]) for f in written.get["folders"]}
     empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_FIELDS])
-    for key, folder in before.items():
+    for key, folder in replaced.items():
         if key not in filled:
             empty.write.mode("overwrite").parquet(folder)
 
 
+def replace_lake_year(spark: SparkSession, df: DataFrame, root: str, year: str) -> None:
+    """Makes ``year``'s folders hold exactly the rows of ``df`` for that year; other years stay.
+
+    One dynamic partition overwrite writes every folder that gets rows;
+    folders of the year left without rows are emptied.
+    """
+    before = folders_of(spark, root, year=year)
+    overwrite_folders(spark, df.filter(F.col("year") == F.lit(year)), root, before)
+
+
+def replace_records(spark: SparkSession, root: str, keys: DataFrame, merged: DataFrame) -> None:
+    """Replaces, in the lake, every row of the records in ``keys`` (year, hash_id) by ``merged``.
+
+    Only the folders that hold those records now, or receive their merged
+    rows, are read and rewritten. Replaying the same call leaves the same
+    tree, because the records' rows are replaced whatever they were.
+    """
+    tree = spark.read.schema(LAKE_SCHEMA).parquet(root)
+    old = tree.join(keys, ["year", "hash_id"], "left_semi").select(*FOLDER_KEYS)
+    new = merged.select(
+        "year", category_of("service_number").alias("service"), month_folder("report_month").alias("month")
+    )
+    folders = folder_keys(old.unionByName(new)).persist()
+    try:
+        replaced = folders_of(spark, root, folders)
+        kept = in_folders(tree, folders).join(keys, ["year", "hash_id"], "left_anti").select(*PERIOD_COLUMNS)
+        overwrite_folders(spark, kept.unionByName(merged.select(*PERIOD_COLUMNS)), root, replaced)
+    finally:
+        folders.unpersist()
+
+
 def read_lake(
     spark: SparkSession,
     root: str,

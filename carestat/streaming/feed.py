@@ -25,6 +25,10 @@ yearly tables under one root folder:
     per micro-batch, the change in (rows, services) at the patient grain of
     the quarter mart caused by the records whose deciding change moved.
     It is computed once per batch id, before ``state/`` moves, and kept.
+An optional partitioned lake (``lake_root``) is kept current too: after
+each batch the batch's records are replaced there by their merged rows,
+rewriting only the folders they leave or enter.
+
 ``base_grain/``, ``compacted/v=<id>/`` and ``quarter_mart/``
     the patient grain of the base tables; compacted grains that fold in
     every delta up to batch ``id`` (listed in ``compactions/`` once
@@ -45,8 +49,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carestat.functions.literals import literal_frame
-from carestat.operators.changes import deciding_changes, merge_decided, utc_day
+from carestat.operators.changes import RECORD_KEYS, deciding_changes, merge_decided, utc_day
 from carestat.operators.marts import QUARTER_KEYS, mart_rows
+from carestat.sources.lake import replace_records, write_lake
 from carestat.sources.storage import committed, path_exists
 from carestat.spec import (
     DEFAULT_SPEC,
@@ -60,6 +65,7 @@ from carestat.spec import (
 GRAIN_KEYS = [*QUARTER_KEYS, "patient_id"]
 LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 COMPACTION_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
+LAKE_MARK_SCHEMA = T.StructType([T.StructField("lake_root", T.StringType())])
 
 STATE_SCHEMA = T.StructType(
     [
@@ -197,12 +203,14 @@ class ChangeApplier:
         buckets: int | None = None,
         spec: ReportSpec = DEFAULT_SPEC,
         compact_every: int = 0,
+        lake_root: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.requested_buckets = buckets
         self.spec = spec
         self.compact_every = compact_every
+        self.lake_root = lake_root
         self._buckets: int | None = None
 
     def path(self, name: str) -> str:
@@ -235,6 +243,13 @@ class ChangeApplier:
             contributions(self.base(), 1, self.spec).write.mode("overwrite").parquet(self.path("base_grain"))
         if not committed(self.spark, self.path("quarter_mart")):
             self.refresh_mart()
+        if self.lake_root and not committed(self.spark, self.path("lake_exported")):
+            # A dynamic partition overwrite leaves no marker at the lake root, so the
+            # finished export is recorded under this root instead.
+            write_lake(self.base(), self.lake_root)
+            literal_frame(self.spark, [(self.lake_root,)], LAKE_MARK_SCHEMA).write.mode("overwrite").parquet(
+                self.path("lake_exported")
+            )
 
     def base(self) -> DataFrame:
         return self.spark.read.schema(BASE_SCHEMA).parquet(self.path("base"))
@@ -341,9 +356,21 @@ class ChangeApplier:
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 self.compact()
             self.refresh_mart()
+            if self.lake_root:
+                self._refresh_lake(decided.select(*RECORD_KEYS), in_touched)
         finally:
             decided.unpersist()
 
+    def _refresh_lake(self, keys: DataFrame, in_touched: Column) -> None:
+        """Replaces the batch's records in the partitioned lake by their merged rows.
+
+        The merged rows come from the base and the applied changes, not from
+        the lake, so a replayed batch writes the same folders again.
+        """
+        base = self.base().filter(in_touched).join(keys, RECORD_KEYS, "left_semi")
+        state = self.state().filter(in_touched).join(keys, RECORD_KEYS, "left_semi")
+        replace_records(self.spark, self.lake_root, keys, merge_decided(base, state))
+
     def _delta(self, decided: DataFrame, old_state: DataFrame, in_touched: Column) -> DataFrame:
         """Grain change caused by the records whose deciding change moves in this batch."""
         old = old_state.select("year", "hash_id", F.struct("updated_at", "change_id").alias("old_order"))

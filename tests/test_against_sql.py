@@ -42,6 +42,7 @@ CASES = {
     "export_lake": (J.export_lake_job, M.READ_PERIODS_SQL),
     "quarter_mart_from_lake": (J.quarter_mart_from_lake_job, M.QUARTER_MART_SQL),
     "stream_apply_updates": (J.stream_apply_updates_job, C.APPLY_UPDATES_SQL),
+    "stream_lake_refresh": (J.stream_lake_refresh_job, C.APPLY_UPDATES_SQL),
     "merged_category_mart": (J.merged_category_mart_job, C.MERGED_CATEGORY_MART_SQL),
     "merged_total_mart": (J.merged_total_mart_job, C.MERGED_TOTAL_MART_SQL),
     "merged_quarter_mart": (J.merged_quarter_mart_job, C.MERGED_QUARTER_MART_SQL),

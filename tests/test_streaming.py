@@ -111,3 +111,19 @@ def test_compaction_keeps_the_mart(spark, sf_small, scratch, feed_files):
     assert applier.compact() == 3
     applier.refresh_mart()
     assert sorted_rows(applier.stored_mart()) == expected
+
+
+def test_lake_follows_the_stream_across_a_restart(spark, sf_small, scratch, feed_files):
+    from carestat.sources import lake as L
+
+    feed_dir = f"{scratch}/feed"
+    facts = J.facts_of(spark, sf_small)
+    for part in (feed_files[:2], feed_files[2:]):
+        move_in(part, feed_dir)
+        applier = ChangeApplier(spark, f"{scratch}/tables", buckets=4, lake_root=f"{scratch}/lake")
+        applier.prepare(facts)
+        applier.start(feed_dir, files_per_trigger=1).awaitTermination()
+    expected = sorted_rows(C.apply_updates(facts, J.updates_of(spark, sf_small)))
+    assert sorted_rows(L.read_lake(spark, f"{scratch}/lake")) == expected
+    applier.apply_batch(J.updates_of(spark, sf_small), 99)
+    assert sorted_rows(L.read_lake(spark, f"{scratch}/lake")) == expected
