@@ -173,6 +173,11 @@ def contributions(rows: DataFrame, sign: int, spec: ReportSpec = DEFAULT_SPEC) -
     )
 
 
+def grain_columns(df: DataFrame) -> DataFrame:
+    """The patient-grain columns of ``df`` with their declared types (drops the batch folder column)."""
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in GRAIN_SCHEMA.fields])
+
+
 def mart_from_grain(grain: DataFrame) -> DataFrame:
     """Quarter mart from signed grain rows: a patient counts where its row total is positive."""
     totals = grain.groupBy(*GRAIN_KEYS).agg(
@@ -282,7 +287,7 @@ class ChangeApplier:
         parts = [self.spark.read.schema(GRAIN_SCHEMA).parquet(base)]
         deltas = self.deltas(upto)
         if deltas is not None:
-            parts.append(deltas.select(*[F.col(f.name).cast(f.dataType) for f in GRAIN_SCHEMA.fields]))
+            parts.append(grain_columns(deltas))
         return reduce(DataFrame.unionByName, parts)
 
     def compact(self) -> int | None:
@@ -313,7 +318,7 @@ class ChangeApplier:
         deltas = self.deltas(previous)
         if deltas is not None:
             deltas = deltas.filter(F.col("batch") <= F.lit(upto))
-            parts.append(deltas.select(*[F.col(f.name).cast(f.dataType) for f in GRAIN_SCHEMA.fields]))
+            parts.append(grain_columns(deltas))
         return reduce(DataFrame.unionByName, parts)
 
     def refresh_mart(self) -> None:
