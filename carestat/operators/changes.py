@@ -155,7 +155,7 @@ LATEST_CHANGES_SQL = """
 SELECT year, hash_id,
        arg_max(change_id, (updated_at, change_id)) AS change_id,
        arg_max(op, (updated_at, change_id)) AS op,
-       max(updated_at) AS updated_at,
+       timezone('UTC', max(updated_at)) AS updated_at,
        count(DISTINCT change_id) AS changes
 FROM treatment_updates GROUP BY year, hash_id
 """
@@ -172,7 +172,9 @@ w AS (
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_updated_at
     FROM c
 )
-SELECT * FROM w WHERE newer_updated_at > updated_at
+SELECT change_id, year, hash_id, op, timezone('UTC', updated_at) AS updated_at,
+       timezone('UTC', newer_updated_at) AS newer_updated_at
+FROM w WHERE newer_updated_at > updated_at
 """
 
 APPLY_UPDATES_SQL = """
