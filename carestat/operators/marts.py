@@ -205,19 +205,55 @@ def grain_marts(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
+# Below this estimate a group is counted exactly: one hash collision among a
+# few dozen patients would already move a sketch estimate by several percent.
+EXACT_BELOW = 1000
+
+
+def approx_summarize(rows: DataFrame, keys: list[str], rsd: float = 0.01) -> DataFrame:
+    """Patient estimate and exact services per group: a sketch for large groups, exact for small.
+
+    The first pass keeps one fixed-size HyperLogLog++ sketch per group and
+    never shuffles patient ids. Groups estimated below :data:`EXACT_BELOW`
+    are then counted exactly in a second pass restricted to them, which
+    shuffles at most that many (group, patient) pairs per small group.
+    """
+    est = rows.groupBy(*keys).agg(*approx_measures(rsd))
+    small = est.filter(F.col("patients_estimate") < EXACT_BELOW).select(*keys)
+    matches = [rows[k].eqNullSafe(small[k]) for k in keys]
+    exact = (
+        rows.join(small, matches, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct("patient_id").cast("double").alias("exact"))
+    )
+    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left")
+    return joined.select(
+        *[est[k] for k in keys],
+        F.coalesce(exact["exact"], est["patients_estimate"]).alias("patients_estimate"),
+        est["services"],
+    )
+
+
 def approx_category_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC, rsd: float = 0.01) -> DataFrame:
-    """Category mart with a HyperLogLog++ patient estimate (one shuffle, fixed-size state)."""
-    return summarize(mart_rows(facts, spec), CATEGORY_KEYS, approx_measures(rsd))
+    """Category mart with a patient estimate (sketch for large groups, exact for small ones)."""
+    return approx_summarize(mart_rows(facts, spec), CATEGORY_KEYS, rsd)
 
 
 def approx_quarter_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC, rsd: float = 0.01) -> DataFrame:
-    """Quarter mart with a HyperLogLog++ patient estimate."""
-    return summarize(mart_rows(facts, spec), QUARTER_KEYS, approx_measures(rsd))
+    """Quarter mart with a patient estimate."""
+    return approx_summarize(mart_rows(facts, spec), QUARTER_KEYS, rsd)
 
 
 def approx_total_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC, rsd: float = 0.01) -> DataFrame:
-    """Total mart with a HyperLogLog++ patient estimate; empty years give 0."""
-    return summarize_total(mart_rows(facts, spec), spec, approx_measures(rsd))
+    """Total mart with a patient estimate; empty years give 0."""
+    per_year = approx_summarize(mart_rows(facts, spec), ["year"], rsd)
+    joined = years_frame(facts, spec).join(per_year, "year", "left")
+    return joined.select(
+        "year",
+        F.lit(TOTAL_LABEL).alias("category"),
+        F.coalesce("patients_estimate", F.lit(0.0)).alias("patients_estimate"),
+        F.coalesce("services", F.lit(0)).cast("long").alias("services"),
+    )
 
 
 def facility_code(edrpou: Column | str = "edrpou") -> Column:

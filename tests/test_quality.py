@@ -89,7 +89,9 @@ def test_patient_variants_and_profiles(spark):
 
 
 @pytest.mark.parametrize("grain", ["category", "quarter", "total"])
-def test_approximate_patients_stay_within_five_percent(facts, grain):
+@pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
+def test_approximate_patients_stay_within_five_percent(spark, data_root, grain, which):
+    facts = J.facts_of(spark, f"{data_root}/{which}")
     exact = {"category": M.category_mart, "quarter": M.quarter_mart, "total": M.total_mart}[grain](facts)
     approx = {"category": M.approx_category_mart, "quarter": M.approx_quarter_mart, "total": M.approx_total_mart}[grain](facts)
     keys = [c for c in exact.columns if c not in ("patients", "services")]
