@@ -392,13 +392,23 @@ MART_NAMES = ("category", "total", "quarter")
 
 
 def refresh(
-    spark: SparkSession, data_dir: str, root: str, names: Sequence[str] = MART_NAMES, spec: ReportSpec = DEFAULT_SPEC
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    names: Sequence[str] = MART_NAMES,
+    spec: ReportSpec = DEFAULT_SPEC,
+    validate: bool = False,
 ) -> DataFrame:
     """Rebuilds the requested marts under ``root`` and returns the full status with timings.
 
     The eligible rows are scanned once and reduced to the patient grain,
     which is checkpointed; each mart is then a small aggregation of it.
+    With ``validate`` the data-quality report is stored first, as
+    ``root/validation``, so every row is checked before the marts are built
+    (it groups full rows to count repeats, so it is off by default).
     """
+    if validate:
+        S.write_table(Q.fact_validation(facts_of(spark, data_dir, spec), spec), f"{root.rstrip('/')}/validation")
     grain_holder: dict[str, DataFrame] = {}
 
     def grain() -> DataFrame:

@@ -44,8 +44,9 @@ def test_refresh_marts_stores_all_three(spark, sf_small, scratch):
         assert status[name].rows == mart.count()
         assert status[name].seconds > 0 and status[name].bytes > 0
         assert sorted_rows(spark.read.parquet(f"{scratch}/{name}")) == sorted_rows(mart)
-    again = {r.mart: r.rows for r in J.refresh(spark, sf_small, scratch, ["quarter"]).collect()}
+    again = {r.mart: r.rows for r in J.refresh(spark, sf_small, scratch, ["quarter"], validate=True).collect()}
     assert again == {"quarter": status["quarter"].rows}
+    assert spark.read.parquet(f"{scratch}/validation").count() == 18
 
 
 def test_report_records_keep_null_fields(spark, golden, scratch):
