@@ -125,8 +125,11 @@ def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: Seq
     A later join or aggregation on exactly ``keys`` reads the buckets in
     place instead of shuffling this side.
     """
+    # Hash partitioning on the same keys and count gives each task exactly one
+    # bucket, so every bucket is one file instead of one file per task.
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, *keys)
+        .write.mode("overwrite")
         .bucketBy(buckets, *keys)
         .sortBy(*keys)
         .option("path", path)

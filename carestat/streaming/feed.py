@@ -240,6 +240,7 @@ class ChangeApplier:
             (
                 facts.select(*PERIOD_COLUMNS)
                 .withColumn("bucket", bucket_of("hash_id", self.buckets))
+                .hint("rebalance", "year", "bucket")
                 .write.mode("overwrite")
                 .partitionBy("year", "bucket")
                 .parquet(self.path("base"))
@@ -353,7 +354,8 @@ class ChangeApplier:
                 .checkpoint()
             )
             (
-                merged.write.mode("overwrite")
+                merged.hint("rebalance", "year", "bucket")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("year", "bucket")
                 .parquet(self.path("state"))
