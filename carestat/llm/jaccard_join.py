@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestat.llm.components import components
+from carestat.llm.tables import stored
 from carestat.llm.words import WordHashes, scramble, texts, windows
-from carestat.session import fresh_dir
 
 #: Counters of the word-frequency sketch. Its size does not depend on the corpus.
 COUNTERS = 1 << 18
@@ -133,13 +133,6 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "id long, shingles array<long>")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written and read again, so that joins are planned with its true size."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
@@ -196,14 +189,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     entries = sets.select("id", F.col("n_shingles").alias("n"), F.explode("entries").alias("entry"))
     lists = entries.groupBy("entry").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    entries = _stored(entries.join(lists.select("entry", "hub"), "entry"), "index")
-    listed = _stored(entries.select(F.col("id").alias("doc_id")).distinct(), "listed")
+    entries = stored(entries.join(lists.select("entry", "hub"), "entry"), "index")
+    listed = stored(entries.select(F.col("id").alias("doc_id")).distinct(), "listed")
     shingles = _shingle_sets(docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(listed, "doc_id", "left_semi"), size)
     shingles = shingles.checkpoint()
 
     links = _verified(_nearest_hubs(entries), shingles, percent).checkpoint()
     groups = components(links)
-    rest = _verified(_stored(_across(entries, groups, percent), "candidates"), shingles, percent)
+    rest = _verified(stored(_across(entries, groups, percent), "candidates"), shingles, percent)
     groups = components(links.unionByName(rest))
 
     named = sets.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -222,5 +215,5 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     Rows without ``doc_id`` stay. Of rows that repeat a ``doc_id``, all stay or all go.
     """
     groups = similar_groups(docs, size, percent)
-    copies = _stored(groups.where("component_id < doc_id").select("doc_id").distinct(), "copies")
+    copies = stored(groups.where("component_id < doc_id").select("doc_id").distinct(), "copies")
     return docs.join(copies, "doc_id", "left_anti")
