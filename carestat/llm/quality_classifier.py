@@ -74,16 +74,11 @@ def learned_weights(examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
     return weights
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Scores each text from 0 to 1: how likely its label is 1.
-
-    ``docs`` has ``doc_id`` and ``text``; ``labelled`` has ``doc_id``, ``text`` and ``label`` (0 or
-    1; other rows are ignored). Returns one row per input row: ``doc_id`` and ``score``. Null,
-    empty and blank texts all get the score of a text without words. Without labelled rows every
-    score is 0.5. Ids may be null or repeated.
+def fit(labelled: DataFrame) -> np.ndarray:
+    """Weights learned from ``labelled``: ``doc_id``, ``text`` and ``label`` (0 or 1; other rows are ignored).
 
-    At most about ``TRAINING_DOCUMENTS`` labelled rows are learned from, by one task; all texts
-    are scored.
+    At most about ``TRAINING_DOCUMENTS`` rows are learned from, by one task. Without rows all
+    weights are 0.
     """
     labelled = labelled.where("label in (0, 1)").select("doc_id", "text", F.col("label").cast("int"))
     share = TRAINING_DOCUMENTS / max(1, labelled.count())
@@ -101,13 +96,28 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     rows = examples.repartition(1).sortWithinPartitions("place").select("text", "label").mapInArrow(learn, "feature int, weight double").toArrow()
     weights = np.zeros(FEATURES, np.float32)
     weights[rows["feature"].to_numpy()] = rows["weight"].to_numpy()
-    known = docs.sparkSession.sparkContext.broadcast(weights)
+    return weights
+
+
+def _text_scores(batch: pa.RecordBatch, tokens: _Tokens, weights: np.ndarray) -> np.ndarray:
+    sums = [_scores(weights, tokens.features(text)) for text in texts(batch)]
+    return 1 / (1 + np.exp(-np.array(sums, np.float64)))
+
+
+def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Scores each text from 0 to 1: how likely its label is 1.
+
+    ``docs`` has ``doc_id`` and ``text``; for ``labelled`` see :func:`fit`. Returns one row per
+    input row: ``doc_id`` and ``score``. Null, empty and blank texts all get the score of a text
+    without words. Without labelled rows every score is 0.5. Ids may be null or repeated.
+    """
+    weights = docs.sparkSession.sparkContext.broadcast(fit(labelled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _Tokens()
         for batch in batches:
-            sums = np.array([_scores(known.value, tokens.features(text)) for text in texts(batch)], np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-sums)))], ["doc_id", "score"])
+            scores = pa.array(_text_scores(batch, tokens, weights.value))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
@@ -116,6 +126,22 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 ACCEPTED = 0.3
 
 
+def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``ACCEPTED``, with all their columns.
+
+    ``labels`` has ``doc_id`` and ``quality`` for some of the documents. Odd rows are scored as by
+    :func:`score_quality`. Without labels all rows stay.
+    """
+    weights = docs.sparkSession.sparkContext.broadcast(fit(_training(docs, labels)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _Tokens()
+        for batch in batches:
+            yield batch.filter(pa.array(_text_scores(batch, tokens, weights.value) >= ACCEPTED))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _training(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled texts outside the held-out fifth."""
     quality = labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
@@ -130,5 +156,5 @@ def score_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores all ``documents``, learning from ``labels.quality``; a fifth is held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     scores = score_quality(docs, _training(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
-    accepted = (F.col("score") >= ACCEPTED).cast("int").alias("predicted")
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", accepted)
+    predicted = (F.col("score") >= ACCEPTED).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
