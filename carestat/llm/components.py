@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from carestat.llm.tables import stored
+
 
 def components(links: DataFrame) -> DataFrame:
     """Labels each node of ``links`` (``a``, ``b``, both long) with the smallest node it reaches.
@@ -16,19 +18,15 @@ def components(links: DataFrame) -> DataFrame:
     many neighbours is combined before the shuffle and split in the join.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = links.checkpoint(), None
-    while True:
+    links, now = _counted(links)
+    before = None
+    while now != before and now["n"]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        links = _moved(both.where("b > a"), least).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("least"))
+        moved = _moved(both.where("b > a"), least).distinct()
+        least = moved.groupBy("a").agg(F.min("b").alias("least"))
         own = least.select("a", F.col("least").alias("b"))
-        links = _moved(links, least).unionByName(own).where("a <> b").distinct().checkpoint()
-        # Two sums over all links tell a changed table from an unchanged one.
-        after = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
-            break
-        before = after
+        before, (links, now) = now, _counted(_moved(moved, least).unionByName(own).where("a <> b").distinct())
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
@@ -37,3 +35,10 @@ def components(links: DataFrame) -> DataFrame:
 def _moved(neighbours: DataFrame, least: DataFrame) -> DataFrame:
     """Links each neighbour ``b`` of ``a`` to the smallest node known for ``a``."""
     return neighbours.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _counted(links: DataFrame) -> tuple[DataFrame, dict]:
+    """The stored links, and two sums over them that tell a changed table from an unchanged one."""
+    seen = Observation()
+    code = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("code")
+    return stored(links.observe(seen, F.count("*").alias("n"), code), "links"), seen.get

@@ -11,7 +11,11 @@ shingles of either can be missing from the other, so a short prefix is enough to
 
 With ``g`` subclasses and ``e`` shingles that may be missing, a prefix of ``e + 1 + g`` shingles
 always keeps one rare shingle or one whole pair: removing every pair of a subclass of ``m``
-shingles takes ``m - 1`` removals. Candidates are then verified on their whole sets.
+shingles takes ``m - 1`` removals. If the first ``e + 1`` shingles are all rare, they are enough.
+
+Candidates first have to pass a bound: the profile of a set counts its shingles by a few bits of
+their hash, and two sets cannot share more than their profiles do. The rest are verified on their
+whole sets, so texts are read again only for documents that are very likely copies.
 """
 
 from __future__ import annotations
@@ -77,7 +81,11 @@ def signatures(shingles: np.ndarray, rarity: np.ndarray, percent: int) -> np.nda
     order = (steps << np.uint64(58)) | (scramble(shingles) >> np.uint64(6))
     length = min(size, missing(size, percent) + 1 + (1 << level(size, percent)))
     prefix = np.argpartition(order, length - 1)[:length]
-    frequent = steps[prefix] >= np.uint64(FREQUENT.bit_length() - 1)
+    often = np.uint64(FREQUENT.bit_length() - 1)
+    if np.count_nonzero(steps[prefix] < often) > missing(size, percent):
+        length = missing(size, percent) + 1
+        prefix = prefix[np.argpartition(order[prefix], length - 1)[:length]]
+    frequent = steps[prefix] >= often
     single, often = shingles[prefix[~frequent]], shingles[prefix[frequent]]
     # The smallest set that can link to this one may use fewer subclasses. Its pairs include these.
     classes = np.uint64((1 << level(-(-size * percent // 100), percent)) - 1)
@@ -92,14 +100,27 @@ def signatures(shingles: np.ndarray, rarity: np.ndarray, percent: int) -> np.nda
     return np.concatenate(pairs)
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``2**k`` classes by hash, two to four of them on average."""
+    classes = 1 << max(0, (len(shingles) // 2).bit_length() - 1)
+    counts = np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def most_common(left: bytes, right: bytes) -> int:
+    """An upper bound of the shingles that two sets share, from their profiles."""
+    one, other = sorted((np.frombuffer(side, np.uint8).astype(np.int64) for side in (left, right)), key=len)
+    return int(np.minimum(one, other.reshape(-1, len(one)).sum(0)).sum())
+
+
 def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id``, number of shingles, a 128-bit key of the whole set, and its signatures."""
+    """``doc_id``, number of shingles, a 128-bit key of the whole set, its signatures and its profile."""
     known = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, keys, entries = [], [], []
+            sizes, keys, entries, profiles = [], [], [], []
             for text in texts(batch):
                 words = hashes.of(text)
                 shingles, first = np.unique(windows(words, size), return_index=True)
@@ -109,12 +130,14 @@ def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 entries.append(signatures(shingles, rarest[first], percent).view(np.int64))
+                profiles.append(profile(shingles))
             offsets = np.cumsum([0, *map(len, entries)], dtype=np.int32)
             entries = pa.ListArray.from_arrays(offsets, np.concatenate(entries or [np.empty(0, np.int64)]))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), entries]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "entries"])
+            columns.append(pa.array(profiles, pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key", "entries", "profile"])
 
-    kind = "doc_id long, n_shingles long, key binary, entries array<long>"
+    kind = "doc_id long, n_shingles long, key binary, entries array<long>, profile binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, kind)
 
 
@@ -133,36 +156,58 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sets, "id long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that are similar enough as far as their profiles tell."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(name).to_pylist() for name in ("n_a", "n_b", "of_a", "of_b")), strict=True)
+            passed = []
+            for n_a, n_b, of_a, of_b in rows:
+                common = min(most_common(of_a, of_b), n_a, n_b)
+                passed.append(100 * common >= percent * (n_a + n_b - common))
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("profile").alias("of_a"))
+    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("profile").alias("of_b"))
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return pairs.join(left, "a").join(right, "b").where(near).mapInArrow(check, "a long, b long")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    sizes = F.size("left"), F.size("right")
+    pairs = stored(_possible(pairs, sets, percent), "candidates")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
+    shingles = _shingle_sets(docs.join(ids, "doc_id", "left_semi"), size).checkpoint()
+    left = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
+    right = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-        .where(100 * common >= percent * (sizes[0] + sizes[1] - common))
-        .select("a", "b")
-    )
+    similar = 100 * common >= percent * (F.size("left") + F.size("right") - common)
+    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b").checkpoint()
 
 
 def _nearest_hubs(entries: DataFrame) -> DataFrame:
     """Each document with that first document of its index lists which shares most of them."""
     shared = entries.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("lists"))
-    return shared.groupBy("id").agg(F.max_by("hub", F.struct("lists", "hub")).alias("b")).select(F.col("id").alias("a"), "b")
+    return shared.groupBy("id").agg(F.max_by("hub", F.struct("lists", -F.col("hub"))).alias("b")).select(F.col("id").alias("a"), "b")
+
 
+def _across(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs that share an index list and are not known to be in one group.
 
-def _across(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share an index list while their documents are still in different groups."""
-    now = entries.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("own", F.coalesce("component", "id"))
+    ``links`` leads from a document to one smaller one, so following it a few times finds most of
+    a group together. Pairs inside a group that are missed here are only compared in vain.
+    """
+    for _ in range(2):
+        onward = links.select(F.col("a").alias("b"), F.col("b").alias("next"))
+        links = links.join(onward, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
+    now = entries.join(links.withColumnRenamed("a", "id"), "id", "left").select("entry", "id", F.coalesce("b", "id").alias("own"))
+    # Stored, as both sides of the join below read it.
+    now = stored(now, "index-by-group")
     mixed = now.groupBy("entry").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-    now = now.join(mixed.select("entry"), "entry", "left_semi")
-    left = now.select("entry", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("own").alias("own_a"))
-    right = now.select("entry", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("own").alias("own_b"))
-    alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.col("own_a") < F.col("own_b"))
-    return left.join(right, "entry").where(alike).select("a", "b").distinct()
+    left = now.join(mixed.select("entry"), "entry", "left_semi").select("entry", F.col("id").alias("a"), F.col("own").alias("own_a"))
+    right = now.select("entry", F.col("id").alias("b"), F.col("own").alias("own_b"))
+    return left.join(right, "entry").where("own_a < own_b").select("a", "b").distinct()
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -184,19 +229,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         raise ValueError("percent must be from 67 to 100: lower ones need longer prefixes for sets of two")
     indexed = _indexed(docs, size, percent).checkpoint()
     known = indexed.where("doc_id is not null and n_shingles > 0")
-    first = F.min_by(F.struct("entries", "n_shingles"), "doc_id").alias("first")
-    sets = known.groupBy("key").agg(F.min("doc_id").alias("id"), first).select("key", "id", "first.*").checkpoint()
+    sets = stored(known.groupBy("key").agg(F.min("doc_id").alias("id")), "sets")
+    copies = stored(known.select("doc_id", "key").join(sets, "key").where("doc_id > id").select("doc_id", "key"), "equal-sets")
+    single = known.join(copies, ["doc_id", "key"], "left_anti").withColumnsRenamed({"doc_id": "id", "n_shingles": "n"})
 
-    entries = sets.select("id", F.col("n_shingles").alias("n"), F.explode("entries").alias("entry"))
+    # Both uses of the entries need them by entry, so they are shuffled once.
+    entries = single.select("id", F.explode("entries").alias("entry")).repartition("entry")
     lists = entries.groupBy("entry").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     entries = stored(entries.join(lists.select("entry", "hub"), "entry"), "index")
-    listed = stored(entries.select(F.col("id").alias("doc_id")).distinct(), "listed")
-    shingles = _shingle_sets(docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(listed, "doc_id", "left_semi"), size)
-    shingles = shingles.checkpoint()
 
-    links = _verified(_nearest_hubs(entries), shingles, percent).checkpoint()
-    groups = components(links)
-    rest = _verified(stored(_across(entries, groups, percent), "candidates"), shingles, percent)
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    links = _linked(_nearest_hubs(entries), single, docs, size, percent)
+    rest = _linked(_across(entries, links), single, docs, size, percent)
     groups = components(links.unionByName(rest))
 
     named = sets.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
