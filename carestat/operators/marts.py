@@ -50,10 +50,12 @@ def exact_measures() -> list[Column]:
     ]
 
 
-def approx_measures(rsd: float = 0.01) -> list[Column]:
-    """HyperLogLog++ patient estimate with exact services."""
+def approx_measures() -> list[Column]:
+    """Patient estimate from one fixed-size sketch per group (about 1% error), with exact services."""
+    hashed = F.when(F.col("patient_id").isNotNull(), F.xxhash64("patient_id"))
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, 14)), F.lit(0))
     return [
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients_estimate"),
+        estimate.cast("double").alias("patients_estimate"),
         F.coalesce(F.sum("services"), F.lit(0)).cast("long").alias("services"),
     ]
 
@@ -129,32 +131,20 @@ def marts_from_grain(grain: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> dict[
     }
 
 
-def category_and_total(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
-    """Category and total marts from one aggregation with grouping sets.
+def category_and_total(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Category rows and yearly totals (category ``ALL``) from one scan with grouping sets.
 
-    One scan feeds an expand of each row into its (year, category) and
-    (year) groups, and both marts are filters of the same aggregate. The
-    aggregate holds one row per year and category, so it is cached: the two
-    filters then read one computation instead of planning two scans. Totals
-    are told apart by ``grouping_id``, never by a NULL category, which is a
-    real group.
+    Totals are told apart by ``grouping_id``, never by a NULL category, which
+    is a real group. A year without eligible rows has no total here; the
+    dashboard grids fill it with 0.
     """
     both = (
         mart_rows(facts, spec)
         .groupingSets([["year", "category"], ["year"]], "year", "category")
         .agg(*exact_measures(), F.grouping_id().alias("level"))
-        .cache()
     )
-    category = both.filter(F.col("level") == 0).select("year", "category", "patients", "services")
-    totals = both.filter(F.col("level") == 1).select("year", "patients", "services")
-    joined = years_frame(facts, spec).join(totals, "year", "left")
-    total = joined.select(
-        "year",
-        F.lit(TOTAL_LABEL).alias("category"),
-        F.coalesce("patients", F.lit(0)).cast("long").alias("patients"),
-        F.coalesce("services", F.lit(0)).cast("long").alias("services"),
-    )
-    return {"category": category, "total": total}
+    category = F.when(F.col("level") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("category"))
+    return both.select("year", category.alias("category"), "patients", "services")
 
 
 def patient_retention(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
@@ -205,48 +195,19 @@ def grain_marts(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
-# Below this estimate a group is counted exactly: one hash collision among a
-# few dozen patients would already move a sketch estimate by several percent.
-EXACT_BELOW = 1000
-
-
-def approx_summarize(rows: DataFrame, keys: list[str], rsd: float = 0.01) -> DataFrame:
-    """Patient estimate and exact services per group: a sketch for large groups, exact for small.
-
-    The first pass keeps one fixed-size HyperLogLog++ sketch per group and
-    never shuffles patient ids. Groups estimated below :data:`EXACT_BELOW`
-    are then counted exactly in a second pass restricted to them, which
-    shuffles at most that many (group, patient) pairs per small group.
-    """
-    est = rows.groupBy(*keys).agg(*approx_measures(rsd))
-    small = est.filter(F.col("patients_estimate") < EXACT_BELOW).select(*keys)
-    matches = [rows[k].eqNullSafe(small[k]) for k in keys]
-    exact = (
-        rows.join(small, matches, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("patient_id").cast("double").alias("exact"))
-    )
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[est[k] for k in keys],
-        F.coalesce(exact["exact"], est["patients_estimate"]).alias("patients_estimate"),
-        est["services"],
-    )
-
-
-def approx_category_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC, rsd: float = 0.01) -> DataFrame:
-    """Category mart with a patient estimate (sketch for large groups, exact for small ones)."""
-    return approx_summarize(mart_rows(facts, spec), CATEGORY_KEYS, rsd)
+def approx_category_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+    """Category mart with a patient estimate. No patient id is shuffled."""
+    return mart_rows(facts, spec).groupBy(*CATEGORY_KEYS).agg(*approx_measures())
 
 
-def approx_quarter_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC, rsd: float = 0.01) -> DataFrame:
+def approx_quarter_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Quarter mart with a patient estimate."""
-    return approx_summarize(mart_rows(facts, spec), QUARTER_KEYS, rsd)
+    return mart_rows(facts, spec).groupBy(*QUARTER_KEYS).agg(*approx_measures())
 
 
-def approx_total_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC, rsd: float = 0.01) -> DataFrame:
+def approx_total_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Total mart with a patient estimate; empty years give 0."""
-    per_year = approx_summarize(mart_rows(facts, spec), ["year"], rsd)
+    per_year = mart_rows(facts, spec).groupBy("year").agg(*approx_measures())
     joined = years_frame(facts, spec).join(per_year, "year", "left")
     return joined.select(
         "year",

@@ -78,7 +78,8 @@ def count_forms(details: Column | str = "details", key: str = DEFAULT_SPEC.count
         .when(kind == F.lit("STRING"), F.lit("text"))
         .otherwise(F.lit("other"))
     )
-    valid = F.coalesce(int_text_value(value.cast("string")).isNotNull(), F.lit(False))
+    # The mart converts the JSON text, in which 7.0 is not an integer.
+    valid = F.coalesce(int_text_value(json_text(doc, key)).isNotNull(), F.lit(False))
     return form, valid
 
 
@@ -225,7 +226,9 @@ def category_reconciliation(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -
 def loaded_at(tech_details: Column | str = "tech_details") -> Column:
     """``loaded_at`` of the technical payload as a UTC timestamp; NULL when unreadable."""
     text = json_text(tech_details, "loaded_at")
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    iso = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)$"
+    seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(Z|[+-])", "$1:00$2")
+    return F.when(text.rlike(iso), seconds.try_cast("timestamp"))
 
 
 def late_loaded_rows(facts: DataFrame) -> DataFrame:

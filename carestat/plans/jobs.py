@@ -156,34 +156,43 @@ def labeled_quarter_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Dashboard reports ------------------------------------------------------------
 
 
-def kpi_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _quarters(spark: SparkSession, data_dir: str, marts_dir: str | None) -> DataFrame:
+    """The stored quarter mart below ``marts_dir``, or one built from the yearly tables."""
+    if marts_dir is None:
+        return M.quarter_mart(facts_of(spark, data_dir))
+    return spark.read.parquet(f"{marts_dir}/quarter")
+
+
+def kpi_grid_job(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
     """Dashboard cards: patients per listed category and in total, both years, always 12 rows with
-    space-grouped text.
+    space-grouped text. With ``marts_dir`` the cards come from the marts that a refresh stored there.
     """
-    marts = M.category_and_total(facts_of(spark, data_dir))
-    return R.kpi_grid(marts["category"], marts["total"])
+    if marts_dir is None:
+        return R.kpi_grid(M.category_and_total(facts_of(spark, data_dir)))
+    return R.kpi_grid(*(spark.read.parquet(f"{marts_dir}/{name}") for name in ("category", "total")))
 
 
 def category_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and services for the five listed categories and ``ALL``, both years, zero-filled:
     always 12 rows.
     """
-    marts = M.category_and_total(facts_of(spark, data_dir))
-    return R.category_grid(marts["category"], marts["total"])
+    return R.category_grid(M.category_and_total(facts_of(spark, data_dir)))
 
 
-def quarter_series_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
+def quarter_series_job(spark: SparkSession, data_dir: str, quarter: str = "Q1", marts_dir: str | None = None) -> DataFrame:
     """Bar-chart series of one quarter: 10 labelled patient counts (5 categories x 2 years) with the
     chart title.
     """
-    return R.quarter_series(M.quarter_mart(facts_of(spark, data_dir)), quarter)
+    return R.quarter_series(_quarters(spark, data_dir, marts_dir), quarter)
 
 
-def quarter_comparison_job(spark: SparkSession, data_dir: str, quarter: str = "Q1") -> DataFrame:
+def quarter_comparison_job(
+    spark: SparkSession, data_dir: str, quarter: str = "Q1", marts_dir: str | None = None
+) -> DataFrame:
     """Year-over-year patient comparison of one quarter: zero-filled values, signed change and
     percentage change text.
     """
-    return R.quarter_comparison(M.quarter_mart(facts_of(spark, data_dir)), quarter)
+    return R.quarter_comparison(_quarters(spark, data_dir, marts_dir), quarter)
 
 
 def quarter_comparison_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,8 +533,8 @@ def daily_change_volume_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(f"{out}/result")
 
 
-def _applied(spark: SparkSession, data_dir: str, out_dir: str | None) -> ChangeApplier:
-    applier = ChangeApplier(spark, out_dir or fresh_dir(spark, "stream_tables"))
+def _applied(spark: SparkSession, data_dir: str, out_dir: str | None, keep_mart: bool) -> ChangeApplier:
+    applier = ChangeApplier(spark, out_dir or fresh_dir(spark, "stream_tables"), keep_mart=keep_mart)
     applier.prepare(facts_of(spark, data_dir))
     applier.start(feed_source(data_dir)).awaitTermination()
     return applier
@@ -533,13 +542,13 @@ def _applied(spark: SparkSession, data_dir: str, out_dir: str | None) -> ChangeA
 
 def stream_apply_updates_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the feed into the stored tables and returns them once caught up."""
-    return _applied(spark, data_dir, out_dir).stored_tables()
+    return _applied(spark, data_dir, out_dir, keep_mart=False).stored_tables()
 
 
 def stream_lake_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keeps the partitioned lake current while the change feed streams in; returns the lake read back."""
     root = out_dir or fresh_dir(spark, "stream_lake")
-    applier = ChangeApplier(spark, f"{root}/tables", lake_root=f"{root}/lake")
+    applier = ChangeApplier(spark, f"{root}/tables", lake_root=f"{root}/lake", keep_mart=False)
     applier.prepare(facts_of(spark, data_dir))
     applier.start(feed_source(data_dir)).awaitTermination()
     return L.read_lake(spark, f"{root}/lake")
@@ -547,7 +556,7 @@ def stream_lake_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def stream_quarter_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams the feed while keeping the stored quarter mart current; returns the mart."""
-    return _applied(spark, data_dir, out_dir).stored_mart()
+    return _applied(spark, data_dir, out_dir, keep_mart=True).stored_mart()
 
 
 # Source database -------------------------------------------------------------------

@@ -67,19 +67,22 @@ def densify(values: DataFrame, dims: DataFrame, measures: list[str]) -> DataFram
     )
 
 
-def _stacked(category: DataFrame, total: DataFrame, measures: list[str]) -> DataFrame:
+def _stacked(category: DataFrame, total: DataFrame | None, measures: list[str]) -> DataFrame:
+    """Category rows and totals together; without ``total``, ``category`` holds both already."""
     cols = ["year", "category", *measures]
+    if total is None:
+        return category.select(*cols)
     return category.select(*cols).unionByName(total.select(*cols))
 
 
-def category_grid(category: DataFrame, total: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+def category_grid(category: DataFrame, total: DataFrame | None = None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Patients and services for the listed categories plus ``ALL``, both years, zero-filled."""
     dims = grid(category, [*spec.listed, TOTAL_LABEL], spec)
     out = densify(_stacked(category, total, ["patients", "services"]), dims, ["patients", "services"])
     return out.select("position", "category", "year", "patients", "services").orderBy("position", "year")
 
 
-def kpi_grid(category: DataFrame, total: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
+def kpi_grid(category: DataFrame, total: DataFrame | None = None, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """The twelve dashboard cards: patients per listed category and in total, formatted."""
     dims = grid(category, [*spec.listed, TOTAL_LABEL], spec)
     out = densify(_stacked(category, total, ["patients"]), dims, ["patients"])

@@ -56,11 +56,6 @@ def table_pages(spark: SparkSession, url: str, table: str, properties: Mapping[s
     return int(row[0]) if row and row[0] is not None else 1
 
 
-def column_list(quote: str = '"') -> str:
-    """The 13 fact columns, quoted, for an explicit SELECT list."""
-    return ", ".join(f"{quote}{c}{quote}" for c in FACT_COLUMNS)
-
-
 def read_database(
     spark: SparkSession,
     url: str,

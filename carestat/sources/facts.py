@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestat.spec import FACT_COLUMNS, FACT_SCHEMA, PERIOD_COLUMNS, UPDATE_SCHEMA
+from carestat.spec import FACT_COLUMNS, FACT_SCHEMA, UPDATE_SCHEMA
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
@@ -45,8 +45,3 @@ def read_updates(spark: SparkSession, path: str) -> DataFrame:
 def yearly_paths(data_dir: str, years: tuple[str, ...], prefix: str = "treatments_") -> dict[str, str]:
     """Paths of the yearly tables in a folder that holds one ``{prefix}{year}.parquet`` per year."""
     return {y: f"{data_dir.rstrip('/')}/{prefix}{y}.parquet" for y in years}
-
-
-def periods_frame(df: DataFrame) -> DataFrame:
-    """Selects ``year`` and the 13 fact columns in their standard order."""
-    return df.select(*PERIOD_COLUMNS)

@@ -96,9 +96,9 @@ def folders_of(spark: SparkSession, root: str, folders: DataFrame | None = None,
         tree = tree.filter(F.col("year") == F.lit(year))
     if folders is not None:
         tree = in_folders(tree, folders)
-    listed = tree.select(
-        *FOLDER_KEYS, F.regexp_extract(F.col("_metadata.file_path"), "^(.*)/[^/]*$", 1).alias("folder")
-    ).distinct()
+    # The path comes percent-encoded. A plus sign stands for itself there, not for a space.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    listed = tree.select(*FOLDER_KEYS, F.regexp_extract(path, "^(.*)/[^/]*$", 1).alias("folder")).distinct()
     return {(r["year"], r["service"], r["month"]): r["folder"] for r in listed.collect()}
 
 
@@ -182,8 +182,10 @@ def read_lake(
         folder = F.col("service").isNull() if service == "" else F.col("service") == F.lit(service)
         df = df.filter(folder & (category_of("service_number") == F.lit(service)))
     if months is not None:
-        names = [f"{int(m):02d}" for m in months]
-        df = df.filter(F.col("month").isin(*names) & F.col("report_month").isin(*months))
+        folder = F.col("month").isin(*[f"{int(m):02d}" for m in months])
+        if not all(1 <= m <= 12 for m in months):  # such values are stored in the default folder
+            folder = folder | F.col("month").isNull()
+        df = df.filter(folder & F.col("report_month").isin(*months))
     return df.select(*PERIOD_COLUMNS)
 
 

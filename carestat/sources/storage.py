@@ -58,6 +58,30 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def swap_in(spark: SparkSession, new: str, target: str) -> None:
+    """Puts the finished folder ``new`` in place of ``target`` by renaming.
+
+    The previous version is moved to a folder of its own under ``_previous``
+    beside ``target`` and comes back if the new one can't be moved. It stays
+    there until an operator deletes it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, _, name = target.rpartition("/")
+    kept = path(f"{root}/_previous/{name}-{uuid.uuid4().hex}")
+    files.mkdirs(kept.getParent())
+    moved = files.exists(path(target)) and files.rename(path(target), kept)
+    done = False
+    try:
+        done = files.rename(path(new), path(target))
+    finally:
+        if moved and not done:
+            files.rename(kept, path(target))
+    if not done:
+        raise OSError(f"{new} could not be moved to {target}")
+    spark.catalog.refreshByPath(target)
+
+
 def staging_path(root: str, name: str) -> str:
     """A new scratch folder path for one build of ``name`` under ``root``."""
     return f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
@@ -84,9 +108,10 @@ def store_builds(
     """Builds and stores each named result under ``root/<name>``; returns one status row each.
 
     A build is first written in full to a scratch folder, counting its rows
-    on the way. Only when that succeeds does it replace the stored folder, so
-    a failing build leaves the previous files readable, and a rerun rebuilds
-    from scratch. A failure is recorded and the next build goes on.
+    on the way. Only when that succeeds does :func:`swap_in` put it in place of
+    the stored folder, so a failing build leaves the previous files readable,
+    and a rerun rebuilds from scratch. A failure is recorded and the next
+    build goes on.
     """
     status = []
     for name in names:
@@ -96,12 +121,12 @@ def store_builds(
         try:
             counted = Observation(f"{name}_rows")
             write_table(builds[name]().observe(counted, F.count(F.lit(1)).alias("rows")), scratch)
-            write_table(spark.read.parquet(scratch), target)
+            swap_in(spark, scratch, target)
             rows = int(counted.get["rows"])
             seconds = time.perf_counter() - start
             status.append((name, True, rows, None, stored_bytes(spark, target), seconds))
         except Exception as exc:  # one failing build must not stop the others
-            status.append((name, False, None, f"{type(exc).__name__}: {exc}"[:2000], None, None))
+            status.append((name, False, None, f"{type(exc).__name__}: {exc}", None, None))
         finally:
             remove_own_folder(spark, scratch)
     return literal_frame(spark, status, STATUS_SCHEMA)

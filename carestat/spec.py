@@ -82,8 +82,6 @@ CATEGORY_NAMES: dict[str, str] = {
     "P": "Процедури",
     "E": "Ургентні стани",
 }
-# Display name of the whole-package total card ("total for the package").
-TOTAL_NAME = "Загалом по пакету"
 # Category order of the donut chart and the bar chart.
 CHART_ORDER: tuple[str, ...] = ("C", "P", "L", "I", "E")
 

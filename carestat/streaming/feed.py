@@ -199,6 +199,9 @@ class ChangeApplier:
     records are spread over folders. It is stored with the layout on first
     use, and a later run on the same root keeps the stored value whatever it
     asks for, because records must stay in the buckets they were written to.
+
+    Without ``keep_mart`` only the tables are kept, and no service count has
+    to be readable.
     """
 
     def __init__(
@@ -207,8 +210,9 @@ class ChangeApplier:
         root: str,
         buckets: int | None = None,
         spec: ReportSpec = DEFAULT_SPEC,
-        compact_every: int = 0,
+        compact_every: int = 10,
         lake_root: str | None = None,
+        keep_mart: bool = True,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -216,6 +220,7 @@ class ChangeApplier:
         self.spec = spec
         self.compact_every = compact_every
         self.lake_root = lake_root
+        self.keep_mart = keep_mart
         self._buckets: int | None = None
 
     def path(self, name: str) -> str:
@@ -245,9 +250,9 @@ class ChangeApplier:
                 .partitionBy("year", "bucket")
                 .parquet(self.path("base"))
             )
-        if not committed(self.spark, self.path("base_grain")):
+        if self.keep_mart and not committed(self.spark, self.path("base_grain")):
             contributions(self.base(), 1, self.spec).write.mode("overwrite").parquet(self.path("base_grain"))
-        if not committed(self.spark, self.path("quarter_mart")):
+        if self.keep_mart and not committed(self.spark, self.path("quarter_mart")):
             self.refresh_mart()
         if self.lake_root and not committed(self.spark, self.path("lake_exported")):
             # A dynamic partition overwrite leaves no marker at the lake root, so the
@@ -344,7 +349,7 @@ class ChangeApplier:
             )
             old_state = self.state().filter(in_touched)
             delta_dir = f"{self.path('deltas')}/batch={batch_id}"
-            if not committed(self.spark, delta_dir):
+            if self.keep_mart and not committed(self.spark, delta_dir):
                 self._delta(decided, old_state, in_touched).write.mode("overwrite").parquet(delta_dir)
             merged = (
                 old_state.unionByName(decided.select(*STATE_SCHEMA.fieldNames()))
@@ -360,9 +365,10 @@ class ChangeApplier:
                 .partitionBy("year", "bucket")
                 .parquet(self.path("state"))
             )
-            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-                self.compact()
-            self.refresh_mart()
+            if self.keep_mart:
+                if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                    self.compact()
+                self.refresh_mart()
             if self.lake_root:
                 self._refresh_lake(decided.select(*RECORD_KEYS), in_touched)
         finally:
@@ -386,8 +392,9 @@ class ChangeApplier:
             .filter(F.col("old_order").isNull() | (F.struct("updated_at", "change_id") > F.col("old_order")))
             .drop("old_order")
         )
-        current = merge_decided(self.base().filter(in_touched), old_state)
-        old_rows = current.join(winners.select("year", "hash_id"), ["year", "hash_id"], "left_semi")
+        keys = winners.select(*RECORD_KEYS)
+        base = self.base().filter(in_touched).join(keys, RECORD_KEYS, "left_semi")
+        old_rows = merge_decided(base, old_state.join(keys, RECORD_KEYS, "left_semi"))
         new_rows = winners.filter(F.col("op") != F.lit("D")).select(*PERIOD_COLUMNS)
         signed = contributions(new_rows, 1, self.spec).unionByName(contributions(old_rows, -1, self.spec))
         return signed.groupBy(*GRAIN_KEYS).agg(F.sum("rows").alias("rows"), F.sum("services").alias("services"))

@@ -7,7 +7,7 @@ import pytest
 
 import re
 
-from carestat.sources.database import block_predicates, column_list, split_predicates
+from carestat.sources.database import block_predicates, split_predicates
 
 # The same split written for DuckDB's hash function, evaluated in-process.
 DUCKDB_BUCKET = "abs(hash(coalesce(hash_id, ''))) % {n}"
@@ -29,12 +29,11 @@ def test_portions_cover_every_row_once(data_root, portions):
     assert len(set(seen)) == total
 
 
-def test_predicates_and_columns():
+def test_hash_predicates():
     assert split_predicates(2) == [
         "(mod(abs(hashtext(coalesce(hash_id::text, ''))), 2)) = 0",
         "(mod(abs(hashtext(coalesce(hash_id::text, ''))), 2)) = 1",
     ]
-    assert column_list().startswith('"patient_id", "edrpou"')
     with pytest.raises(ValueError):
         split_predicates(0)
 

@@ -42,9 +42,9 @@ def test_all_grains_share_one_scan(spark, sf_small):
 def test_cards_scan_the_facts_once(spark, sf_small):
     plan = executed_plan(J.kpi_grid_job(spark, sf_small))
     final = plan.split("== Initial Plan ==")[0] if "== Initial Plan ==" in plan else plan
-    # Both marts read one cached grouping-sets aggregate: the facts feed a single expand.
-    assert "InMemoryTableScan" in final
-    assert final.count("Expand [") == 1
+    # One grouping-sets aggregate gives categories and totals. Nothing is cached, so new files are seen.
+    assert "InMemoryTableScan" not in final
+    assert final.count("FileScan parquet") == 2
 
 
 @pytest.mark.parametrize(

@@ -112,3 +112,16 @@ def test_duplicating_rows_doubles_services_only(facts):
 
 def test_repartitioning_changes_nothing(facts):
     assert sorted_rows(M.quarter_mart(facts.repartition(3))) == sorted_rows(M.quarter_mart(facts))
+
+
+def test_profile_agrees_with_the_mart_on_decimal_counts(spark):
+    """A count written 7.0 is not an integer to the mart, so the profile must not call it valid."""
+    facts = facts_frame(spark, [fact("2025", "p1", 1, "9", "C01", True, INC, doc(v)) for v in ("7.0", "7", '"7"')])
+    assert sorted_rows(Q.json_count_profile(facts), "form", "rows", "valid_rows") == [("number", 2, 1), ("text", 1, 1)]
+
+
+def test_load_times_in_every_iso_form(spark):
+    texts = ["2026-02-01T00:00Z", "2026-02-01T00:00:00.123456789Z", "2026-02-01T02:00:00+02:00", "2026-02-01", "soon"]
+    frame = spark.createDataFrame([(f'{{"loaded_at": "{text}"}}',) for text in texts], "tech_details string")
+    found = [row[0] for row in frame.select(Q.loaded_at().cast("string")).collect()]
+    assert found == ["2026-02-01 00:00:00", "2026-02-01 00:00:00.123456", "2026-02-01 00:00:00", None, None]

@@ -113,3 +113,37 @@ def test_lake_refresh_empties_folders_that_lose_all_rows(spark, scratch):
     assert sorted_rows(L.read_lake(spark, scratch).select("year", "hash_id")) == [("2025", "h3"), ("2026", "h2")]
     assert glob.glob(f"{scratch}/year=2026/service=C/month=01/*.parquet")  # the folder is kept, emptied
     assert L.read_lake(spark, scratch, year="2026", service="C", months=[1]).count() == 0
+
+
+def test_a_failed_swap_brings_the_old_version_back(spark, scratch):
+    S.write_table(spark.range(3), f"{scratch}/mart")
+    with pytest.raises(Exception):
+        S.swap_in(spark, f"{scratch}/missing", f"{scratch}/mart")
+    assert spark.read.parquet(f"{scratch}/mart").count() == 3
+    S.write_table(spark.range(5), f"{scratch}/new")
+    S.swap_in(spark, f"{scratch}/new", f"{scratch}/mart")
+    assert spark.read.parquet(f"{scratch}/mart").count() == 5
+
+
+@pytest.mark.parametrize("code", [" 1", "%1", "С1", "+1"])
+def test_a_folder_that_loses_its_last_row_is_emptied(spark, scratch, code):
+    facts = facts_frame(spark, [fact("2025", "p1", 1, "9", code, True, INC, doc("1"), "r1"), fact("2025", "p2", 13, "9", "C1", True, INC, doc("1"), "r2")])
+    L.write_lake(facts, scratch)
+    L.replace_lake_year(spark, facts.where("hash_id = 'r2'"), scratch, "2025")
+    assert sorted_rows(L.read_lake(spark, scratch), "hash_id") == [("r2",)]
+    assert L.read_lake(spark, scratch, months=[13]).count() == 1
+
+
+def test_cards_follow_replaced_tables(spark, scratch):
+    """Two calls in one session see the files as they are at each call."""
+    for year in ("2025", "2026"):
+        S.write_table(facts_frame(spark, [fact(year, "p1", 1, "9", "C01", True, INC, doc("1"))]).drop("year"), f"{scratch}/treatments_{year}.parquet")
+    assert {r.patients for r in J.kpi_grid_job(spark, scratch).collect() if r.category in ("C", "ALL")} == {1}
+    for year in ("2025", "2026"):
+        rows = [fact(year, f"p{i}", 1, "9", "C01", True, INC, doc("1")) for i in range(4)]
+        S.write_table(facts_frame(spark, rows).drop("year"), f"{scratch}/treatments_{year}.parquet")
+    assert {r.patients for r in J.kpi_grid_job(spark, scratch).collect() if r.category in ("C", "ALL")} == {4}
+    J.refresh(spark, scratch, f"{scratch}/marts")
+    stored = J.kpi_grid_job(spark, scratch, f"{scratch}/marts")
+    assert stored.collect() == J.kpi_grid_job(spark, scratch).collect()
+    assert not [f for f in stored.inputFiles() if "treatments_" in f]
