@@ -230,8 +230,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     indexed = _indexed(docs, size, percent).checkpoint()
     known = indexed.where("doc_id is not null and n_shingles > 0")
     sets = stored(known.groupBy("key").agg(F.min("doc_id").alias("id")), "sets")
-    copies = stored(known.select("doc_id", "key").join(sets, "key").where("doc_id > id").select("doc_id", "key"), "equal-sets")
-    single = known.join(copies, ["doc_id", "key"], "left_anti").withColumnsRenamed({"doc_id": "id", "n_shingles": "n"})
+    known = known.withColumn("row", F.xxhash64("doc_id", "key"))
+    copies = stored(known.select("doc_id", "key", "row").join(sets, "key").where("doc_id > id").select("row"), "equal-sets")
+    single = known.join(copies, "row", "left_anti").withColumnsRenamed({"doc_id": "id", "n_shingles": "n"})
 
     # Both uses of the entries need them by entry, so they are shuffled once.
     entries = single.select("id", F.explode("entries").alias("entry")).repartition("entry")

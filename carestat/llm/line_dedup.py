@@ -98,7 +98,8 @@ def drop_repeated_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFram
     lines = lines.select("doc_id", "line", "key.*").join(repeated, ["h1", "h2"]).where(F.col("doc_id") < F.col("last"))
     # Equal ids may stand for different texts, so a line to drop is named by place and hash.
     gone = lines.groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set(F.struct("line", "h1")).alias("gone"))
-    joined = docs.drop("n_lines", "n_dropped").join(stored(gone, "dropped-lines"), own_id == F.col("gone_id"), "left")
+    # This table grows with the corpus, so it is never broadcast.
+    joined = docs.drop("n_lines", "n_dropped").join(gone.hint("merge"), own_id == F.col("gone_id"), "left")
 
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
 
