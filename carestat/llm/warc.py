@@ -38,14 +38,14 @@ _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 def payload_digest(payload: Column) -> Column:
     """Bare upper-case base32 of the SHA-1 of a payload."""
-    digest = F.sha1(payload)
 
-    def symbols(part: Column) -> Column:
+    def symbols(digest: Column, part: int) -> Column:
         # Five hexadecimal digits are 20 bits, that is four symbols.
-        bits = F.conv(F.substring(digest, part * 5 + 1, F.lit(5)), 16, 10).cast("int")
+        bits = F.conv(F.substring(digest, part * 5 + 1, 5), 16, 10).cast("int")
         return F.concat(*[F.substring(F.lit(_BASE32), F.shiftright(bits, shift).bitwiseAND(31) + 1, F.lit(1)) for shift in (15, 10, 5, 0)])
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), symbols), "")
+    # The transform binds the hash, so each payload is hashed once and not for each symbol.
+    return F.transform(F.array(F.sha1(payload)), lambda digest: F.concat(*[symbols(digest, part) for part in range(8)]))[0]
 
 
 def _record(kind: Column, payload: Column, refers_to: Column) -> Column:
@@ -66,7 +66,7 @@ def _record(kind: Column, payload: Column, refers_to: Column) -> Column:
         "WARC-Profile": F.when(kind == "revisit", SAME_PAYLOAD),
         "WARC-Refers-To": F.concat(F.lit("<urn:page:"), refers_to.cast("string"), F.lit(">")),
         "Content-Type": F.lit("application/http; msgtype=response"),
-        "Content-Length": F.octet_length(body),
+        "Content-Length": F.when(kind == "revisit", 0).otherwise(F.col("size")) + len(HTTP),
     }
     lines = [F.coalesce(F.concat(F.lit(f"\r\n{name}: "), value.cast("string")), F.lit("")) for name, value in fields.items()]
     return F.concat(F.lit("WARC/1.1"), *lines, F.lit(END), body)
