@@ -6,7 +6,7 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -190,6 +190,14 @@ def signed_pct_text(base: Column | str, current: Column | str) -> Column:
     )
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """128 bits that name the values of ``columns``: equal rows have equal digests, NULLs included.
+
+    The digest is of the row as JSON, which tells NULL from an empty text or list.
+    """
+    return F.unhex(F.md5(F.to_json(F.struct(*columns)).cast("binary")))
+
+
 def normalized_id(c: Column | str) -> Column:
     """Identifier with surrounding whitespace removed and letters lower-cased."""
     return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))

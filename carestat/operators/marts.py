@@ -13,6 +13,8 @@ combining collapses a patient's repeated visits before they leave the task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,7 +179,11 @@ def grain_marts(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     The three branches share one fact scan and one shuffle: the plan reuses
     the exchange under :func:`patient_grain`.
     """
-    marts = marts_from_grain(patient_grain(mart_rows(facts, spec)), spec)
+    return stacked_marts(marts_from_grain(patient_grain(mart_rows(facts, spec)), spec))
+
+
+def stacked_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``total``, ``category`` and ``quarter`` marts in one frame with a ``level`` column."""
     no_quarter = F.lit(None).cast("string").alias("quarter")
     return (
         marts["total"]

@@ -18,6 +18,7 @@ from carestat.functions.expressions import (
     json_value,
     normalized_id,
     quarter_of,
+    row_digest,
     whole_month,
 )
 from carestat.operators.eligibility import eligible_flag, failed_check
@@ -93,6 +94,12 @@ def json_count_profile(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> Dat
     )
 
 
+def unreadable_count(spec: ReportSpec = DEFAULT_SPEC) -> Column:
+    """Whether a row has a service count that is not a 32-bit integer text; never NULL."""
+    raw = json_text("details", spec.count_key)
+    return raw.isNotNull() & int_text_value(raw).isNull()
+
+
 def quarantine(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows whose service count is present but not a 32-bit integer text.
 
@@ -100,26 +107,19 @@ def quarantine(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     eligible position would fail a strict mart build.
     """
     raw = json_text("details", spec.count_key)
-    return (
-        facts.select(
-            "year",
-            "hash_id",
-            "patient_id",
-            eligible_flag(spec).alias("eligible"),
-            raw.alias("raw_value"),
-        )
-        .filter(F.col("raw_value").isNotNull() & int_text_value(F.col("raw_value")).isNull())
+    return facts.filter(unreadable_count(spec)).select(
+        "year", "hash_id", "patient_id", eligible_flag(spec).alias("eligible"), raw.alias("raw_value")
     )
 
 
-def row_copies(facts: DataFrame) -> DataFrame:
-    """Distinct rows (year and all 13 columns, NULL equal to NULL) with their copy counts."""
-    return facts.groupBy(*PERIOD_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def duplicate_fact_rows(facts: DataFrame) -> DataFrame:
-    """Groups of identical rows occurring at least twice within a year."""
-    return row_copies(facts).filter(F.col("copies") >= 2).select("year", "hash_id", "patient_id", "copies")
+    """Groups of identical rows (all 13 columns, NULL equal to NULL) occurring at least twice within a year.
+
+    Rows are shuffled by digest with the two reported columns only, not with their long texts.
+    """
+    rows = facts.select("year", "hash_id", "patient_id", row_digest(PERIOD_COLUMNS).alias("digest"))
+    copies = rows.groupBy("year", "hash_id", "patient_id", "digest").agg(F.count("*").alias("copies"))
+    return copies.filter(F.col("copies") >= 2).drop("digest")
 
 
 def deduplicated_facts(facts: DataFrame) -> DataFrame:
@@ -141,13 +141,13 @@ VALIDATION_RULES = (
 
 
 def _rule_flags(rows: DataFrame, spec: ReportSpec) -> DataFrame:
-    """Adds one boolean column per per-row rule.
+    """The year, a digest of the row and one boolean column per per-row rule.
 
     The service count text is projected once and the flags refer to it, so
     the JSON document is parsed once per row.
     """
     pid = F.col("patient_id")
-    with_raw = rows.withColumn("raw", json_text("details", spec.count_key))
+    with_raw = rows.withColumns({"raw": json_text("details", spec.count_key), "digest": row_digest(PERIOD_COLUMNS)})
     raw = F.col("raw")
     flags = {
         "patient_missing": pid.isNull(),
@@ -159,21 +159,18 @@ def _rule_flags(rows: DataFrame, spec: ReportSpec) -> DataFrame:
         "count_missing": raw.isNull(),
         "count_invalid": raw.isNotNull() & int_text_value(raw).isNull(),
     }
-    return with_raw.select("year", "copies", *[cond.alias(name) for name, cond in flags.items()])
+    return with_raw.select("year", "digest", *[cond.alias(name) for name, cond in flags.items()])
 
 
 def fact_validation(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Rows breaking each rule per year; every (year, rule) pair is present.
 
-    One shuffle groups identical rows (needed to count repeats exactly); the
-    per-row rules are then evaluated once per distinct row and weighted by
-    its copy count, so repeated rows are still counted each time.
+    Repeated rows are those beyond one for each distinct row. The shuffle that
+    counts distinct rows carries a digest of each row and the counts per rule.
     """
-    flagged = _rule_flags(row_copies(facts), spec)
-    sums = [
-        F.sum(F.when(F.col(rule), F.col("copies"))).alias(rule) for rule in VALIDATION_RULES if rule != "repeated_row"
-    ]
-    sums.append(F.sum(F.col("copies") - 1).alias("repeated_row"))
+    flagged = _rule_flags(facts, spec)
+    sums = [_count_if(F.col(rule)).alias(rule) for rule in VALIDATION_RULES if rule != "repeated_row"]
+    sums.append((F.count("*") - F.count_distinct("digest")).alias("repeated_row"))
     per_year = flagged.groupBy("year").agg(*sums)
     dense = years_frame(facts, spec).join(per_year, "year", "left")
     stacked = dense.select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from carestat.operators import changes as C
 from carestat.operators import marts as M
 from carestat.operators import quality as Q
+from carestat.operators import trends as TR
 from carestat.operators.eligibility import eligible
 from carestat.plans import reports as R
 from carestat.session import fresh_dir
@@ -172,6 +173,14 @@ def kpi_grid_job(spark: SparkSession, data_dir: str, marts_dir: str | None = Non
     return R.kpi_grid(*(spark.read.parquet(f"{marts_dir}/{name}") for name in ("category", "total")))
 
 
+def dashboard_page_job(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """All items of the dashboard page, read from stored marts. Without ``marts_dir`` a refresh stores them first."""
+    if marts_dir is None:
+        marts_dir = fresh_dir(spark, "marts")
+        refresh(spark, data_dir, marts_dir)
+    return R.dashboard_page(*(spark.read.parquet(f"{marts_dir}/{name}") for name in MART_NAMES))
+
+
 def category_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients and services for the five listed categories and ``ALL``, both years, zero-filled:
     always 12 rows.
@@ -243,6 +252,29 @@ def quarter_pct_of_max_job(spark: SparkSession, data_dir: str, quarter: str = "Q
     return R.quarter_pct_of_max(M.quarter_mart(facts_of(spark, data_dir)), quarter)
 
 
+# Trends ------------------------------------------------------------------------
+
+
+def payment_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of paid treatments per year and category."""
+    return TR.payment_summary(facts_of(spark, data_dir))
+
+
+def year_to_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and services of the year so far against the same months of the year before."""
+    return TR.year_to_date(facts_of(spark, data_dir))
+
+
+def volume_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service codes behind each category's change in volume, largest change first."""
+    return TR.volume_drivers(facts_of(spark, data_dir))
+
+
+def quarter_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the change feed restates the quarter figures."""
+    return TR.quarter_restatement(facts_of(spark, data_dir), updates_of(spark, data_dir))
+
+
 # Data quality -------------------------------------------------------------------
 
 
@@ -429,6 +461,47 @@ def refresh(
     return S.store_builds(spark, builds, root, names)
 
 
+def daily_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merges the change feed, validates the merged rows, sets unreadable ones aside and rebuilds the marts.
+
+    Below ``out_dir`` each result has a folder that is replaced as a whole once the new one is
+    complete: ``tables``, ``validation``, ``quarantine`` and one per mart. The run always starts
+    from the yearly tables, so a rerun completes a stopped one. If a mart fails, the others are
+    still stored, its previous files stay and the run raises. Returns the stored marts.
+    """
+    root = out_dir or fresh_dir(spark, "daily_refresh")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        scratch, target = S.staging_path(root, name), f"{root}/{name}"
+        S.write_table(df, scratch)
+        S.swap_in(spark, scratch, target)
+        return S.read_table(spark, target, df.schema)
+
+    tables = kept(merged_facts(spark, data_dir), "tables")
+    kept(Q.fact_validation(tables), "validation")
+    kept(Q.quarantine(tables), "quarantine")
+    # What is left has readable counts, so none of them can stop the build.
+    grain = M.patient_grain(M.mart_rows(tables.where(~Q.unreadable_count()), strict=False)).checkpoint()
+    marts = M.marts_from_grain(grain)
+    status = S.store_builds(spark, {name: (lambda mart=mart: mart) for name, mart in marts.items()}, root, MART_NAMES)
+    failed = status.where("not written").select("mart", "error").collect()
+    if failed:
+        raise RuntimeError("; ".join(f"{row.mart}: {row.error}" for row in failed))
+    return M.stacked_marts({name: spark.read.parquet(f"{root}/{name}") for name in MART_NAMES})
+
+
+# DuckDB SQL stating the marts of the daily run: unreadable counts leave the merged rows first.
+DAILY_REFRESH_SQL = C.MERGED_PERIODS_CTE.replace("\nfacts AS", "\nmerged AS") + """
+facts AS (
+    SELECT * FROM (
+        SELECT *, trim((SELECT je.value ->> '$' FROM json_each(details) je
+                        WHERE json_type(details) = 'OBJECT' AND je.key = 'К-сть послуг'
+                        ORDER BY je.id DESC LIMIT 1)) AS count_text FROM merged
+    ) WHERE count_text IS NULL OR try_cast(CASE WHEN regexp_full_match(count_text, '[+-]?[0-9]+') THEN count_text END AS INTEGER) IS NOT NULL
+),
+""" + M.GRAIN_MARTS_SQL.removeprefix(M.PERIODS_CTE)
+
+
 # DuckDB SQL stating the same status rows: every mart stored, with its row count.
 REFRESH_MARTS_SQL = (
     M.MART_ROWS_SQL
@@ -473,6 +546,13 @@ def export_lake_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return L.read_lake(spark, root)
 
 
+def lake_check_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exports the lake, then lists by how many rows each folder lags behind the merged tables."""
+    root = out_dir or fresh_dir(spark, "lake")
+    L.write_lake(facts_of(spark, data_dir), root)
+    return TR.folder_differences(L.read_lake(spark, root), merged_facts(spark, data_dir))
+
+
 def lake_slice_job(
     spark: SparkSession,
     data_dir: str,

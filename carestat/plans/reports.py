@@ -24,9 +24,12 @@ from carestat.functions.expressions import (
 from carestat.functions.literals import literal_frame
 from carestat.operators.marts import MART_ROWS_SQL
 from carestat.spec import (
+    CARD_TITLE,
     DEFAULT_SPEC,
     QUARTER_NAMES,
     SERIES_TITLE_PREFIX,
+    TABLE_TITLE_PREFIX,
+    TOTAL_CARD_NAME,
     TOTAL_LABEL,
     ReportSpec,
 )
@@ -160,6 +163,54 @@ def quarter_comparison_all(quarter_mart: DataFrame, spec: ReportSpec = DEFAULT_S
     return _comparison(pivot_years(rows, ["quarter", "category"], "patients", spec), ["quarter", "category"], spec)
 
 
+def dashboard_page(
+    category: DataFrame, total: DataFrame, quarter_mart: DataFrame, spec: ReportSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Every card, chart value and table row of the dashboard, for all quarters, from the three marts.
+
+    A quarter without table rows keeps one row with position 0 for its caption.
+    """
+    columns = {
+        "section": "string", "quarter": "string", "position": "int", "category": "string", "label": "string",
+        "title": "string", "base_value": "long", "current_value": "long", "base_text": "string",
+        "current_text": "string", "delta_text": "string", "delta_pct_text": "string",
+    }
+
+    def section(name: str, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("section", F.lit(name))
+        return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
+
+    def of_year(year: str, value: str) -> Column:
+        return F.max(F.when(F.col("year") == year, F.col(value)))
+
+    cards = kpi_grid(category, total, spec).groupBy("position", "category").agg(
+        of_year(spec.base_year, "patients").alias("base_value"),
+        of_year(spec.current_year, "patients").alias("current_value"),
+        of_year(spec.base_year, "patients_text").alias("base_text"),
+        of_year(spec.current_year, "patients_text").alias("current_text"),
+    )
+    cards = cards.withColumns({"label": label_of("category", {**spec.categories, TOTAL_LABEL: TOTAL_CARD_NAME}), "title": F.lit(CARD_TITLE)})
+
+    compared = quarter_comparison_all(quarter_mart, spec)
+    text, number = T.StringType(), T.IntegerType()
+    places = T.StructType([T.StructField("quarter", text), T.StructField("position", number), T.StructField("category", text)])
+    bars = [(quarter, i, code) for quarter in QUARTERS for i, code in enumerate(spec.listed, start=1)]
+    charts = literal_frame(quarter_mart.sparkSession, bars, places).join(
+        compared.select("quarter", "category", "base_value", "current_value"), ["quarter", "category"], "left"
+    )
+    charts = ensure_columns(charts, ["base_value", "current_value"]).withColumns(
+        {"label": wrap_label(category_name(spec)), "title": caption(SERIES_TITLE_PREFIX, "quarter", QUARTER_NAMES)}
+    )
+
+    order = Window.partitionBy("quarter").orderBy(F.asc_nulls_first("category"))
+    tables = compared.withColumn("position", F.row_number().over(order)).withColumnRenamed("category_name", "label")
+    quarters = literal_frame(quarter_mart.sparkSession, [(quarter,) for quarter in QUARTERS], T.StructType(places.fields[:1]))
+    tables = quarters.join(tables, "quarter", "left").withColumns(
+        {"position": F.coalesce("position", F.lit(0)), "title": caption(TABLE_TITLE_PREFIX, "quarter", QUARTER_NAMES)}
+    )
+    return section("cards", cards).unionByName(section("chart", charts)).unionByName(section("table", tables))
+
+
 def annual_comparison(category_mart: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Zero-filled whole-year patient comparison per category."""
     return _comparison(pivot_years(category_mart, ["category"], "patients", spec), ["category"], spec)

@@ -96,6 +96,11 @@ QUARTER_NAMES: dict[str, str] = {
 UNKNOWN_QUARTER_NAME = "помилковий номер квартала"
 # Title prefix of the quarter chart ("Number of unique patients for ").
 SERIES_TITLE_PREFIX = "Кількість унікальних пацієнтів за "
+# Title of the dashboard cards, and title prefix of the comparison table ("Data for ").
+CARD_TITLE = "Кількість унікальних пацієнтів"
+TABLE_TITLE_PREFIX = "Дані за "
+# Name of the card that counts the whole package.
+TOTAL_CARD_NAME = "Загалом по пакету"
 
 # Months of each quarter; any other month value, NULL included, is Q4.
 QUARTER_MONTHS: dict[str, tuple[int, ...]] = {

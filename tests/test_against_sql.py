@@ -13,6 +13,7 @@ import pytest
 from carestat.operators import changes as C
 from carestat.operators import marts as M
 from carestat.operators import quality as Q
+from carestat.operators import trends as TR
 from carestat.plans import jobs as J
 from carestat.plans import reports as R
 from carestat.sources import lake as L
@@ -70,6 +71,12 @@ CASES = {
     "quarter_share": (J.quarter_share_job, R.QUARTER_SHARE_SQL),
     "category_pct_of_max": (J.category_pct_of_max_job, R.CATEGORY_PCT_OF_MAX_SQL),
     "quarter_pct_of_max": (J.quarter_pct_of_max_job, R.QUARTER_PCT_OF_MAX_SQL),
+    "daily_refresh": (J.daily_refresh_job, J.DAILY_REFRESH_SQL),
+    "payment_summary": (J.payment_summary_job, TR.PAYMENT_SUMMARY_SQL),
+    "year_to_date": (J.year_to_date_job, TR.YEAR_TO_DATE_SQL),
+    "volume_drivers": (J.volume_drivers_job, TR.VOLUME_DRIVERS_SQL),
+    "quarter_restatement": (J.quarter_restatement_job, TR.QUARTER_RESTATEMENT_SQL),
+    "lake_check": (J.lake_check_job, TR.FOLDER_DIFFERENCES_SQL),
 }
 
 
