@@ -32,33 +32,50 @@ from carestat.llm.components import components
 from carestat.llm.tables import stored
 from carestat.llm.words import WordHashes, scramble, texts, windows
 
-#: Counters of the word-frequency sketch. Its size does not depend on the corpus.
+#: Counters for words, and as many for shingles. Their number does not depend on the corpus.
 COUNTERS = 1 << 18
-#: A shingle is frequent if its rarest word stands in at least this many texts.
+#: A shingle is frequent if its counters say that it may stand in at least this many texts.
 FREQUENT = 128
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """For each of ``COUNTERS`` word classes, in how many texts its words stand.
+def text_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """In how many texts the words of each class stand, followed by the same for shingles.
 
-    Words share a counter by hash, so a count can only be too high. It covers every text and
-    only orders shingles: any order gives the same links.
+    Words share one of ``COUNTERS`` classes by hash, and so do shingles, so a count can only be too
+    high. The counts cover every text and only order shingles: any order gives the same links.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+        hashes, counts = WordHashes(), np.zeros(2 * COUNTERS, np.int64)
         for batch in batches:
             for text in texts(batch):
-                counts[np.unique(hashes.of(text) % np.uint64(COUNTERS))] += 1
+                words = hashes.of(text)
+                counts[np.unique(_class(words))] += 1
+                counts[COUNTERS + np.unique(_class(windows(words, size)))] += 1
         found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["word", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["place", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[rows["word"].to_numpy()] = rows["n"].to_numpy()
+    rows = docs.select("text").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(2 * COUNTERS, np.int64)
+    counts[rows["place"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 
+def _class(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def text_rarity(words: np.ndarray, shingles: np.ndarray, first: np.ndarray, size: int, counts: np.ndarray) -> np.ndarray:
+    """For each shingle, at most how many texts hold it; ``first`` is the word it starts with.
+
+    Both its rarest word and its own class bound the number. Words alone would take a passage that
+    thousands of texts share for rare, if its words are found nowhere else.
+    """
+    by_word, span = counts[_class(words)], min(size, len(words))
+    rarest = np.minimum.reduce([by_word[i : len(words) - span + 1 + i] for i in range(span)] or [by_word])
+    return np.maximum(np.minimum(rarest[first], counts[COUNTERS + _class(shingles)]), 1)
+
+
 def missing(size: int, percent: int) -> int:
     """How many shingles of a set may be absent from a set linked to it."""
     return size - -(-size * percent // 100)
@@ -72,7 +89,7 @@ def level(size: int, percent: int) -> int:
 def signatures(shingles: np.ndarray, rarity: np.ndarray, percent: int) -> np.ndarray:
     """Index entries of one set: its rare prefix shingles and pairs of its frequent ones.
 
-    ``rarity`` holds for each shingle the number of texts with its rarest word.
+    ``rarity`` holds for each shingle at most how many texts hold it.
     """
     size = len(shingles)
     if not size:
@@ -115,7 +132,7 @@ def most_common(left: bytes, right: bytes) -> int:
 
 def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id``, number of shingles, a 128-bit key of the whole set, its signatures and its profile."""
-    known = docs.sparkSession.sparkContext.broadcast(word_counts(docs))
+    known = docs.sparkSession.sparkContext.broadcast(text_counts(docs, size))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -124,12 +141,10 @@ def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for text in texts(batch):
                 words = hashes.of(text)
                 shingles, first = np.unique(windows(words, size), return_index=True)
-                counts = np.maximum(known.value[words % np.uint64(COUNTERS)], 1)
-                span = min(size, len(words))
-                rarest = np.minimum.reduce([counts[i : len(words) - span + 1 + i] for i in range(span)] or [counts])
+                rarity = text_rarity(words, shingles, first, size, known.value)
                 sizes.append(len(shingles))
                 keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                entries.append(signatures(shingles, rarest[first], percent).view(np.int64))
+                entries.append(signatures(shingles, rarity, percent).view(np.int64))
                 profiles.append(profile(shingles))
             offsets = np.cumsum([0, *map(len, entries)], dtype=np.int32)
             entries = pa.ListArray.from_arrays(offsets, np.concatenate(entries or [np.empty(0, np.int64)]))
