@@ -389,16 +389,15 @@ def merge_into_store(
     The stored tables are hash-bucketed on ``(year, hash_id)``. When
     ``facts`` is itself such a stored table (the daily case), the merge
     join reads it bucket by bucket and only the changed record keys are
-    shuffled. The merged rows are checkpointed before the write, so the
-    store can be replaced even when it is the merge's own input. Returns
-    the stored tables. ``buckets`` (default: the shuffle partition count)
+    shuffled. The merged rows are written once, to a new folder that then
+    takes the place of the store, so the store can be the merge's own input
+    and a stop midway leaves it readable. Returns the stored tables. ``buckets`` (default: the shuffle partition count)
     should be at least the shuffle partition count of the sessions that
     merge into the store; with fewer buckets Spark reshuffles the store to
     match the feed side.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    merged = C.apply_updates(facts, updates).checkpoint()
-    S.write_bucketed(merged, table, path, n, C.RECORD_KEYS)
+    S.replace_bucketed(C.apply_updates(facts, updates), table, path, n, C.RECORD_KEYS)
     return S.read_bucketed(spark, table, path, PERIOD_SCHEMA, n, C.RECORD_KEYS).select(*PERIOD_COLUMNS)
 
 

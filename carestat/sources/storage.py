@@ -162,6 +162,30 @@ def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: Seq
     )
 
 
+def replace_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: Sequence[str]) -> None:
+    """Like :func:`write_bucketed`, but ``path`` keeps its old files until the new ones are complete.
+
+    ``df`` may read what ``path`` holds now. See :func:`swap_in` for where the
+    old version goes. A managed table named ``table`` is refused, since
+    declaring it anew would delete its files.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    declared = spark.catalog.tableExists(table)
+    if declared and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is a managed table and can't name the store at {path}")
+    root, _, name = path.rpartition("/")
+    scratch, written = staging_path(root, name), f"{table}_{uuid.uuid4().hex}"
+    try:
+        write_bucketed(df, written, scratch, buckets, keys)
+        swap_in(spark, scratch, path)
+    finally:
+        # Both tables are external: only their declarations go, not their files.
+        spark.sql(f"DROP TABLE IF EXISTS {written}")
+        remove_own_folder(spark, scratch)
+    if declared:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def read_bucketed(
     spark: SparkSession, table: str, path: str, schema: T.StructType, buckets: int, keys: Sequence[str]
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import INC, doc, fact, facts_frame, sorted_rows, updates_frame
 from pyspark.sql import functions as F
 
@@ -143,6 +144,27 @@ def test_late_changes_split_a_hot_record_over_chunks(spark):
         assert got == expected
 
 
+def test_interrupted_merge_leaves_the_store_readable(spark, sf_small, scratch, monkeypatch):
+    from carestat.plans import jobs as J
+    from carestat.sources import storage as S
+
+    facts, updates = J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)
+    early = updates.filter("change_id % 2 = 0")
+    stored = J.merge_into_store(spark, facts, early, "store_b", f"{scratch}/b", buckets=4)
+    before = sorted_rows(stored)
+
+    def stop(*_):
+        raise OSError("stopped in the final step")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "swap_in", stop)
+        with pytest.raises(OSError, match="final step"):
+            J.merge_into_store(spark, stored, updates, "store_b", f"{scratch}/b", buckets=4)
+    assert sorted_rows(stored) == before
+    again = J.merge_into_store(spark, stored, updates, "store_b", f"{scratch}/b", buckets=8)
+    assert sorted_rows(again) == sorted_rows(C.apply_updates(C.apply_updates(facts, early), updates))
+
+
 def test_daily_merge_reads_the_store_in_place(spark, sf_small, scratch):
     from carestat.plans import jobs as J
     from carestat.sources import storage as S
