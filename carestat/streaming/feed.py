@@ -15,16 +15,17 @@ yearly tables under one root folder:
 ``base/``
     the yearly tables as first loaded, partitioned by ``year`` and a hash
     ``bucket`` of ``hash_id``; never rewritten.
-``state/``
-    the applied (deciding) change of every changed record, same
-    partitioning. Each micro-batch max-merges its changes into the touched
-    partitions only. Taking the maximum by ``(updated_at, change_id)`` is
-    idempotent and order-free, so replaying a batch after a failure, a
+``changes/batch=<id>/`` and ``folded/v=<id>/``
+    the changes of each micro-batch, same partitioning, and now and then all
+    changes up to batch ``id`` folded into one per record (listed in
+    ``foldings/`` once complete). A batch writes only its own folder, so a
+    stop loses nothing. Reading takes the maximum by ``(updated_at,
+    change_id)``, which is idempotent and order-free: a replayed batch, a
     repeated delivery or an older change arriving late all leave it right.
 ``deltas/batch=<id>/``
     per micro-batch, the change in (rows, services) at the patient grain of
     the quarter mart caused by the records whose deciding change moved.
-    It is computed once per batch id, before ``state/`` moves, and kept.
+    It is computed once per batch id, before the batch's changes are stored, and kept.
 An optional partitioned lake (``lake_root``) is kept current too: after
 each batch the batch's records are replaced there by their merged rows,
 rewriting only the folders they leave or enter.
@@ -36,7 +37,7 @@ rewriting only the folders they leave or enter.
     plus the later deltas: exact distinct patients per group are the
     patients whose row count there is positive.
 
-The stored tables are ``base`` merged with ``state`` (:func:`stored_tables`).
+The stored tables are ``base`` merged with these changes (:func:`stored_tables`).
 """
 
 from __future__ import annotations
@@ -89,6 +90,8 @@ GRAIN_SCHEMA = T.StructType(
         T.StructField("services", T.LongType()),
     ]
 )
+#: Changes as each batch stores them.
+CHANGES_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("batch", T.LongType())])
 
 
 def change_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -266,16 +269,46 @@ class ChangeApplier:
         return self.spark.read.schema(BASE_SCHEMA).parquet(self.path("base"))
 
     def state(self) -> DataFrame:
-        if not path_exists(self.spark, self.path("state")):
-            return literal_frame(self.spark, [], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self.path("state"))
+        """The deciding change of each changed record, from the folded changes and the batches since."""
+        upto = self._last_recorded("foldings")
+        parts = [literal_frame(self.spark, [], STATE_SCHEMA)]
+        if upto is not None:
+            parts.append(self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path('folded')}/v={upto}"))
+        if path_exists(self.spark, self.path("changes")):
+            later = self.spark.read.schema(CHANGES_SCHEMA).parquet(self.path("changes"))
+            parts.append(later.filter(F.col("batch") > F.lit(-1 if upto is None else upto)).drop("batch"))
+        # The keys stay plain columns, so a filter on year and bucket prunes the folders read.
+        keys = ["year", "bucket", "hash_id"]
+        others = [c for c in STATE_SCHEMA.fieldNames() if c not in keys]
+        latest = F.max_by(F.struct(*others), F.struct("updated_at", "change_id")).alias("latest")
+        changes = reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(latest)
+        return changes.select(*keys, "latest.*").select(*STATE_SCHEMA.fieldNames())
+
+    def fold_changes(self, upto: int) -> None:
+        """Folds the changes of all batches up to ``upto``, the last one applied, into a new folder.
+
+        The folder is recorded once it is complete. Until then the changes are read from the
+        folders before, which stay as they are.
+        """
+        if self._last_recorded("foldings") == upto:
+            return
+        folded = self.state().hint("rebalance", "year", "bucket").write.mode("overwrite")
+        folded.partitionBy("year", "bucket").parquet(f"{self.path('folded')}/v={upto}")
+        self._record("foldings", upto)
+
+    def _last_recorded(self, name: str) -> int | None:
+        """Last batch id recorded under ``name``, if any."""
+        if not path_exists(self.spark, self.path(name)):
+            return None
+        upto = self.spark.read.schema(COMPACTION_SCHEMA).parquet(self.path(name)).agg(F.max("upto")).first()[0]
+        return None if upto is None else int(upto)
+
+    def _record(self, name: str, upto: int) -> None:
+        literal_frame(self.spark, [(upto,)], COMPACTION_SCHEMA).write.mode("append").parquet(self.path(name))
 
     def compacted_upto(self) -> int | None:
         """Last batch id folded into a complete compacted grain, if any."""
-        if not path_exists(self.spark, self.path("compactions")):
-            return None
-        upto = self.spark.read.schema(COMPACTION_SCHEMA).parquet(self.path("compactions")).agg(F.max("upto")).first()[0]
-        return None if upto is None else int(upto)
+        return self._last_recorded("compactions")
 
     def deltas(self, after: int | None = None) -> DataFrame | None:
         """Per-batch deltas, optionally only those of batches after ``after``."""
@@ -311,9 +344,7 @@ class ChangeApplier:
             return self.compacted_upto()
         totals = self._grain_upto(int(upto)).groupBy(*GRAIN_KEYS).agg(F.sum("rows").alias("rows"), F.sum("services").alias("services"))
         totals.filter(F.col("rows") != 0).write.mode("overwrite").parquet(f"{self.path('compacted')}/v={upto}")
-        literal_frame(self.spark, [(int(upto),)], COMPACTION_SCHEMA).write.mode("append").parquet(
-            self.path("compactions")
-        )
+        self._record("compactions", int(upto))
         return int(upto)
 
     def _grain_upto(self, upto: int) -> DataFrame:
@@ -351,22 +382,19 @@ class ChangeApplier:
             delta_dir = f"{self.path('deltas')}/batch={batch_id}"
             if self.keep_mart and not committed(self.spark, delta_dir):
                 self._delta(decided, old_state, in_touched).write.mode("overwrite").parquet(delta_dir)
-            merged = (
-                old_state.unionByName(decided.select(*STATE_SCHEMA.fieldNames()))
-                .groupBy("year", "bucket", "hash_id")
-                .agg(F.max_by(F.struct(*STATE_SCHEMA.fieldNames()), F.struct("updated_at", "change_id")).alias("s"))
-                .select("s.*")
-                .checkpoint()
-            )
+            # A batch only ever writes its own folder, so a stop loses no earlier change.
             (
-                merged.hint("rebalance", "year", "bucket")
+                decided.select(*STATE_SCHEMA.fieldNames())
+                .hint("rebalance", "year", "bucket")
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("year", "bucket")
-                .parquet(self.path("state"))
+                .parquet(f"{self.path('changes')}/batch={batch_id}")
             )
+            folds = self.compact_every and (batch_id + 1) % self.compact_every == 0
+            if folds:
+                self.fold_changes(batch_id)
             if self.keep_mart:
-                if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                if folds:
                     self.compact()
                 self.refresh_mart()
             if self.lake_root:

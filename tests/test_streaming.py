@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from conftest import sorted_rows
+from pyspark.sql import functions as F
 
 from carestat.operators import changes as C
 from carestat.operators import marts as M
@@ -83,6 +85,19 @@ def test_replaying_a_batch_changes_nothing(spark, sf_small, scratch):
     assert tables == sorted_rows(C.apply_updates(facts, updates))
 
 
+def test_a_batch_leaves_the_files_of_earlier_changes(spark, sf_small, scratch):
+    facts, updates = J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)
+    applier = ChangeApplier(spark, f"{scratch}/tables", buckets=4, compact_every=2, keep_mart=False)
+    applier.prepare(facts)
+    earlier = set()
+    for batch in range(3):
+        applier.apply_batch(updates.filter(F.col("change_id") % 3 == batch), batch)
+        files = {f for name in ("changes", "folded") for f in map(str, Path(scratch, "tables").glob(f"{name}/**/*.parquet"))}
+        assert earlier < files
+        earlier = files
+    assert sorted_rows(applier.stored_tables()) == sorted_rows(C.apply_updates(facts, updates))
+
+
 def test_feed_statistics_survive_a_restart(spark, sf_small, scratch, feed_files):
     feed_dir = f"{scratch}/feed"
     updates = J.updates_of(spark, sf_small)
