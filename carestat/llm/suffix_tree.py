@@ -1,186 +1,198 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The next word depends on the longest known context before it. A context of one or more words is
-kept as a state only if it is frequent and its next-word distribution differs from that of its
-shorter context by more than chance. Each state mixes its own counts with the shorter context's
-distribution, down to the smoothed word frequencies at the root.
-
-The words and transitions held by the tree each make up at least a fixed share of the corpus, so
-there can be at most ``1 / share`` of them and the tree fits in every task. All other words keep
-their exact counts in a table that is joined, not broadcast.
+kept as a state if it is frequent, its shorter context is a state too, and it predicts the next
+word better than that one by more than chance. Each state mixes its own counts with the shorter
+context's distribution, down to the smoothed word frequencies at the root. Contexts grow until
+none of a length passes.
+
+All words, states and transitions stand in Spark tables, so the tree grows with the corpus. The
+log probability of a text is a sum over its runs of words: a word adds its frequency, a state the
+weight it leaves to the shorter context, and a transition what it differs from that. So a text is
+scored by joining its runs with one table. Tasks hold the most frequent runs themselves; that
+saves the join for most words and changes no score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestat.llm.tables import stored
 from carestat.llm.words import WordHashes, texts
 
-#: A word in the tree makes up at least this share of the training tokens (at most 2,000,000 words).
-WORD_SHARE = 5e-7
-#: The same for a context (at most 10,000 of each length) and for a context with its next word.
-CONTEXT_SHARE = 1e-4
-STEP_SHARE = 1e-6
-#: Contexts are up to this many words long.
-LONGEST = 2
+#: A context must occur this often in training.
+LEAST = 20
 #: Weight of the shorter context in a state, in observations.
 PRIOR = 5.0
+#: Tasks hold the runs that make up at least this share of the training tokens (at most 2,000,000 of each length).
+HELD_SHARE = 5e-7
 #: Stands for the end of a text. No word contains it.
 END = b"\n"
-_FLUSH = 300_000
-
-
-def _positions(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands in the sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1, np.int64)
-    found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[found] == wanted, found, -1)
-
-
-class SuffixTree:
-    """Words, states by context length, and the log10 probabilities of their transitions."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, tokens: int, distinct: int):
-        order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], counts[order]
-        self.tokens, self.smooth = tokens, tokens + 0.5 * (distinct + 1)
-        self.root = np.log10((self.counts + 0.5) / self.smooth)
-        self.end = int(_positions(self.hashes, np.array([WordHashes()[END]], np.uint64))[0])
-        self.levels: list[dict[str, np.ndarray]] = []
-
-    def words(self, hashes: np.ndarray) -> np.ndarray:
-        """The tree's number of each word, or -1."""
-        return _positions(self.hashes, hashes)
-
-    def contexts(self, words: np.ndarray, length: int) -> np.ndarray:
-        """A key for the ``length`` words before each position, or -1 if one is missing or unknown."""
-        key = np.full(len(words), -1, np.int64)
-        if len(words) > length:
-            parts = [words[i : len(words) - length + i] for i in range(length)]
-            known = np.logical_and.reduce([part >= 0 for part in parts])
-            joined = parts[0]
-            for part in parts[1:]:
-                joined = joined * len(self.hashes) + part
-            key[length:] = np.where(known, joined, -1)
-        return key
-
-    def log10(self, words: np.ndarray, contexts: list[np.ndarray] | None = None) -> np.ndarray:
-        """log10 probability of each word after its longest state. Words outside the tree count as 1 at the root."""
-        scores = np.where(words >= 0, self.root[words], 0.0) if len(self.root) else np.zeros(len(words))
-        for length, level in enumerate(self.levels, 1):
-            key = self.contexts(words, length) if contexts is None else contexts[length - 1]
-            state = _positions(level["keys"], key)
-            inside = np.flatnonzero(state >= 0)
-            if not len(inside):
-                continue
-            state = state[inside]
-            step = _positions(level["steps"], np.where(words[inside] >= 0, state * len(self.hashes) + words[inside], -1))
-            scores[inside] = np.where(step >= 0, level["log10"][step], scores[inside] + level["rest"][state])
-        return scores
-
-    def grow(self, keys: np.ndarray, totals: np.ndarray, steps: np.ndarray, counts: np.ndarray) -> None:
-        """Adds the contexts of the next length that pass the divergence test.
-
-        ``keys`` are sorted context keys with ``totals`` occurrences; ``steps`` are sorted
-        (context position, next word) pairs with ``counts``.
-        """
-        size, length = len(self.hashes), len(self.levels) + 1
-        state, word = steps // size, steps % size
-        shorter = [keys[state] % size**n for n in range(1, length)]
-        before = 10 ** self.log10(word, shorter) if len(steps) else np.zeros(0)
-        seen = np.bincount(state, counts, len(keys))
-        left = np.maximum(totals - seen, 0) + PRIOR
-        after = (counts + left[state] * before) / (totals + PRIOR)[state]
-        rest = left / (totals + PRIOR)
-        # Likelihood gained on the training text against a charge for each transition held.
-        gain = np.bincount(state, counts * np.log(after / before), len(keys)) + (totals - seen) * np.log(rest)
-        held = np.bincount(state, minlength=len(keys))
-        keep = (gain > 0.5 * np.log(max(self.tokens, 2)) * held) & (held > 0)
-        if length > 1:  # the shorter context must be a state too
-            keep &= _positions(self.levels[-1]["keys"], keys % size ** (length - 1)) >= 0
-        number = np.cumsum(keep) - 1
-        mine = keep[state]
-        self.levels.append(
-            {"keys": keys[keep], "rest": np.log10(rest[keep]), "steps": number[state[mine]] * size + word[mine], "log10": np.log10(after[mine])}
-        )
+_FLUSH = 2_000_000
+#: Bits of a filter of runs. Once it is full it spares no rows any more, but results stay the same.
+_BITS = 1 << 27
+_P1, _P2, _P3, _P4, _P5 = (
+    np.uint64(x) for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+)
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (hash), ``n``: how often each word stands in the texts, the end of a text included."""
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values << np.uint64(bits)) | (values >> np.uint64(64 - bits))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), Counter()
 
-        def rows() -> pa.RecordBatch:
-            keys = np.fromiter((hashes[word] for word in counts), np.uint64, len(counts)).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The same as Spark's ``xxhash64(first, second)``."""
+    value = np.full(len(first), 42, np.uint64)
+    for part in (first, second):
+        value = (value + _P5 + np.uint64(8)) ^ (_rotated(part * _P2, 31) * _P1)
+        value = _rotated(value, 27) * _P1 + _P4
+        value = (value ^ (value >> np.uint64(33))) * _P2
+        value = (value ^ (value >> np.uint64(29))) * _P3
+        value ^= value >> np.uint64(32)
+    return value
 
-        for batch in batches:
-            for text in texts(batch):
-                counts.update(text.lower().split() if text else ())
-                if len(counts) > _FLUSH:
-                    yield rows()
-                    counts.clear()
-            counts[END] += batch.num_rows
-        yield rows()
 
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _longer(runs: np.ndarray) -> np.ndarray:
+    """Hashes of all runs with one more word. A run is known by itself without its last and without its first word."""
+    return _joined(runs[:-1], runs[1:])
+
+
+def _filter(runs: DataFrame) -> np.ndarray:
+    """A bit for the hash ``run`` of each row."""
+    place = F.col("run").bitwiseAND(F.lit(_BITS - 1)) + 1
+    rows = runs.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    bits = np.zeros((_BITS >> 15, 1 << 12), np.uint8)
+    for part, some in zip(rows["part"].to_pylist(), rows["bits"].to_pylist(), strict=True):
+        bits[part - 1] = np.frombuffer(some, np.uint8)
+    return bits.ravel()
+
+
+def _may_hold(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """False only for runs that are not in the filter."""
+    place = runs & np.uint64(_BITS - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose runs take little memory."""
+    return (batch.slice(start, 500) for batch in batches for start in range(0, batch.num_rows, 500))
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(parts or [np.empty(0, np.uint64)]).view(np.int64))
+
 
+def _hashed(docs: DataFrame) -> DataFrame:
+    """``words``: the hashes of the words of each text and of its end."""
 
-def _step_counts(docs: DataFrame, tree: SuffixTree, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted (context position, next word) pairs that reach their share, with their counts."""
-    known = docs.sparkSession.sparkContext.broadcast((tree, keys))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        end = np.array([hashes[END]], np.uint64)
+        for batch in _small(batches):
+            yield pa.RecordBatch.from_arrays([_lists([np.concatenate([hashes.of(text), end]) for text in texts(batch)])], ["words"])
+
+    return docs.select("text").mapInArrow(read, "words array<long>")
+
+
+def _counted(hashed: DataFrame, length: int, frequent: np.ndarray | None = None, states: np.ndarray | None = None) -> DataFrame:
+    """How often (``n``) each next word follows each context of ``length`` words that can be a state.
+
+    ``context`` is the context and ``tail`` the run from its second to the next word. With length
+    0, ``tail`` is each word and ``context`` is 0.
+    """
+    known = hashed.sparkSession.sparkContext.broadcast((frequent, states))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (tree, keys), hashes, found, size = known.value, WordHashes(), [], 0
+        (frequent, states), found, size = known.value, [], 0
 
         def rows() -> pa.RecordBatch:
-            steps, counts = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(steps), pa.array(counts)], ["step", "n"])
-
-        for batch in batches:
-            for text in texts(batch):
-                words = np.append(tree.words(hashes.of(text)), tree.end)
-                state = _positions(keys, tree.contexts(words, length))
-                inside = (state >= 0) & (words >= 0)
-                found.append(state[inside] * len(tree.hashes) + words[inside])
-                size += len(found[-1])
-                if size > 4_000_000:
-                    yield rows()
-                    found, size = [], 0
+            contexts, tails = (np.concatenate([np.empty(0, np.uint64), *(pair[i] for pair in found)]) for i in (0, 1))
+            _, first, counts = np.unique(_joined(contexts, tails) if length else tails, return_index=True, return_counts=True)
+            columns = [pa.array(contexts[first].view(np.int64)), pa.array(tails[first].view(np.int64)), pa.array(counts)]
+            return pa.RecordBatch.from_arrays(columns, ["context", "tail", "n"])
+
+        for batch in _small(batches):
+            column = batch.column("words")
+            words, ends = column.flatten().to_numpy().view(np.uint64), np.cumsum(column.value_lengths().to_numpy())
+            if not length:
+                found.append((np.zeros(len(words), np.uint64), words))
+            elif len(words) > length:
+                # Runs over the border of two texts are left out: those with an end before their last word.
+                inside = np.ones(len(words) - length, bool)
+                for i in range(length):
+                    borders = ends - 1 - i
+                    inside[borders[(borders >= 0) & (borders < len(inside))]] = False
+                runs = words
+                pairs = _longer(words)
+                for _ in range(length - 1):
+                    shorter, runs = runs, _longer(runs)
+                contexts, tails = runs[:-1], runs[1:]
+                inside &= _may_hold(frequent, (words if length == 1 else pairs)[: len(inside)])
+                if length > 1:
+                    inside &= _may_hold(states, shorter[1 : len(inside) + 1])
+                found.append((contexts[inside], tails[inside]))
+            size += len(found[-1][0]) if found else 0
+            if size > _FLUSH:
+                yield rows()
+                found, size = [], 0
         yield rows()
 
-    counted = docs.select("text").mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n"))
-    rows = counted.where(F.col("n") >= STEP_SHARE * tree.tokens).toArrow()
-    steps, counts = rows["step"].to_numpy(), rows["n"].to_numpy()
-    order = np.argsort(steps)
-    return steps[order], counts[order]
-
-
-def _grown(docs: DataFrame, counts: DataFrame) -> tuple[SuffixTree, int]:
-    """The tree learned from ``docs``, and the number of training tokens."""
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    rows = counts.where(F.col("n") >= WORD_SHARE * total["n"]).toArrow()
-    tree = SuffixTree(rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy(), total["n"], total["words"])
-    keys = np.flatnonzero(tree.counts >= CONTEXT_SHARE * tree.tokens)
-    keys = keys[keys != tree.end]
-    totals = tree.counts[keys]
-    for length in range(1, LONGEST + 1):
-        steps, seen = _step_counts(docs, tree, keys, length)
-        tree.grow(keys, totals, steps, seen)
-        longer = (seen >= CONTEXT_SHARE * tree.tokens) & (steps % len(tree.hashes) != tree.end)
-        keys = keys[steps[longer] // len(tree.hashes)] * len(tree.hashes) + steps[longer] % len(tree.hashes)
-        order = np.argsort(keys)
-        keys, totals = keys[order], seen[longer][order]
-    return tree, total["n"]
+    return hashed.mapInArrow(count, "context long, tail long, n long").groupBy("context", "tail").agg(F.sum("n").alias("n"))
+
+
+def _left(total: str = "total") -> Column:
+    """log10 of the weight that a state leaves to its shorter context."""
+    return F.log10(PRIOR / (F.col(total) + PRIOR))
+
+
+def _learned(training: DataFrame) -> tuple[DataFrame, np.ndarray, int, int, float]:
+    """The tree as a table, a filter of its states, its longest context, the training tokens and the smoothed total.
+
+    The table has ``run``, ``n`` (its occurrences), ``known`` (1 for words, else 0), ``base`` and
+    ``value``: what each occurrence adds to both scores. A run that is a transition and a state
+    has two rows.
+    """
+    hashed = stored(_hashed(training), "hashed-words")
+    words = stored(_counted(hashed, 0).where("n > 0").select(F.col("tail").alias("run"), "n"), "word-counts")
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
+    smooth = total["n"] + 0.5 * (total["words"] + 1)
+    chance = (F.col("n") + 0.5) / F.lit(smooth)
+    parts = [words.select("run", "n", F.lit(1).alias("known"), F.log10(chance).alias("base"), F.log10(chance).alias("value"))]
+    shorter = words.select(F.col("run").alias("tail"), chance.alias("before"))
+    often = words.where((F.col("n") >= LEAST) & (F.col("run") != F.lit(int(np.uint64(WordHashes()[END]).astype(np.int64)))))
+    frequent, states, length = _filter(often), None, 0
+    every = np.zeros_like(frequent)
+    while True:
+        steps = stored(_counted(hashed, length + 1, frequent, states).join(shorter, "tail"), "steps")
+        # How much better the state foretells each of its next words, learned from all others, than the shorter context.
+        gain = F.sum(F.col("n") * F.log((F.col("n") - 1 + PRIOR * F.col("before")) / F.col("before")))
+        found = steps.groupBy("context").agg(F.sum("n").alias("total"), gain.alias("gain")).where(F.col("total") >= LEAST)
+        found = found.where(F.col("gain") - F.col("total") * F.log(F.col("total") - 1 + PRIOR) > math.log(max(total["n"], 2)))
+        found = stored(found.select("context", "total"), "states")
+        states = _filter(found.select(F.col("context").alias("run")))
+        if not states.any():
+            break
+        length, every = length + 1, every | states
+        if length == 1:
+            frequent = _filter(steps.where(F.col("n") >= LEAST).select(F.xxhash64("context", "tail").alias("run")))
+        after = (F.col("n") + PRIOR * F.col("before")) / (F.col("total") + PRIOR)
+        held = steps.join(found, "context").select(
+            F.xxhash64("context", "tail").alias("run"), "n", after.alias("after"), (F.log10(after / F.col("before")) - _left()).alias("value")
+        )
+        held = stored(held, "transitions")
+        shorter = held.select(F.col("run").alias("tail"), F.col("after").alias("before"))
+        none = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
+        parts += [held.select("run", "n", *none, "value"), found.select(F.col("context").alias("run"), F.col("total").alias("n"), *none, _left().alias("value"))]
+    return reduce(DataFrame.unionByName, parts), every, length, total["n"], smooth
 
 
 def suffix_tree_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -193,49 +205,57 @@ def suffix_tree_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     Ids may be null or repeated: rows are scored one by one. With an empty ``training`` every
     token is unknown.
     """
-    counts = _word_counts(training).checkpoint()
-    tree, tokens = _grown(training, counts)
-    known = docs.sparkSession.sparkContext.broadcast(tree)
+    tree, states, longest, tokens, smooth = _learned(training)
+    share = F.lit(HELD_SHARE * tokens)
+    rows = tree.where(F.col("n") >= share).drop("n").toArrow()
+    runs, place = np.unique(rows["run"].to_numpy().view(np.uint64), return_inverse=True)
+    sums = np.stack([np.bincount(place, rows[name].to_numpy(), len(runs)) for name in ("known", "base", "value")], 1)
+    held = docs.sparkSession.sparkContext.broadcast((runs, sums, states))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, hashes, row = known.value, WordHashes(), TaskContext.get().partitionId() << 33
+        (keys, sums, states), hashes, row = held.value, WordHashes(), TaskContext.get().partitionId() << 33
         end = np.array([hashes[END]], np.uint64)
-        for batch in batches:
-            sizes, inside, base, scores, rare = [], [], [], [], []
+        for batch in _small(batches):
+            sizes, own, others = [], [], []
             for text in texts(batch):
-                found = np.concatenate([hashes.of(text), end])
-                words = tree.words(found)
-                held = words >= 0
-                sizes.append(len(words))
-                inside.append(int(held.sum()))
-                base.append(float(tree.root[words[held]].sum()))
-                scores.append(float(tree.log10(words).sum()))
-                rare.append(found[~held].view(np.int64))
-            offsets = np.cumsum([0, *map(len, rare)], dtype=np.int32)
-            rare = pa.ListArray.from_arrays(offsets, np.concatenate(rare or [np.empty(0, np.int64)]))
-            rows = pa.array(np.arange(row, row + batch.num_rows))
+                runs = np.concatenate([hashes.of(text), end])
+                sizes.append(len(runs))
+                total, rest, contexts = np.zeros(3), [np.array([row + len(others)], np.uint64)], None
+                for _ in range(longest + 1):
+                    if len(keys):
+                        place = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+                        inside = keys[place] == runs
+                        total += sums[place[inside]].sum(0)
+                    else:
+                        inside = np.zeros(len(runs), bool)
+                    left = runs[~inside]
+                    if contexts is not None:
+                        left = left[_may_hold(states, contexts[~inside]) | _may_hold(states, left)]
+                    rest.append(left)
+                    if len(runs) < 2:
+                        break
+                    contexts, runs = runs[:-1], _longer(runs)
+                own.append(total)
+                others.append(np.concatenate(rest))
+            numbers = pa.array(np.arange(row, row + batch.num_rows))
             row += batch.num_rows
-            columns = [rows, batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(inside, pa.int64())]
-            columns += [pa.array(base, pa.float64()), pa.array(scores, pa.float64()), rare]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "held", "base", "own", "rare"])
-
-    kind = "row long, doc_id long, n_tokens long, held long, base double, own double, rare array<long>"
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, kind).checkpoint()
-    n = F.coalesce("n", F.lit(0))
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.log10((n + 0.5) / F.lit(float(tree.smooth)))).alias("rest"), F.count("n").alias("known"))
+            columns = [numbers, batch.column("doc_id"), pa.array(sizes, pa.int64())]
+            columns += [pa.array(column) for column in np.array(own).reshape(-1, 3).T.copy()]
+            yield pa.RecordBatch.from_arrays([*columns, _lists(others)], ["row", "doc_id", "n_tokens", "k", "b", "v", "runs"])
+
+    kind = "row long, doc_id long, n_tokens long, k double, b double, v double, runs array<long>"
+    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, kind)
+    # The first run of each row is its number. It carries what the task itself has added up.
+    scored = scored.select("row", "doc_id", "n_tokens", "k", "b", "v", F.posexplode("runs").alias("at", "run"))
+    scored = scored.select("row", "run", *(F.when(F.col("at") == 0, F.col(name)).alias(name) for name in ("doc_id", "n_tokens", "k", "b", "v")))
+    joined = scored.join(tree.where(F.col("n") < share).drop("n"), "run", "left")
+    both = lambda own, other: F.coalesce(F.sum(own), F.lit(0.0)) + F.coalesce(F.sum(other), F.lit(0.0))
+    sums = joined.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), both("k", "known").cast("long").alias("n_known"), both("b", "base").alias("b"), both("v", "value").alias("v")
     )
-    rest = F.coalesce("rest", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("held") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"),
-        (F.col("own") + rest).alias("score"),
+    unknown = (F.col("n_tokens") - F.col("n_known")) * F.lit(math.log10(0.5 / smooth))
+    return sums.select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), (F.col("b") + unknown).alias("base_score"), (F.col("v") + unknown).alias("score")
     )
 
 

@@ -125,6 +125,45 @@ def test_the_suffix_tree_learns_what_follows_a_word(spark):
     assert all(row.score > row.base_score + 5 for row in rows)
 
 
+def test_suffix_tree_scores_equal_brute_force_in_a_large_corpus(spark):
+    """Rare but repeated contexts of three words decide what follows, whatever else the corpus holds."""
+    draw = random.Random(4)
+    texts = [f"{x} q r {y}" for x, y in (("k", "m"), ("l", "n")) for _ in range(40)] + ["z r o"] * 80
+    texts += [" ".join(f"f{draw.randrange(3000)}" for _ in range(5000)) for _ in range(100)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = spark.createDataFrame([(0, "k q r m"), (1, "k q r n"), (2, "new q r m")], "doc_id long, text string")
+    found = {row.doc_id: row.score for row in suffix_tree_scores(docs, training).collect()}
+
+    tokens = [[*text.split(), "\n"] for text in texts]
+    words = Counter(token for some in tokens for token in some)
+    follows: dict[tuple, Counter] = {}
+    for some in tokens[:160]:
+        for i in range(1, len(some)):
+            for start in range(i):
+                follows.setdefault(tuple(some[start:i]), Counter())[some[i]] += 1
+
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            return (words[word] + 0.5) / (words.total() + 0.5 * (len(words) + 1))
+        shorter, counts = chance(context[1:], word), follows.get(context, Counter())
+        before = {w: chance(context[1:], w) for w in counts}
+        gain = sum(n * math.log((n - 1 + 5 * before[w]) / (counts.total() + 4) / before[w]) for w, n in counts.items())
+        known = counts.total() >= 20 and gain > math.log(words.total()) and (len(context) == 1 or state(context[1:]))
+        states[context] = known
+        return (counts[word] + 5 * shorter) / (counts.total() + 5) if known else shorter
+
+    def state(context: tuple) -> bool:
+        if context not in states:
+            chance(context, "")
+        return states[context]
+
+    states: dict[tuple, bool] = {}
+    for i, text in enumerate(("k q r m", "k q r n", "new q r m")):
+        some = [*text.split(), "\n"]
+        assert found[i] == pytest.approx(sum(math.log10(chance(tuple(some[:j]), word)) for j, word in enumerate(some)))
+    assert states["k", "q", "r"] and found[0] > found[1] + 0.5
+
+
 def test_languages_of_unseen_texts(spark):
     draw = random.Random(5)
     make = lambda parts, count: " ".join("".join(draw.choices(parts, k=3)) for _ in range(count))
