@@ -1,8 +1,9 @@
 """URL filtering: address rules first, then trust and distrust along links between hosts.
 
 A url that no rule fits is judged by its host. Trust flows from trusted hosts to the hosts they
-link to; distrust flows from blocked hosts back to the hosts that link to them. Both are
-personalised PageRanks over the same host graph.
+link to; distrust flows from blocked hosts back to the hosts that link to them. In both directions
+a link weighs as much as its share of the links of the host that sets it. So a host's distrust says
+how much of what it links to is blocked, however many other hosts link there too.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ BLOCKED_WORDS = ("casino", "porn", "adult", "bets", "spam")
 #: Part of a host's rank that it passes on in each of the steps.
 DAMPING = 0.85
 STEPS = 10
-#: A host is blocked from this distrust on, if it has less trust. A seed starts with 0.15.
-BLOCKED_FROM = 0.1
+#: A host is blocked from this distrust on, if it has less trust. It is a quarter of a blocked seed's,
+#: which a host has if about 30% of its links lead to such seeds.
+BLOCKED_FROM = 0.25 * (1 - DAMPING)
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -74,10 +76,10 @@ def trust_ranks(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``seeds`` has ``host`` and ``kind``, ``trust`` or ``distrust``, without repeated rows.
     """
-    back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"))
-    edges = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")).unionByName(back)
-    passed = edges.groupBy("kind", "host").agg((DAMPING / F.count("*")).alias("part"))
-    edges = stored(edges.join(passed, ["kind", "host"]), "host-links")
+    links = links.join(links.groupBy("source").agg((DAMPING / F.count("*")).alias("part")), "source")
+    back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "part")
+    edges = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "part").unionByName(back)
+    edges = stored(edges, "host-links")
     start = stored(seeds.select("kind", "host", F.lit(1 - DAMPING).alias("rank")), "seeds")
     ranks = start
     for step in range(1, STEPS + 1):

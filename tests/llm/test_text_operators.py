@@ -247,6 +247,19 @@ def test_urls_by_rule_and_by_host(spark):
     ]
 
 
+def verdicts(spark, pages: list[tuple[str, str]]) -> dict[str, str]:
+    """The verdict on each host of made-up pages, given as url and html."""
+    frame = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return {row.host: row.verdict for row in judge_urls(frame).collect()}
+
+
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    bad, other = '<a href="http://casino.net/">', "".join(f'<a href="http://other{i}.net/">' for i in range(19))
+    pages = [("http://casino.net/", ""), *((f"http://farm{i}.net/", bad) for i in range(30)), ("http://forum.net/", bad + other)]
+    found = verdicts(spark, [*pages, ("http://hub.net/", '<a href="http://farm1.net/">')])
+    assert {host for host, verdict in found.items() if verdict == "allow"} == {"forum.net"}
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     items, labels = none.select(F.col("doc_id").alias("item_id"), "text"), none.select("doc_id", F.lit(1).alias("quality"))
