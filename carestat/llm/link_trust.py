@@ -74,13 +74,15 @@ def host_links(pages: DataFrame) -> DataFrame:
 def trust_ranks(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host`` with its ``trust`` and ``distrust``.
 
-    ``seeds`` has ``host`` and ``kind``, ``trust`` or ``distrust``, without repeated rows.
+    ``seeds`` has ``host`` and ``kind``, ``trust`` or ``distrust``, without repeated rows. Seeds of
+    distrust keep the distrust they start with. They take no trust and so pass none on.
     """
+    start = stored(seeds.select("kind", "host", F.lit(1 - DAMPING).alias("rank")), "seeds")
     links = links.join(links.groupBy("source").agg((DAMPING / F.count("*")).alias("part")), "source")
     back = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "part")
     edges = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "part").unionByName(back)
-    edges = stored(edges, "host-links")
-    start = stored(seeds.select("kind", "host", F.lit(1 - DAMPING).alias("rank")), "seeds")
+    settled = start.where("kind = 'distrust'").select(F.col("host").alias("next"))
+    edges = stored(edges.join(settled, "next", "left_anti"), "host-links")
     ranks = start
     for step in range(1, STEPS + 1):
         moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("part")).alias("rank"))

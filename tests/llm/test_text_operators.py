@@ -260,6 +260,13 @@ def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
     assert {host for host, verdict in found.items() if verdict == "allow"} == {"forum.net"}
 
 
+def test_trusted_links_do_not_free_a_blocked_host(spark):
+    bad, out = '<a href="http://casino.net/">', '<a href="http://casino.net/"><a href="http://partner.net/">'
+    pages = [*((f"http://good{i}.org/", bad) for i in range(5)), ("http://casino.net/", '<a href="http://partner.net/">')]
+    found = verdicts(spark, [*pages, ("http://partner.net/", out)])
+    assert (found["casino.net"], found["partner.net"], found["good1.org"]) == ("block", "block", "allow")
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     items, labels = none.select(F.col("doc_id").alias("item_id"), "text"), none.select("doc_id", F.lit(1).alias("quality"))
