@@ -58,10 +58,11 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 def host_links(pages: DataFrame) -> DataFrame:
     """Distinct links ``source``, ``target`` between different hosts.
 
-    They come from addresses in the ``html`` of each page with a ``host``. A host is also linked
-    with the host right above it, if that has pages too: ``www.a.org`` with ``a.org``.
+    They come from addresses in the ``html`` of each page with a ``host``, with or without a scheme
+    before ``//``. A host is also linked with the host right above it, if that has pages too:
+    ``www.a.org`` with ``a.org``.
     """
-    addresses = F.regexp_extract_all("html", F.lit(r"""(?:href|src) *= *["']?[A-Za-z]*://([^/?#"'\s>]+)"""), F.lit(1))
+    addresses = F.regexp_extract_all("html", F.lit(r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""), F.lit(1))
     linked = pages.where("html is not null").select(F.col("host").alias("source"), F.explode(F.array_distinct(addresses)).alias("target"))
     linked = linked.withColumn("target", F.translate("target", _UPPER, _LOWER))
     hosts = pages.select("host").distinct()

@@ -267,6 +267,12 @@ def test_trusted_links_do_not_free_a_blocked_host(spark):
     assert (found["casino.net"], found["partner.net"], found["good1.org"]) == ("block", "block", "allow")
 
 
+def test_links_in_any_case_and_without_scheme_count(spark):
+    links = ['<A HREF="HTTP://Casino.net/">', '<a href="//casino.net/x">', "<IMG Src = //casino.net>", '<a href="/casino.net/">']
+    found = verdicts(spark, [("http://casino.net/", ""), *((f"http://h{i}.net/", link) for i, link in enumerate(links))])
+    assert [found[f"h{i}.net"] for i in range(4)] == ["block", "block", "block", "allow"]
+
+
 def test_empty_tables_give_no_rows(spark, docs):
     none = docs.limit(0)
     items, labels = none.select(F.col("doc_id").alias("item_id"), "text"), none.select("doc_id", F.lit(1).alias("quality"))
