@@ -21,8 +21,6 @@ from carestat.llm.words import texts
 
 #: Classes of letter trigrams, by hash. It bounds the model to this many counts a language.
 GRAMS = 1 << 15
-#: Most languages in one text.
-MOST_LANGUAGES = 3
 #: A further language must raise the log likelihood by this much for each doubling of the words.
 PENALTY = 3.0
 UNKNOWN = "und"
@@ -94,40 +92,45 @@ class _Likelihoods(dict):
         return found[~np.isnan(found[:, 0])]
 
 
-def proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
-    """Mixture proportions of the columns, and the log likelihood they reach."""
+def proportions(likelihoods: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Mixture proportions of the columns, the log likelihood they reach, and a bound that no proportions exceed."""
     peak = likelihoods.max(1, keepdims=True)
     odds = np.exp(likelihoods - peak)
     shares = np.full(odds.shape[1], 1 / odds.shape[1], odds.dtype)
     for _ in range(_ROUNDS):
         shares = shares * ((1 / (odds @ shares)) @ odds) / len(odds)
-    return shares, float(np.log(odds @ shares).sum() + peak.sum())
+    mixed = odds @ shares
+    reached = float(np.log(mixed).sum() + peak.sum())
+    return shares, reached, reached + len(odds) * max(0.0, float(np.log(((1 / mixed) @ odds).max() / len(odds))))
 
 
-def mixture(likelihoods: np.ndarray) -> tuple[int, float]:
-    """The main language of a text (words by languages) and its share."""
+def mixture(likelihoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The languages of a text (words by languages) and their shares, the largest first."""
     totals = likelihoods.sum(0)
-    chosen, share, best = int(totals.argmax()), 1.0, float(totals.max())
-    order = np.argsort(-proportions(likelihoods)[0])
+    chosen, shares, best = np.array([totals.argmax()]), np.ones(1), float(totals.max())
+    every, _, bound = proportions(likelihoods)
+    order = np.argsort(-every, kind="stable")
     charge = PENALTY * np.log2(len(likelihoods) + 1)
-    for size in range(2, min(MOST_LANGUAGES, len(totals)) + 1):
-        some = order[:size]
-        shares, reached = proportions(likelihoods[:, some])
-        if reached - charge * (size - 1) <= best:
+    for size in range(2, len(totals) + 1):
+        if bound - charge * (size - 1) <= best:  # nor can any larger set pay
             break
-        best = reached - charge * (size - 1)
-        chosen, share = int(some[shares.argmax()]), float(shares.max())
-    return chosen, share
+        some = order[:size]
+        found, reached, _ = proportions(likelihoods[:, some])
+        if reached - charge * (size - 1) > best:
+            chosen, shares, best = some, found, reached - charge * (size - 1)
+    order = np.lexsort((chosen, -shares))
+    return chosen[order], shares[order]
 
 
 def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """The main language of each text of ``docs`` and its share of the text.
+    """The languages of each text of ``docs`` and their shares of the text.
 
     ``training`` has ``text`` and ``lang``; all its rows with a ``lang`` count. ``docs`` has
     ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``, ``lang_pred`` (a learned
-    language) and ``score`` (its share, 0 to 1). A text that is null or has no letter gets
-    ``und`` and 0, as does every text if nothing was learned. Equal shares go to the language
-    that sorts first. Ids may be null or repeated.
+    language), ``score`` (its share, 0 to 1) and ``languages`` (``lang`` and ``share`` of all its
+    languages, the largest first). A text that is null or has no letter gets ``und``, 0 and no
+    languages, as does every text if nothing was learned. Equal shares go to the language that
+    sorts first. Ids may be null or repeated.
     """
     rows = _gram_counts(training.where("lang is not null")).toArrow()
     langs = sorted(set(rows["lang"].to_pylist()))
@@ -139,16 +142,21 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Likelihoods(learned.value)
         for batch in batches:
-            found, shares = [], []
+            found, shares, sizes = [], [], [0]
             for text in texts(batch):
                 likelihoods = known.of(text) if text and langs else ()
-                lang, share = mixture(likelihoods) if len(likelihoods) else (None, 0.0)
-                found.append(UNKNOWN if lang is None else langs[lang])
-                shares.append(min(1.0, share))
-            columns = [batch.column("doc_id"), pa.array(found, pa.string()), pa.array(shares, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
+                chosen, parts = mixture(likelihoods) if len(likelihoods) else ((), ())
+                found += [langs[lang] for lang in chosen]
+                shares += [min(1.0, float(share)) for share in parts]
+                sizes.append(len(found))
+            each = pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(shares, pa.float64())], ["lang", "share"])
+            languages = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), each)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), languages], ["doc_id", "languages"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, languages array<struct<lang:string,share:double>>")
+    main = F.get("languages", F.lit(0))
+    lang, score = F.coalesce(main["lang"], F.lit(UNKNOWN)), F.coalesce(main["share"], F.lit(0.0))
+    return found.select("doc_id", lang.alias("lang_pred"), score.alias("score"), "languages")
 
 
 def identify_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,4 +164,4 @@ def identify_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     found = identify_languages(docs, docs.where(~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")

@@ -177,6 +177,19 @@ def test_languages_of_unseen_texts(spark):
     assert found == {0: ("xx", 1.0), 1: ("yy", 1.0), 2: ("und", 0.0), 3: ("und", 0.0), 4: ("und", 0.0), 5: ("yy", 0.75)}
 
 
+def test_a_text_can_mix_all_learned_languages(spark):
+    draw = random.Random(6)
+    parts = {"pp": "abcd", "qq": "efgh", "rr": "ijkl", "ss": "mnop", "tt": "qrst"}
+    make = lambda lang, count: " ".join("".join(draw.choices(parts[lang], k=6)) for _ in range(count))
+    training = spark.createDataFrame([(lang, make(lang, 300)) for lang in parts], "lang string, text string")
+    sizes = {"pp": 90, "qq": 60, "rr": 50, "ss": 40}
+    texts = [(0, " ".join(make(lang, n) for lang, n in sizes.items())), (1, " ".join(make(lang, 40) for lang in parts)), (2, make("tt", 50)), (3, None)]
+    rows = {row.doc_id: row for row in identify_languages(spark.createDataFrame(texts, "doc_id long, text string"), training).collect()}
+    assert [(x.lang, pytest.approx(x.share, abs=0.01)) for x in rows[0].languages] == [(lang, n / 240) for lang, n in sizes.items()]
+    assert {x.lang for x in rows[1].languages} == set(parts) and rows[1].score == pytest.approx(0.2, abs=0.01)
+    assert [x.lang for x in rows[2].languages] == ["tt"] and rows[3].languages == []
+
+
 def test_host_rules_refuse_bad_hosts_only(spark):
     good, bad = " ".join(f"w{i}" for i in range(60)), " ".join(["* # $ | a"] * 60)
     rows = [(i, "good", good) for i in range(20)] + [(i, "bad", bad if i % 10 else good) for i in range(20)] + [(99, None, None)]
