@@ -6,13 +6,15 @@ multikey three-way quicksort: the pointers are parted by one word into less, equ
 weight of an equal part is the number of times its words occur, and it is parted again by the next
 word. A part that is too light to hold a frequent phrase is abandoned.
 
-Suffixes are counted within each batch of texts before they move. A leading word with very many
-different suffixes is routed together with the next word, so it is spread over many tasks.
+Suffixes are counted within each block of texts and listed by leading word before they move. A word
+that leads very many different suffixes is routed together with the next word, so its suffixes are
+spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,64 +29,116 @@ from carestat.llm.words import texts
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n ")
 BREAK, SPACE = 10, 32
 #: Texts are counted together up to so many bytes. A longer text is counted alone.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 #: Different suffixes that one sort takes on average.
-SORTED = 1 << 18
+SORTED = 1 << 19
 #: Parts into which the phrases of one language are dealt before the best ones are chosen.
 DEALT = 64
 
 
-def suffix_counts(block: list[bytes], langs: list[str], longest: int) -> pa.RecordBatch:
-    """The different suffixes of some texts with their language ``lang`` and their number ``n``.
+def _lists(lang: pa.DictionaryArray, lead: pa.DictionaryArray, tail: pa.Array, n: pa.Array) -> pa.RecordBatch:
+    """One row for each ``lang`` and ``lead``, with its number of ``suffixes`` and their ``tails``.
 
-    ``words`` holds up to ``longest`` words of a piece, joined by spaces.
+    Each tail is a line. If it occurs more than once, its number follows after a vertical tab, which
+    no word contains.
+    """
+    key = lang.indices.to_numpy().astype(np.int64) * len(lead.dictionary) + lead.indices.to_numpy()
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.diff(key[order], prepend=-1))
+    offsets = pa.array(np.append(first, len(key)).astype(np.int32))
+    number = pc.if_else(pc.equal(n, 1), "", pc.binary_join_element_wise("\v", n.cast(pa.string()), ""))
+    lines = pc.binary_join_element_wise(tail, number, "").take(pa.array(order))
+    tails = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n")
+    sizes = pa.array(np.diff(offsets.to_numpy()))
+    names = (column.dictionary.take(column.indices.take(pa.array(order[first]))) for column in (lang, lead))
+    return pa.RecordBatch.from_arrays([*names, sizes, tails], ["lang", "lead", "suffixes", "tails"])
+
+
+def _listed(lead: pa.Array, tails: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array, pa.Array]:
+    """The row, lead, tail and number of each suffix of some lists."""
+    lines = pc.split_pattern(tails, "\n")
+    row = pc.list_parent_indices(lines)
+    parts = pc.split_pattern(lines.flatten(), "\v", max_splits=1)
+    first, flat = parts.offsets.to_numpy()[:-1], parts.flatten()
+    once = pc.list_value_length(parts).to_numpy() < 2
+    n = pc.fill_null(flat.take(pa.array(first + 1 - once, mask=once)).cast(pa.int64()), 1)
+    return row.to_numpy(), lead.take(row), flat.take(pa.array(first)), n
+
+
+def _after(lead: pa.Array, tail: pa.Array) -> pa.Array:
+    """``lead`` and ``tail`` joined by a space, or the one that is not empty."""
+    return pc.if_else(pc.equal(tail, ""), lead, pc.binary_join_element_wise(lead, tail, " "))
+
+
+def suffix_lists(block: list[bytes], langs: list[str], longest: int) -> pa.RecordBatch:
+    """The different suffixes of some texts, listed by language and leading word.
+
+    A suffix has up to ``longest`` words of a piece. ``tails`` has the words after the first one.
     """
     data = np.frombuffer(b"\n".join(block).translate(NORMAL), np.uint8)
     solid = (data != BREAK) & (data != SPACE)
     edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-    found = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])])
+    found = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])])
     found = found.dictionary_encode()
     ids = found.indices.to_numpy()
 
     piece = np.searchsorted(np.flatnonzero(data == BREAK), starts)
     text = np.searchsorted(np.cumsum([len(one) + 1 for one in block]), starts, "right")
-    names, codes = np.unique(np.array(langs, object), return_inverse=True)
-    columns = {"lang": codes[text], "w0": ids}
+    known = pa.array(langs, pa.string()).dictionary_encode()
+    columns = {"lang": known.indices.to_numpy()[text], "w0": ids}
     for ahead in range(1, longest):
         after = np.full(len(ids), -1, ids.dtype)
         after[:-ahead] = np.where(piece[ahead:] == piece[:-ahead], ids[ahead:], -1)
         columns[f"w{ahead}"] = after
-    counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+    counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+    lang, lead, *after, n = (counted.column(name).chunk(0) for name in [*columns, "count_all"])
+    tail = pa.repeat("", len(lead))
+    for places in reversed(after):
+        word = found.dictionary.take(pc.if_else(pc.less(places, 0), None, places))
+        tail = _after(pc.fill_null(word, ""), tail)
+    lang, lead = pa.DictionaryArray.from_arrays(lang, known.dictionary), pa.DictionaryArray.from_arrays(lead, found.dictionary)
+    return _lists(lang, lead, tail, n)
+
 
-    words = []
-    for ahead in range(longest):
-        places = counted.column(f"w{ahead}").combine_chunks()
-        words.append(found.dictionary.take(pc.if_else(pc.less(places, 0), None, places)))
-    joined = pc.binary_join_element_wise(*words, b" ", null_handling="skip").cast(pa.string())
-    lang = pa.array(names, pa.string()).take(counted.column("lang").combine_chunks())
-    return pa.RecordBatch.from_arrays([lang, joined, counted.column("count_all").combine_chunks()], ["lang", "words", "n"])
+LISTS = "lang string, lead string, suffixes int, tails string"
 
 
 def _suffixes(docs: DataFrame, longest: int) -> DataFrame:
-    """``suffix_counts`` of all texts, block by block."""
+    """``suffix_lists`` of all texts, block by block."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, langs, size = [], [], 0
         for batch in batches:
             for text, lang in zip(texts(batch), batch.column("lang").to_pylist(), strict=True):
                 if size + len(text) > BLOCK and block:
-                    yield suffix_counts(block, langs, longest)
+                    yield suffix_lists(block, langs, longest)
                     block, langs, size = [], [], 0
                 block.append(text)
                 langs.append(lang)
                 size += len(text)
         if block:
-            yield suffix_counts(block, langs, longest)
+            yield suffix_lists(block, langs, longest)
 
     filled = docs.select(*[F.coalesce(F.col(name).cast("string"), F.lit(empty)).alias(name) for name, empty in (("text", ""), ("lang", "und"))])
-    return filled.where("text <> ''").mapInArrow(count, "lang string, words string, n long")
+    # A text of separators alone has no suffix.
+    return filled.where(F.col("text").rlike("[^.,;:!?\\x09-\\x0d ]")).mapInArrow(count, LISTS)
+
+
+def _by_next_word(lists: DataFrame) -> DataFrame:
+    """The same suffixes, with one more word in each lead."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, lead, tail, n = _listed(batch.column("lead"), batch.column("tails"))
+            words = pc.split_pattern(tail, " ", max_splits=1)
+            first, length, flat = words.offsets.to_numpy()[:-1], pc.list_value_length(words).to_numpy(), words.flatten()
+            rest = pc.fill_null(flat.take(pa.array(first + length - 1, mask=length < 2)), "")
+            lang = batch.column("lang").take(pa.array(row)).dictionary_encode()
+            yield _lists(lang, _after(lead, flat.take(pa.array(first))).dictionary_encode(), rest, n)
+
+    return lists.select("lang", "lead", "tails").mapInArrow(split, LISTS)
 
 
 def equal_parts(columns: list[np.ndarray], weights: np.ndarray, least: list[int]) -> np.ndarray:
@@ -123,9 +177,10 @@ def _sort(longest: int, least: int):
     """A function that counts the phrases at the start of the suffixes of one bucket."""
 
     def sort(table: pa.Table) -> pa.Table:
-        lang, words = (table.column(name).combine_chunks() for name in ("lang", "words"))
-        depth, n = (table.column(name).to_numpy() for name in ("depth", "n"))
-        split = pc.split_pattern(words, " ")
+        lists = pc.split_pattern(table.column("list").combine_chunks(), "\n", max_splits=1).flatten()
+        row, lead, tail, n = _listed(lists[::2], lists[1::2])
+        lang, depth = table.column("lang").combine_chunks().take(pa.array(row)), table.column("depth").to_numpy()[row]
+        n, split = n.to_numpy(), pc.split_pattern(_after(lead, tail), " ")
         known = split.flatten().dictionary_encode()
         ids, first, length = known.indices.to_numpy(), split.offsets.to_numpy()[:-1], pc.list_value_length(split).to_numpy()
         columns = [lang.dictionary_encode().indices.to_numpy()]
@@ -153,18 +208,16 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
 
     The phrase of no words counts all words of the language, however few.
     """
-    suffixes = stored(_suffixes(docs, longest), "suffixes")
-    routed = suffixes.withColumn("depth", F.lit(1))
+    lists, routed = stored(_suffixes(docs, longest), "suffixes"), []
+    buckets = 1 + (lists.agg(F.sum("suffixes")).first()[0] or 0) // SORTED
     for depth in range(1, longest):
-        leading = F.substring_index("words", " ", depth).alias("leading")
-        long = suffixes if depth == 1 else routed.where(F.col("depth") == depth)
-        many = long.groupBy("lang", leading).agg(F.count("*").alias("rows")).where(F.col("rows") > SORTED // 4)
-        many = stored(many.select("lang", "leading", F.lit(1).alias("more")), "long-lists")
-        routed = routed.withColumn("leading", leading).join(many, ["lang", "leading"], "left")
-        routed = routed.withColumn("depth", F.col("depth") + F.coalesce("more", F.lit(0))).drop("leading", "more")
-    buckets = 1 + suffixes.count() // SORTED
-    leading = F.expr("substring_index(words, ' ', depth)")
-    routed = routed.withColumn("bucket", F.pmod(F.xxhash64("lang", leading), F.lit(buckets)))
+        long = lists.groupBy("lang", "lead").agg(F.sum("suffixes").alias("all")).where(F.col("all") > SORTED // 2)
+        long = stored(long.select("lang", "lead"), "long-lists")
+        routed.append(lists.join(long, ["lang", "lead"], "left_anti").withColumn("depth", F.lit(depth)))
+        lists = stored(_by_next_word(lists.join(long, ["lang", "lead"], "left_semi")), "split-lists")
+    routed = reduce(DataFrame.unionByName, [*routed, lists.withColumn("depth", F.lit(longest))])
+    bucket = F.pmod(F.xxhash64("lang", "lead"), F.lit(buckets)).alias("bucket")
+    routed = routed.select(bucket, "depth", "lang", F.concat_ws("\n", "lead", "tails").alias("list"))
     kind = "lang string, phrase string, size int, n long"
     parts = routed.groupBy("bucket").applyInArrow(_sort(longest, least), kind)
     counts = parts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))

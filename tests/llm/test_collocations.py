@@ -56,7 +56,7 @@ def brute_force(rows, longest: int, least: int, best: int) -> set:
     return expected
 
 
-@pytest.mark.parametrize(("longest", "least", "best", "together"), [(3, 10, 2000, 1 << 18), (3, 3, 4, 8), (4, 2, 2000, 8)])
+@pytest.mark.parametrize(("longest", "least", "best", "together"), [(3, 10, 2000, 1 << 20), (3, 3, 4, 8), (4, 2, 2000, 8)])
 def test_collocations_equal_brute_force(spark, monkeypatch, longest, least, best, together):
     # With few suffixes in a sort, the common leading words are spread over many buckets.
     monkeypatch.setattr(module, "SORTED", together)
