@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestat.functions.expressions import category_of, quarter_of, service_count, whole_month
 from carestat.functions.literals import literal_frame
-from carestat.operators.eligibility import eligible
+from carestat.operators.reporting import reporting_rows
 from carestat.spec import DEFAULT_SPEC, TOTAL_LABEL, ReportSpec
 
 CATEGORY_KEYS = ["year", "category"]
@@ -35,13 +34,7 @@ def mart_rows(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC, strict: bool =
     first, so an unreadable count in an ineligible row never raises; in an
     eligible row it fails the job (``strict``) or gives NULL.
     """
-    return eligible(facts, spec).select(
-        "year",
-        category_of("service_number").alias("category"),
-        quarter_of("report_month").alias("quarter"),
-        "patient_id",
-        service_count("details", spec.count_key, strict=strict).alias("services"),
-    )
+    return reporting_rows(facts, spec, strict).select("year", "category", "quarter", "patient_id", "services")
 
 
 def exact_measures() -> list[Column]:
@@ -240,12 +233,7 @@ def facility_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFram
     shuffled by (year, facility, patient) after map-side combining, so that
     facility's rows are spread over many tasks.
     """
-    rows = eligible(facts, spec).select(
-        "year",
-        facility_code("edrpou").alias("edrpou"),
-        "patient_id",
-        service_count("details", spec.count_key).alias("services"),
-    )
+    rows = reporting_rows(facts, spec).select("year", facility_code("edrpou").alias("edrpou"), "patient_id", "services")
     return summarize(rows, ["year", "edrpou"])
 
 
@@ -255,14 +243,7 @@ def monthly_mart(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame
     ``month`` is the report month when it is a whole number 1 to 12, else
     NULL, which is its own group.
     """
-    rows = eligible(facts, spec).select(
-        "year",
-        category_of("service_number").alias("category"),
-        whole_month("report_month").alias("month"),
-        "patient_id",
-        service_count("details", spec.count_key).alias("services"),
-    )
-    return summarize(rows, ["year", "category", "month"])
+    return summarize(reporting_rows(facts, spec), ["year", "category", "month"])
 
 
 # DuckDB SQL stating the same results, over views treatments_2025 and treatments_2026, built

@@ -21,6 +21,7 @@ from carestat.functions.expressions import (
 from carestat.operators.changes import MERGED_PERIODS_CTE, RECORD_KEYS, deciding_changes
 from carestat.operators.eligibility import eligible
 from carestat.operators.marts import MART_ROWS_SQL, PERIODS_CTE, QUARTER_KEYS, years_frame
+from carestat.operators.reporting import reporting_rows
 from carestat.spec import DEFAULT_SPEC, PERIOD_COLUMNS, TOTAL_LABEL, ReportSpec
 
 
@@ -37,8 +38,8 @@ def payment_summary(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFr
     marks = {"paid": F.col("is_payed"), "unpaid": ~F.col("is_payed"), "unmarked": F.col("is_payed").isNull()}
     names = ["treatments", *marks]
     counted = (
-        eligible(facts, spec)
-        .groupBy("year", category_of("service_number").alias("category"))
+        reporting_rows(facts, spec)
+        .groupBy("year", "category")
         .agg(F.count("*").alias("treatments"), *[F.count_if(mark).alias(name) for name, mark in marks.items()])
     )
     both = counted.withColumn("category", F.explode(F.array("category", F.lit(TOTAL_LABEL))))
@@ -53,12 +54,7 @@ def year_to_date(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame
     A patient counts from the first month with a visit on, so running totals never count one twice.
     Months run to the latest one of the current year; rows without a whole month are left out.
     """
-    rows = (
-        eligible(facts, spec)
-        .withColumn("month", whole_month("report_month"))
-        .where("month is not null")
-        .select("year", category_of("service_number").alias("category"), "month", "patient_id", service_count("details", spec.count_key).alias("services"))
-    )
+    rows = reporting_rows(facts, spec).where("month is not null")
     visits = rows.groupBy("year", "category", "month", "patient_id").agg(F.sum("services").alias("services"))
     visits = visits.withColumn("category", F.explode(F.array("category", F.lit(TOTAL_LABEL))))
     first = visits.where("patient_id is not null").groupBy("year", "category", "patient_id").agg(F.min("month").alias("month"))
@@ -89,8 +85,7 @@ def volume_drivers(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFra
 
     Codes are compared as stored. The ranking sorts one row per code.
     """
-    rows = eligible(facts, spec).select("year", "service_number", service_count("details", spec.count_key).alias("services"))
-    codes = rows.groupBy("service_number").agg(
+    codes = reporting_rows(facts, spec).groupBy("service_number").agg(
         _sum_where(F.col("year") == spec.base_year, "services").alias("base_services"),
         _sum_where(F.col("year") == spec.current_year, "services").alias("current_services"),
     )

@@ -8,8 +8,8 @@ read back, so a caller sees exactly what was stored.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,15 @@ from carestat.operators import marts as M
 from carestat.operators import quality as Q
 from carestat.operators import trends as TR
 from carestat.operators.eligibility import eligible
+from carestat.operators.reporting import reporting_rows
 from carestat.plans import reports as R
 from carestat.session import fresh_dir
 from carestat.sources import lake as L
 from carestat.sources import storage as S
 from carestat.sources.database import read_database_periods
 from carestat.sources.facts import read_periods, read_updates, yearly_paths
+from carestat.sources.merged import merge_into_store
+from carestat.sources.versions import VersionStore, publish_builds
 from carestat.spec import (
     CATEGORY_MART_SCHEMA,
     DEFAULT_SPEC,
@@ -161,7 +164,7 @@ def _quarters(spark: SparkSession, data_dir: str, marts_dir: str | None) -> Data
     """The stored quarter mart below ``marts_dir``, or one built from the yearly tables."""
     if marts_dir is None:
         return M.quarter_mart(facts_of(spark, data_dir))
-    return spark.read.parquet(f"{marts_dir}/quarter")
+    return VersionStore(spark, marts_dir).read("quarter")[0]
 
 
 def kpi_grid_job(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
@@ -170,7 +173,7 @@ def kpi_grid_job(spark: SparkSession, data_dir: str, marts_dir: str | None = Non
     """
     if marts_dir is None:
         return R.kpi_grid(M.category_and_total(facts_of(spark, data_dir)))
-    return R.kpi_grid(*(spark.read.parquet(f"{marts_dir}/{name}") for name in ("category", "total")))
+    return R.kpi_grid(*VersionStore(spark, marts_dir).read("category", "total"))
 
 
 def dashboard_page_job(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
@@ -178,7 +181,7 @@ def dashboard_page_job(spark: SparkSession, data_dir: str, marts_dir: str | None
     if marts_dir is None:
         marts_dir = fresh_dir(spark, "marts")
         refresh(spark, data_dir, marts_dir)
-    return R.dashboard_page(*(spark.read.parquet(f"{marts_dir}/{name}") for name in MART_NAMES))
+    return R.dashboard_page(*VersionStore(spark, marts_dir).read(*MART_NAMES))
 
 
 def category_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,36 +379,10 @@ def merged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.apply_updates(facts_of(spark, data_dir), updates_of(spark, data_dir))
 
 
-def merge_into_store(
-    spark: SparkSession,
-    facts: DataFrame,
-    updates: DataFrame,
-    table: str,
-    path: str,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Merges the change feed into ``facts`` and stores the result bucketed by record.
-
-    The stored tables are hash-bucketed on ``(year, hash_id)``. When
-    ``facts`` is itself such a stored table (the daily case), the merge
-    join reads it bucket by bucket and only the changed record keys are
-    shuffled. The merged rows are written once, to a new folder that then
-    takes the place of the store, so the store can be the merge's own input
-    and a stop midway leaves it readable. Returns the stored tables. ``buckets`` (default: the shuffle partition count)
-    should be at least the shuffle partition count of the sessions that
-    merge into the store; with fewer buckets Spark reshuffles the store to
-    match the feed side.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    S.replace_bucketed(C.apply_updates(facts, updates), table, path, n, C.RECORD_KEYS)
-    return S.read_bucketed(spark, table, path, PERIOD_SCHEMA, n, C.RECORD_KEYS).select(*PERIOD_COLUMNS)
-
-
 def apply_updates_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stores the merged yearly tables bucketed by record and reads them back."""
+    """Stores the merged yearly tables, rows with a record id bucketed by it, and reads them back."""
     path = out_dir or fresh_dir(spark, "apply_updates")
-    table = "merged_" + hashlib.sha1(path.encode()).hexdigest()[:16]
-    return merge_into_store(spark, facts_of(spark, data_dir), updates_of(spark, data_dir), table, path)
+    return merge_into_store(spark, path, updates_of(spark, data_dir), facts_of(spark, data_dir))
 
 
 def merged_category_mart_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -441,52 +418,74 @@ def refresh(
 ) -> DataFrame:
     """Rebuilds the requested marts under ``root`` and returns the full status with timings.
 
-    The eligible rows are scanned once and reduced to the patient grain,
-    which is checkpointed; each mart is then a small aggregation of it.
-    With ``validate`` the data-quality report is stored first, as
-    ``root/validation``, so every row is checked before the marts are built
-    (it groups full rows to count repeats, so it is off by default).
+    The marts become current together, and up to two earlier versions stay readable. The eligible
+    rows are scanned once and reduced to the patient grain, which is checkpointed; each mart is then
+    a small aggregation of it. With ``validate`` the data-quality report is stored first, as table
+    ``validation``, so every row is checked before the marts are built (it groups full rows to count
+    repeats, so it is off by default).
     """
+    store, along = VersionStore(spark, root), {}
     if validate:
-        S.write_table(Q.fact_validation(facts_of(spark, data_dir, spec), spec), f"{root.rstrip('/')}/validation")
-    grain_holder: dict[str, DataFrame] = {}
+        along["validation"] = store.write(Q.fact_validation(facts_of(spark, data_dir, spec), spec), "validation")
+    return publish_builds(store, _mart_builds(facts_of(spark, data_dir, spec), spec), names, along)
 
-    def grain() -> DataFrame:
-        if "g" not in grain_holder:
-            grain_holder["g"] = M.patient_grain(M.mart_rows(facts_of(spark, data_dir, spec), spec)).checkpoint()
-        return grain_holder["g"]
 
-    builds = {name: (lambda n=name: M.marts_from_grain(grain(), spec)[n]) for name in MART_NAMES}
-    return S.store_builds(spark, builds, root, names)
+def _mart_builds(facts: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> dict[str, Callable[[], DataFrame]]:
+    """One build for each mart. The first one that runs reduces ``facts`` to the patient grain for all."""
+    grain = cache(lambda: M.patient_grain(M.mart_rows(facts, spec)).checkpoint())
+    return {name: (lambda name=name: M.marts_from_grain(grain(), spec)[name]) for name in MART_NAMES}
 
 
 def daily_refresh_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merges the change feed, validates the merged rows, sets unreadable ones aside and rebuilds the marts.
 
-    Below ``out_dir`` each result has a folder that is replaced as a whole once the new one is
-    complete: ``tables``, ``validation``, ``quarantine`` and one per mart. The run always starts
-    from the yearly tables, so a rerun completes a stopped one. If a mart fails, the others are
-    still stored, its previous files stay and the run raises. Returns the stored marts.
+    Stores the merged ``tables``, their ``validation`` report, the ``quarantine`` of unreadable rows,
+    the typed ``reporting`` table of all others and the three marts built on it. They become current
+    together at the end. The run always starts from the yearly tables, so a rerun completes a
+    stopped one. If a mart fails, the rest is still published, its files of the version before stay
+    and the run raises. Returns the stored marts.
     """
-    root = out_dir or fresh_dir(spark, "daily_refresh")
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        scratch, target = S.staging_path(root, name), f"{root}/{name}"
-        S.write_table(df, scratch)
-        S.swap_in(spark, scratch, target)
-        return S.read_table(spark, target, df.schema)
-
-    tables = kept(merged_facts(spark, data_dir), "tables")
-    kept(Q.fact_validation(tables), "validation")
-    kept(Q.quarantine(tables), "quarantine")
-    # What is left has readable counts, so none of them can stop the build.
-    grain = M.patient_grain(M.mart_rows(tables.where(~Q.unreadable_count()), strict=False)).checkpoint()
-    marts = M.marts_from_grain(grain)
-    status = S.store_builds(spark, {name: (lambda mart=mart: mart) for name, mart in marts.items()}, root, MART_NAMES)
-    failed = status.where("not written").select("mart", "error").collect()
+    store = VersionStore(spark, out_dir or fresh_dir(spark, "daily_refresh"))
+    written = {"tables": store.write(merged_facts(spark, data_dir), "tables")}
+    tables = S.read_table(spark, written["tables"], PERIOD_SCHEMA)
+    written["validation"] = store.write(Q.fact_validation(tables), "validation")
+    written["quarantine"] = store.write(Q.quarantine(tables), "quarantine")
+    written["reporting"] = store.write(readable_rows(tables), "reporting")
+    builds = _mart_builds(spark.read.parquet(written["reporting"]))
+    failed = publish_builds(store, builds, MART_NAMES, written).where("not written").select("mart", "error").collect()
     if failed:
         raise RuntimeError("; ".join(f"{row.mart}: {row.error}" for row in failed))
-    return M.stacked_marts({name: spark.read.parquet(f"{root}/{name}") for name in MART_NAMES})
+    return M.stacked_marts(dict(zip(MART_NAMES, store.read(*MART_NAMES), strict=True)))
+
+
+def readable_rows(facts: DataFrame) -> DataFrame:
+    """The typed rows of reports without those whose service count can't be read."""
+    return reporting_rows(facts.where(~Q.unreadable_count()), strict=False)
+
+
+def reporting_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the merged treatments that count in reports as one typed table and reads it back."""
+    store = VersionStore(spark, out_dir or fresh_dir(spark, "reporting_table"))
+    store.publish({"reporting": store.write(readable_rows(merged_facts(spark, data_dir)), "reporting")})
+    return store.read("reporting")[0]
+
+
+def mart_rollback_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the marts of the yearly tables, then those after the change feed, and takes these back.
+
+    Returns the marts of both versions as stored, with which one is current.
+    """
+    store, versions = VersionStore(spark, out_dir or fresh_dir(spark, "marts")), []
+    for facts in (facts_of(spark, data_dir), merged_facts(spark, data_dir)):
+        builds = _mart_builds(facts)
+        versions.append(store.publish({name: store.write(builds[name](), name) for name in MART_NAMES}))
+    store.make_current(versions[0])
+    current, stored = store.current(), []
+    for number, version in enumerate(versions, 1):
+        marts = M.stacked_marts(dict(zip(MART_NAMES, store.read(*MART_NAMES, version=version), strict=True)))
+        marked = F.lit(number).alias("version"), F.lit(version == current).alias("current")
+        stored.append(marts.select(*marked, *marts.columns))
+    return stored[0].unionByName(stored[1])
 
 
 # DuckDB SQL stating the marts of the daily run: unreadable counts leave the merged rows first.

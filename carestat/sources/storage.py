@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carestat.functions.literals import literal_frame
-
 
 def write_table(df: DataFrame, path: str) -> None:
     """Writes Parquet, replacing what the folder held before."""
@@ -46,92 +42,11 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Deletes a scratch folder this process created in the current run.
-
-    Only call it with paths built by :func:`staging_path`; it is a no-op where
-    the Hadoop file system is not reachable from Python.
-    """
-    jvm = getattr(spark.sparkContext, "_jvm", None)
-    if jvm is None:
-        return
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """Deletes a folder that the caller itself created in the current run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def swap_in(spark: SparkSession, new: str, target: str) -> None:
-    """Puts the finished folder ``new`` in place of ``target`` by renaming.
-
-    The previous version is moved to a folder of its own under ``_previous``
-    beside ``target`` and comes back if the new one can't be moved. It stays
-    there until an operator deletes it.
-    """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    files = path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    root, _, name = target.rpartition("/")
-    kept = path(f"{root}/_previous/{name}-{uuid.uuid4().hex}")
-    files.mkdirs(kept.getParent())
-    moved = files.exists(path(target)) and files.rename(path(target), kept)
-    done = False
-    try:
-        done = files.rename(path(new), path(target))
-    finally:
-        if moved and not done:
-            files.rename(kept, path(target))
-    if not done:
-        raise OSError(f"{new} could not be moved to {target}")
-    spark.catalog.refreshByPath(target)
-
-
-def staging_path(root: str, name: str) -> str:
-    """A new scratch folder path for one build of ``name`` under ``root``."""
-    return f"{root.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
-
-
-STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("mart", T.StringType()),
-        T.StructField("written", T.BooleanType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("bytes", T.LongType()),
-        T.StructField("seconds", T.DoubleType()),
-    ]
-)
-
-
-def store_builds(
-    spark: SparkSession,
-    builds: dict[str, Callable[[], DataFrame]],
-    root: str,
-    names: Sequence[str],
-) -> DataFrame:
-    """Builds and stores each named result under ``root/<name>``; returns one status row each.
-
-    A build is first written in full to a scratch folder, counting its rows
-    on the way. Only when that succeeds does :func:`swap_in` put it in place of
-    the stored folder, so a failing build leaves the previous files readable,
-    and a rerun rebuilds from scratch. A failure is recorded and the next
-    build goes on.
-    """
-    status = []
-    for name in names:
-        start = time.perf_counter()
-        scratch = staging_path(root, name)
-        target = f"{root.rstrip('/')}/{name}"
-        try:
-            counted = Observation(f"{name}_rows")
-            write_table(builds[name]().observe(counted, F.count(F.lit(1)).alias("rows")), scratch)
-            swap_in(spark, scratch, target)
-            rows = int(counted.get["rows"])
-            seconds = time.perf_counter() - start
-            status.append((name, True, rows, None, stored_bytes(spark, target), seconds))
-        except Exception as exc:  # one failing build must not stop the others
-            status.append((name, False, None, f"{type(exc).__name__}: {exc}", None, None))
-        finally:
-            remove_own_folder(spark, scratch)
-    return literal_frame(spark, status, STATUS_SCHEMA)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm
@@ -162,30 +77,6 @@ def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: Seq
     )
 
 
-def replace_bucketed(df: DataFrame, table: str, path: str, buckets: int, keys: Sequence[str]) -> None:
-    """Like :func:`write_bucketed`, but ``path`` keeps its old files until the new ones are complete.
-
-    ``df`` may read what ``path`` holds now. See :func:`swap_in` for where the
-    old version goes. A managed table named ``table`` is refused, since
-    declaring it anew would delete its files.
-    """
-    spark, path = df.sparkSession, path.rstrip("/")
-    declared = spark.catalog.tableExists(table)
-    if declared and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} is a managed table and can't name the store at {path}")
-    root, _, name = path.rpartition("/")
-    scratch, written = staging_path(root, name), f"{table}_{uuid.uuid4().hex}"
-    try:
-        write_bucketed(df, written, scratch, buckets, keys)
-        swap_in(spark, scratch, path)
-    finally:
-        # Both tables are external: only their declarations go, not their files.
-        spark.sql(f"DROP TABLE IF EXISTS {written}")
-        remove_own_folder(spark, scratch)
-    if declared:
-        spark.sql(f"DROP TABLE {table}")
-
-
 def read_bucketed(
     spark: SparkSession, table: str, path: str, schema: T.StructType, buckets: int, keys: Sequence[str]
 ) -> DataFrame:

@@ -146,43 +146,63 @@ def test_late_changes_split_a_hot_record_over_chunks(spark):
 
 def test_interrupted_merge_leaves_the_store_readable(spark, sf_small, scratch, monkeypatch):
     from carestat.plans import jobs as J
-    from carestat.sources import storage as S
+    from carestat.sources import merged as store
 
     facts, updates = J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)
     early = updates.filter("change_id % 2 = 0")
-    stored = J.merge_into_store(spark, facts, early, "store_b", f"{scratch}/b", buckets=4)
-    before = sorted_rows(stored)
+    before = sorted_rows(store.merge_into_store(spark, scratch, early, facts, buckets=4))
 
     def stop(*_):
-        raise OSError("stopped in the final step")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(S, "swap_in", stop)
-        with pytest.raises(OSError, match="final step"):
-            J.merge_into_store(spark, stored, updates, "store_b", f"{scratch}/b", buckets=4)
-    assert sorted_rows(stored) == before
-    again = J.merge_into_store(spark, stored, updates, "store_b", f"{scratch}/b", buckets=8)
+        raise OSError("stopped")
+
+    # The merge stops before its rows are written, or with all of them written but not yet current.
+    for owner, step in ((store, "write_bucketed"), (store.VersionStore, "publish")):
+        with monkeypatch.context() as patched:
+            patched.setattr(owner, step, stop)
+            with pytest.raises(OSError, match="stopped"):
+                store.merge_into_store(spark, scratch, updates)
+        assert sorted_rows(store.read_merged(spark, scratch)) == before
+    again = store.merge_into_store(spark, scratch, updates)
     assert sorted_rows(again) == sorted_rows(C.apply_updates(C.apply_updates(facts, early), updates))
 
 
 def test_daily_merge_reads_the_store_in_place(spark, sf_small, scratch):
     from carestat.plans import jobs as J
-    from carestat.sources import storage as S
-    from carestat.spec import PERIOD_SCHEMA
+    from carestat.sources import merged as store
 
     facts, updates = J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)
-    stored = J.merge_into_store(spark, facts, updates, "store_a", f"{scratch}/a", buckets=16)
+    stored = store.merge_into_store(spark, scratch, updates, facts, buckets=16)
     assert sorted_rows(stored) == sorted_rows(C.apply_updates(facts, updates))
 
     # The next merge starts from the stored, bucketed tables: the facts side is not shuffled.
-    again = S.read_bucketed(spark, "store_a", f"{scratch}/a", PERIOD_SCHEMA, 16, C.RECORD_KEYS)
-    merged = C.apply_updates(again.select(*stored.columns), updates)
+    named, _, _ = store._parts(spark, scratch)
+    merged = C.apply_updates(named, updates)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = merged._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     below_join = plan.split("LeftAnti", 1)[1].splitlines()
-    to_scan = below_join[: next(i for i, line in enumerate(below_join) if "store_a" in line) + 1]
+    to_scan = below_join[: next(i for i, line in enumerate(below_join) if "records_" in line) + 1]
     assert not any("Exchange" in line for line in to_scan)
-    assert sorted_rows(merged) == sorted_rows(stored)
+
+
+def test_rows_without_a_record_id_are_spread_and_left_alone(spark, scratch):
+    from carestat.sources import merged as store
+    from carestat.sources.versions import VersionStore
+
+    rows = [fact("2025", f"p{i}", 1, "9", "C1", True, INC, doc("1"), None if i % 10 else f"h{i}") for i in range(3000)]
+    facts = facts_frame(spark, rows)
+    # Adaptive execution would join such small files to one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.merge_into_store(spark, scratch, updates_frame(spark, [change(1, "D", "2025", 1, "h10")]), facts, buckets=4)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    versions = VersionStore(spark, scratch)
+    before = versions.versions()[1]
+    assert len(spark.read.parquet(before["unnamed"]).inputFiles()) > 1
+    merged = store.merge_into_store(spark, scratch, updates_frame(spark, [change(2, "D", "2025", 2, "h20")]))
+    after = versions.versions()[2]
+    assert after["unnamed"] == before["unnamed"] and after["records"] != before["records"]
+    assert merged.count() == 2998

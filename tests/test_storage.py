@@ -15,23 +15,25 @@ from carestat.plans import jobs as J
 from carestat.plans import reports as R
 from carestat.sources import lake as L
 from carestat.sources import storage as S
+from carestat.sources.versions import VersionStore, publish_builds
 
 
 def test_failed_build_keeps_the_previous_mart(spark, golden, scratch):
+    store = VersionStore(spark, scratch)
     good = {"category": lambda: M.category_mart(golden), "total": lambda: M.total_mart(golden)}
-    first = {r.mart: r for r in S.store_builds(spark, good, scratch, ["category", "total"]).collect()}
+    first = {r.mart: r for r in publish_builds(store, good, ["category", "total"]).collect()}
     assert first["category"].written and first["category"].rows == 10 and first["category"].bytes > 0
-    before = sorted_rows(spark.read.parquet(f"{scratch}/category"))
+    before = sorted_rows(*store.read("category"))
 
     # An eligible row whose count is not an integer makes the category build fail.
     broken = golden.unionByName(facts_frame(spark, [fact("2025", "z", 1, "9", "C9", True, INC, doc("2.5"))]))
     builds = {"category": lambda: M.category_mart(broken), "total": lambda: M.total_mart(golden)}
-    second = {r.mart: r for r in S.store_builds(spark, builds, scratch, ["category", "total"]).collect()}
+    second = {r.mart: r for r in publish_builds(store, builds, ["category", "total"]).collect()}
     assert not second["category"].written and second["category"].rows is None
     assert "2.5" in second["category"].error
     assert second["total"].written and second["total"].rows == 2
-    assert sorted_rows(spark.read.parquet(f"{scratch}/category")) == before
-    assert glob.glob(f"{scratch}/_staging/*") == []
+    assert sorted_rows(*store.read("category")) == before
+    assert len(glob.glob(f"{scratch}/*-*")) == 3  # nothing is left of the failed build
 
 
 def test_refresh_marts_stores_all_three(spark, sf_small, scratch):
@@ -43,10 +45,10 @@ def test_refresh_marts_stores_all_three(spark, sf_small, scratch):
         assert status[name].written and status[name].error is None
         assert status[name].rows == mart.count()
         assert status[name].seconds > 0 and status[name].bytes > 0
-        assert sorted_rows(spark.read.parquet(f"{scratch}/{name}")) == sorted_rows(mart)
+        assert sorted_rows(*VersionStore(spark, scratch).read(name)) == sorted_rows(mart)
     again = {r.mart: r.rows for r in J.refresh(spark, sf_small, scratch, ["quarter"], validate=True).collect()}
     assert again == {"quarter": status["quarter"].rows}
-    assert spark.read.parquet(f"{scratch}/validation").count() == 18
+    assert VersionStore(spark, scratch).read("validation")[0].count() == 18
 
 
 def test_report_records_keep_null_fields(spark, golden, scratch):
@@ -115,16 +117,6 @@ def test_lake_refresh_empties_folders_that_lose_all_rows(spark, scratch):
     assert L.read_lake(spark, scratch, year="2026", service="C", months=[1]).count() == 0
 
 
-def test_a_failed_swap_brings_the_old_version_back(spark, scratch):
-    S.write_table(spark.range(3), f"{scratch}/mart")
-    with pytest.raises(Exception):
-        S.swap_in(spark, f"{scratch}/missing", f"{scratch}/mart")
-    assert spark.read.parquet(f"{scratch}/mart").count() == 3
-    S.write_table(spark.range(5), f"{scratch}/new")
-    S.swap_in(spark, f"{scratch}/new", f"{scratch}/mart")
-    assert spark.read.parquet(f"{scratch}/mart").count() == 5
-
-
 @pytest.mark.parametrize("code", [" 1", "%1", "С1", "+1"])
 def test_a_folder_that_loses_its_last_row_is_emptied(spark, scratch, code):
     facts = facts_frame(spark, [fact("2025", "p1", 1, "9", code, True, INC, doc("1"), "r1"), fact("2025", "p2", 13, "9", "C1", True, INC, doc("1"), "r2")])
