@@ -14,11 +14,13 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestat.operators import care as CA
 from carestat.operators import changes as C
 from carestat.operators import marts as M
 from carestat.operators import quality as Q
 from carestat.operators import trends as TR
 from carestat.operators.eligibility import eligible
+from carestat.operators.history import figures_history
 from carestat.operators.reporting import reporting_rows
 from carestat.plans import reports as R
 from carestat.session import fresh_dir
@@ -278,6 +280,29 @@ def quarter_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.quarter_restatement(facts_of(spark, data_dir), updates_of(spark, data_dir))
 
 
+def figures_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and services per year and category as they stood at the start of each month."""
+    return figures_history(facts_of(spark, data_dir), updates_of(spark, data_dir))
+
+
+# Care ----------------------------------------------------------------------------
+
+
+def clinician_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatments, distinct patients and services of each clinician per year."""
+    return CA.clinician_workload(facts_of(spark, data_dir))
+
+
+def diagnosis_followup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months from a patient's first consultation to the next diagnosis."""
+    return CA.diagnosis_followup(facts_of(spark, data_dir))
+
+
+def reused_medical_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medical records behind more than one reported treatment, with their patients and facilities."""
+    return CA.reused_medical_records(facts_of(spark, data_dir))
+
+
 # Data quality -------------------------------------------------------------------
 
 
@@ -500,6 +525,24 @@ facts AS (
 """ + M.GRAIN_MARTS_SQL.removeprefix(M.PERIODS_CTE)
 
 
+# DuckDB SQL stating the typed rows that reports read.
+REPORTING_TABLE_SQL = DAILY_REFRESH_SQL.partition("eligible_facts AS (")[0].rstrip().rstrip(",") + """
+SELECT year, hash_id, patient_id, edrpou, service_number, left(service_number, 1) AS category,
+       CASE WHEN report_month BETWEEN 1 AND 12 AND report_month = floor(report_month) THEN CAST(report_month AS INTEGER) END AS month,
+       CASE WHEN report_month IN (1, 2, 3) THEN 'Q1' WHEN report_month IN (4, 5, 6) THEN 'Q2'
+            WHEN report_month IN (7, 8, 9) THEN 'Q3' ELSE 'Q4' END AS quarter,
+       CAST(count_text AS INTEGER) AS services, is_payed
+FROM facts WHERE packet_number = '9' AND is_correct AND comment_text = 'Пацієнт включений до звіту'
+"""
+
+
+# DuckDB SQL stating the marts of both published versions, the first one current.
+MART_ROLLBACK_SQL = "".join(
+    f"{head}SELECT {number} AS version, {number == 1} AS current, * FROM ({sql.strip()})"
+    for number, head, sql in ((1, "", M.GRAIN_MARTS_SQL), (2, "\nUNION ALL\n", C.MERGED_PERIODS_CTE + M.GRAIN_MARTS_SQL.removeprefix(M.PERIODS_CTE)))
+)
+
+
 # DuckDB SQL stating the same status rows: every mart stored, with its row count.
 REFRESH_MARTS_SQL = (
     M.MART_ROWS_SQL
@@ -574,6 +617,7 @@ def quarter_mart_from_lake_job(spark: SparkSession, data_dir: str, out_dir: str
 
 def refresh_lake_year(spark: SparkSession, root: str, updates: DataFrame, year: str) -> None:
     """Replaces one year of the lake by its rows after the change feed; rerunning changes nothing."""
+    L.finish_swaps(spark, root)
     current = L.read_lake(spark, root, year=year)
     merged = C.apply_updates(current, updates.filter(F.col("year") == F.lit(year)))
     L.replace_lake_year(spark, merged, root, year)

@@ -8,15 +8,17 @@ non-month value lands in Spark's default partition folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestat.functions.expressions import category_of, whole_month
+from carestat.functions.literals import literal_frame
 from carestat.operators.changes import MERGED_PERIODS_CTE
-from carestat.sources.storage import path_exists
+from carestat.sources.storage import path_exists, remove_own_folder
 from carestat.spec import FACT_COLUMNS, FACT_FIELDS, PERIOD_COLUMNS
 
 LAKE_SCHEMA = T.StructType(
@@ -54,9 +56,13 @@ def write_lake(df: DataFrame, root: str) -> None:
     Only the folders present in ``df`` are replaced (dynamic partition
     overwrite); other folders keep their files.
     """
+    _replace_folders(_with_folders(df.select(*PERIOD_COLUMNS)), root)
+
+
+def _replace_folders(rows: DataFrame, root: str) -> None:
+    """Writes rows that have their folder columns, replacing the folders they name."""
     (
-        _with_folders(df.select(*PERIOD_COLUMNS))
-        .select(*FACT_COLUMNS, "year", "service", "month")
+        rows.select(*FACT_COLUMNS, "year", "service", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "service", "month")
@@ -102,59 +108,86 @@ def folders_of(spark: SparkSession, root: str, folders: DataFrame | None = None,
     return {(r["year"], r["service"], r["month"]): r["folder"] for r in listed.collect()}
 
 
+SWAP_SCHEMA = T.StructType([T.StructField("swap", T.StringType()), T.StructField("done", T.BooleanType())])
+EMPTIED_SCHEMA = T.StructType([T.StructField("folder", T.StringType())])
+
+
 def overwrite_folders(spark: SparkSession, rows: DataFrame, root: str, replaced: dict) -> None:
-    """Writes ``rows`` (year and 13 columns) with dynamic partition overwrite, then empties every
-    folder in ``replaced`` that received no rows.
-
-    The write may read the folders it replaces: Spark writes to a staging
-    area and swaps folders only at commit. Folders that get no rows would
-    keep their old files under a dynamic overwrite; the written folders are
-    collected by an observation (one entry per folder) and the rest of
-    ``replaced`` is overwritten empty.
+    """Writes ``rows`` (year and 13 columns) to their folders and empties the others in ``replaced``.
+
+    Spark replaces folders one after the other, so a stop midway would lose rows that are only read
+    from the lake itself. The new content is therefore written beside the tree first and entered in
+    a journal. :func:`finish_swaps` completes what a stop has interrupted.
     """
-    written = Observation("lake_folders")
-    folder_key = F.struct(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in FOLDER_KEYS])
-    observed = _with_folders(rows.select(*PERIOD_COLUMNS)).observe(
-        written, F.collect_set(folder_key).alias("folders")
-    )
-    (
-        observed.select(*FACT_COLUMNS, "year", "service", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "service", "month")
-        .parquet(root)
-    )
-    filled = {(f["year"], f["service"], f["month"]) for f in written.get["folders"]}
+    swap = uuid.uuid4().hex
+    staged = f"{root}/_swaps/{swap}"
+    write_lake(rows, f"{staged}/rows")
+    filled = set()
+    if path_exists(spark, f"{staged}/rows"):
+        keys = folder_keys(spark.read.schema(LAKE_SCHEMA).parquet(f"{staged}/rows")).collect()
+        filled = {(key["year"], key["service"], key["month"]) for key in keys}
+    emptied = [(folder,) for key, folder in replaced.items() if key not in filled]
+    literal_frame(spark, emptied, EMPTIED_SCHEMA).write.parquet(f"{staged}/emptied")
+    _enter(spark, root, swap, done=False)
+    _swap(spark, root, swap)
+    remove_own_folder(spark, staged)
+
+
+def _enter(spark: SparkSession, root: str, swap: str, done: bool) -> None:
+    literal_frame(spark, [(swap, done)], SWAP_SCHEMA).write.mode("append").parquet(f"{root}/_swaps/journal")
+
+
+def _swap(spark: SparkSession, root: str, swap: str) -> None:
+    """Puts staged content in its place. Doing it again changes nothing."""
+    staged = f"{root}/_swaps/{swap}"
+    if path_exists(spark, f"{staged}/rows"):
+        rows = spark.read.schema(LAKE_SCHEMA).parquet(f"{staged}/rows")
+        # Staged files have their final size and folder, so nothing is shuffled.
+        _replace_folders(rows, root)
     empty = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_FIELDS])
-    for key, folder in replaced.items():
-        if key not in filled:
-            empty.write.mode("overwrite").parquet(folder)
+    for row in spark.read.schema(EMPTIED_SCHEMA).parquet(f"{staged}/emptied").collect():
+        empty.write.mode("overwrite").parquet(row["folder"])
+    _enter(spark, root, swap, done=True)
 
 
-def replace_lake_year(spark: SparkSession, df: DataFrame, root: str, year: str) -> None:
-    """Makes ``year``'s folders hold exactly the rows of ``df`` for that year; other years stay.
+def finish_swaps(spark: SparkSession, root: str) -> int:
+    """Completes the folder swaps that a stop has interrupted; returns how many there were.
 
-    One dynamic partition overwrite writes every folder that gets rows;
-    folders of the year left without rows are emptied.
+    Every function that rewrites folders calls this first. The staged files of such swaps stay under
+    ``_swaps``, which readers of the lake ignore.
     """
+    journal = f"{root}/_swaps/journal"
+    if not path_exists(spark, journal):
+        return 0
+    entries = spark.read.schema(SWAP_SCHEMA).parquet(journal)
+    # One writer at a time, so at most one swap is open.
+    opened = entries.groupBy("swap").agg(F.max("done").alias("done")).where("NOT done").collect()
+    for row in opened:
+        _swap(spark, root, row["swap"])
+    return len(opened)
+
+
+def replace_lake_year(spark: SparkSession, df: DataFrame, root: str, year: str) -> None:
+    """Makes ``year``'s folders hold exactly the rows of ``df`` for that year; other years stay."""
+    finish_swaps(spark, root)
     before = folders_of(spark, root, year=year)
     overwrite_folders(spark, df.filter(F.col("year") == F.lit(year)), root, before)
 
 
-def replace_records(spark: SparkSession, root: str, keys: DataFrame, merged: DataFrame) -> None:
+def replace_records(spark: SparkSession, root: str, keys: DataFrame, before: DataFrame, merged: DataFrame) -> None:
     """Replaces, in the lake, every row of the records in ``keys`` (year, hash_id) by ``merged``.
 
-    Only the folders that hold those records now, or receive their merged
-    rows, are read and rewritten. Replaying the same call leaves the same
-    tree, because the records' rows are replaced whatever they were.
+    ``before`` holds the records' rows as the lake has them, which tells their folders without a
+    search. Only those folders, and the ones that receive merged rows, are read and rewritten.
+    Replaying the same call leaves the same tree.
     """
-    tree = spark.read.schema(LAKE_SCHEMA).parquet(root)
-    old = tree.join(keys, ["year", "hash_id"], "left_semi").select(*FOLDER_KEYS)
-    new = merged.select(
-        "year", category_of("service_number").alias("service"), month_folder("report_month").alias("month")
-    )
-    folders = folder_keys(old.unionByName(new)).persist()
+    finish_swaps(spark, root)
+    rows = before.select(*PERIOD_COLUMNS).unionByName(merged.select(*PERIOD_COLUMNS))
+    folders = folder_keys(
+        rows.select("year", category_of("service_number").alias("service"), month_folder("report_month").alias("month"))
+    ).persist()
     try:
+        tree = spark.read.schema(LAKE_SCHEMA).parquet(root)
         replaced = folders_of(spark, root, folders)
         kept = in_folders(tree, folders).join(keys, ["year", "hash_id"], "left_anti").select(*PERIOD_COLUMNS)
         overwrite_folders(spark, kept.unionByName(merged.select(*PERIOD_COLUMNS)), root, replaced)

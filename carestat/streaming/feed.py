@@ -26,22 +26,25 @@ yearly tables under one root folder:
     per micro-batch, the change in (rows, services) at the patient grain of
     the quarter mart caused by the records whose deciding change moved.
     It is computed once per batch id, before the batch's changes are stored, and kept.
+``base_grain/`` and ``compacted/v=<id>/``
+    the patient grain of the base tables, and compacted grains that fold in
+    every delta up to batch ``id`` (listed in ``compactions/`` once complete).
+``partial_marts/batch=<id>/`` and ``quarter_mart/``
+    the grain is stored by a hash ``part`` of the patient. No patient is in two
+    parts, so the patients of a group add up over them. A batch recounts only the
+    parts of its own patients (those whose row count is positive) and the mart is
+    the sum of the latest count of each part.
+
 An optional partitioned lake (``lake_root``) is kept current too: after
 each batch the batch's records are replaced there by their merged rows,
 rewriting only the folders they leave or enter.
 
-``base_grain/``, ``compacted/v=<id>/`` and ``quarter_mart/``
-    the patient grain of the base tables; compacted grains that fold in
-    every delta up to batch ``id`` (listed in ``compactions/`` once
-    complete); and the mart rebuilt after every batch from the latest grain
-    plus the later deltas: exact distinct patients per group are the
-    patients whose row count there is positive.
-
 The stored tables are ``base`` merged with these changes (:func:`stored_tables`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +62,7 @@ from carestat.spec import (
     FACT_FIELDS,
     PERIOD_COLUMNS,
     PERIOD_SCHEMA,
+    QUARTER_MART_SCHEMA,
     UPDATE_SCHEMA,
     ReportSpec,
 )
@@ -88,8 +92,12 @@ GRAIN_SCHEMA = T.StructType(
         T.StructField("patient_id", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("services", T.LongType()),
+        T.StructField("part", T.IntegerType()),
     ]
 )
+DELTA_SCHEMA = T.StructType([*GRAIN_SCHEMA.fields, T.StructField("batch", T.LongType())])
+#: Groups of one part of the patients. A part without any group has one row without a year.
+PARTIAL_SCHEMA = T.StructType([*QUARTER_MART_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("part", T.IntegerType())])
 #: Changes as each batch stores them.
 CHANGES_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("batch", T.LongType())])
 
@@ -176,17 +184,12 @@ def contributions(rows: DataFrame, sign: int, spec: ReportSpec = DEFAULT_SPEC) -
     )
 
 
-def grain_columns(df: DataFrame) -> DataFrame:
-    """The patient-grain columns of ``df`` with their declared types (drops the batch folder column)."""
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in GRAIN_SCHEMA.fields])
-
-
-def mart_from_grain(grain: DataFrame) -> DataFrame:
-    """Quarter mart from signed grain rows: a patient counts where its row total is positive."""
-    totals = grain.groupBy(*GRAIN_KEYS).agg(
+def counted_parts(grain: DataFrame) -> DataFrame:
+    """Patients and services of each group and part; a patient counts where its rows add up to more than 0."""
+    totals = grain.groupBy("part", *GRAIN_KEYS).agg(
         F.sum("rows").alias("rows"), F.sum("services").alias("services")
     ).filter(F.col("rows") > 0)
-    return totals.groupBy(*QUARTER_KEYS).agg(
+    return totals.groupBy("part", *QUARTER_KEYS).agg(
         F.count("patient_id").alias("patients"),
         F.coalesce(F.sum("services"), F.lit(0)).cast("long").alias("services"),
     )
@@ -254,8 +257,9 @@ class ChangeApplier:
                 .parquet(self.path("base"))
             )
         if self.keep_mart and not committed(self.spark, self.path("base_grain")):
-            contributions(self.base(), 1, self.spec).write.mode("overwrite").parquet(self.path("base_grain"))
+            self._write_grain(contributions(self.base(), 1, self.spec), self.path("base_grain"))
         if self.keep_mart and not committed(self.spark, self.path("quarter_mart")):
+            self._count_parts(range(self.buckets), -1)
             self.refresh_mart()
         if self.lake_root and not committed(self.spark, self.path("lake_exported")):
             # A dynamic partition overwrite leaves no marker at the lake root, so the
@@ -268,14 +272,19 @@ class ChangeApplier:
     def base(self) -> DataFrame:
         return self.spark.read.schema(BASE_SCHEMA).parquet(self.path("base"))
 
-    def state(self) -> DataFrame:
-        """The deciding change of each changed record, from the folded changes and the batches since."""
-        upto = self._last_recorded("foldings")
+    def state(self, before: int | None = None) -> DataFrame:
+        """The deciding change of each changed record, from the folded changes and the batches since.
+
+        With ``before``, as it was when the batch of that id began.
+        """
+        upto = self._last_recorded("foldings", before)
         parts = [literal_frame(self.spark, [], STATE_SCHEMA)]
         if upto is not None:
             parts.append(self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path('folded')}/v={upto}"))
         if path_exists(self.spark, self.path("changes")):
             later = self.spark.read.schema(CHANGES_SCHEMA).parquet(self.path("changes"))
+            if before is not None:
+                later = later.filter(F.col("batch") < F.lit(before))
             parts.append(later.filter(F.col("batch") > F.lit(-1 if upto is None else upto)).drop("batch"))
         # The keys stay plain columns, so a filter on year and bucket prunes the folders read.
         keys = ["year", "bucket", "hash_id"]
@@ -296,11 +305,14 @@ class ChangeApplier:
         folded.partitionBy("year", "bucket").parquet(f"{self.path('folded')}/v={upto}")
         self._record("foldings", upto)
 
-    def _last_recorded(self, name: str) -> int | None:
-        """Last batch id recorded under ``name``, if any."""
+    def _last_recorded(self, name: str, before: int | None = None) -> int | None:
+        """Last batch id recorded under ``name``, if any, optionally only ids below ``before``."""
         if not path_exists(self.spark, self.path(name)):
             return None
-        upto = self.spark.read.schema(COMPACTION_SCHEMA).parquet(self.path(name)).agg(F.max("upto")).first()[0]
+        recorded = self.spark.read.schema(COMPACTION_SCHEMA).parquet(self.path(name))
+        if before is not None:
+            recorded = recorded.filter(F.col("upto") < F.lit(before))
+        upto = recorded.agg(F.max("upto")).first()[0]
         return None if upto is None else int(upto)
 
     def _record(self, name: str, upto: int) -> None:
@@ -310,24 +322,23 @@ class ChangeApplier:
         """Last batch id folded into a complete compacted grain, if any."""
         return self._last_recorded("compactions")
 
-    def deltas(self, after: int | None = None) -> DataFrame | None:
-        """Per-batch deltas, optionally only those of batches after ``after``."""
+    def _write_grain(self, grain: DataFrame, path: str) -> None:
+        """Stores grain rows by part of the patients."""
+        with_part = grain.withColumn("part", bucket_of("patient_id", self.buckets)).hint("rebalance", "part")
+        with_part.select(*GRAIN_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("part").parquet(path)
+
+    def deltas(self) -> DataFrame:
+        """The deltas of all batches."""
         if not path_exists(self.spark, self.path("deltas")):
-            return None
-        deltas = self.spark.read.parquet(self.path("deltas"))
-        if after is not None:
-            deltas = deltas.filter(F.col("batch") > F.lit(after))
-        return deltas
+            return literal_frame(self.spark, [], DELTA_SCHEMA)
+        return self.spark.read.schema(DELTA_SCHEMA).parquet(self.path("deltas"))
 
     def grain(self) -> DataFrame:
         """Signed patient-grain rows whose sum is the current grain: latest base plus later deltas."""
         upto = self.compacted_upto()
         base = self.path("base_grain") if upto is None else f"{self.path('compacted')}/v={upto}"
-        parts = [self.spark.read.schema(GRAIN_SCHEMA).parquet(base)]
-        deltas = self.deltas(upto)
-        if deltas is not None:
-            parts.append(grain_columns(deltas))
-        return reduce(DataFrame.unionByName, parts)
+        later = self.deltas().filter(F.col("batch") > F.lit(-1 if upto is None else upto)).drop("batch")
+        return self.spark.read.schema(GRAIN_SCHEMA).parquet(base).unionByName(later)
 
     def compact(self) -> int | None:
         """Folds every committed delta into a new compacted grain; returns its last batch id.
@@ -336,30 +347,42 @@ class ChangeApplier:
         ``compactions/``, so an interrupted compaction is simply ignored and
         readers never see a half-written grain.
         """
-        deltas = self.deltas()
-        if deltas is None:
-            return self.compacted_upto()
-        upto = deltas.agg(F.max("batch")).first()[0]
+        upto = self.deltas().agg(F.max("batch")).first()[0]
         if upto is None or upto == self.compacted_upto():
             return self.compacted_upto()
-        totals = self._grain_upto(int(upto)).groupBy(*GRAIN_KEYS).agg(F.sum("rows").alias("rows"), F.sum("services").alias("services"))
-        totals.filter(F.col("rows") != 0).write.mode("overwrite").parquet(f"{self.path('compacted')}/v={upto}")
+        totals = self.grain().groupBy(*GRAIN_KEYS).agg(F.sum("rows").alias("rows"), F.sum("services").alias("services"))
+        self._write_grain(totals.filter(F.col("rows") != 0), f"{self.path('compacted')}/v={upto}")
         self._record("compactions", int(upto))
         return int(upto)
 
-    def _grain_upto(self, upto: int) -> DataFrame:
-        """Latest compacted grain plus the deltas after it, up to batch ``upto``."""
-        previous = self.compacted_upto()
-        base = self.path("base_grain") if previous is None else f"{self.path('compacted')}/v={previous}"
-        parts = [self.spark.read.schema(GRAIN_SCHEMA).parquet(base)]
-        deltas = self.deltas(previous)
-        if deltas is not None:
-            deltas = deltas.filter(F.col("batch") <= F.lit(upto))
-            parts.append(grain_columns(deltas))
-        return reduce(DataFrame.unionByName, parts)
+    def partial_marts(self, before: int | None = None) -> DataFrame:
+        """The latest count of each part of the patients, optionally only those of batches below ``before``."""
+        stored = self.spark.read.schema(PARTIAL_SCHEMA).parquet(self.path("partial_marts"))
+        # A whole count of all parts makes the ones before it needless.
+        whole = self._last_recorded("whole_counts", before)
+        stored = stored.filter(F.col("batch") >= F.lit(-1 if whole is None else whole))
+        if before is not None:
+            stored = stored.filter(F.col("batch") < F.lit(before))
+        latest = stored.groupBy("part").agg(F.max("batch").alias("batch"))
+        return stored.join(latest, ["part", "batch"], "left_semi")
+
+    def _count_parts(self, parts: Sequence[int], batch_id: int, whole: bool = False) -> None:
+        """Counts the given parts of the patients anew; with ``whole``, stores the other parts along."""
+        schema = T.StructType([T.StructField("part", T.IntegerType())])
+        counted = counted_parts(self.grain().filter(F.col("part").isin(*parts)))
+        # A part that has lost its last patient still has to replace its count before.
+        rows = literal_frame(self.spark, [(part,) for part in parts], schema).unionByName(counted, allowMissingColumns=True)
+        if whole:
+            rows = rows.unionByName(self.partial_marts(batch_id).filter(~F.col("part").isin(*parts)).drop("batch"))
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path('partial_marts')}/batch={batch_id}")
+        if whole:
+            self._record("whole_counts", batch_id)
 
     def refresh_mart(self) -> None:
-        mart_from_grain(self.grain()).write.mode("overwrite").parquet(self.path("quarter_mart"))
+        """Stores the quarter mart: the sum of the latest counts, a few rows for each part."""
+        mart = self.partial_marts().filter(F.col("year").isNotNull()).groupBy(*QUARTER_KEYS)
+        mart = mart.agg(F.sum("patients").alias("patients"), F.sum("services").alias("services"))
+        mart.write.mode("overwrite").parquet(self.path("quarter_mart"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Applies one micro-batch; safe to run again for the same ``batch_id``."""
@@ -381,7 +404,7 @@ class ChangeApplier:
             old_state = self.state().filter(in_touched)
             delta_dir = f"{self.path('deltas')}/batch={batch_id}"
             if self.keep_mart and not committed(self.spark, delta_dir):
-                self._delta(decided, old_state, in_touched).write.mode("overwrite").parquet(delta_dir)
+                self._write_grain(self._delta(decided, old_state, in_touched), delta_dir)
             # A batch only ever writes its own folder, so a stop loses no earlier change.
             (
                 decided.select(*STATE_SCHEMA.fieldNames())
@@ -396,21 +419,27 @@ class ChangeApplier:
             if self.keep_mart:
                 if folds:
                     self.compact()
+                changed = self.deltas().filter(F.col("batch") == F.lit(batch_id)).select("part").distinct().collect()
+                self._count_parts([row["part"] for row in changed], batch_id, whole=bool(folds))
                 self.refresh_mart()
             if self.lake_root:
-                self._refresh_lake(decided.select(*RECORD_KEYS), in_touched)
+                self._refresh_lake(decided.select(*RECORD_KEYS), in_touched, batch_id)
         finally:
             decided.unpersist()
 
-    def _refresh_lake(self, keys: DataFrame, in_touched: Column) -> None:
+    def _refresh_lake(self, keys: DataFrame, in_touched: Column, batch_id: int) -> None:
         """Replaces the batch's records in the partitioned lake by their merged rows.
 
-        The merged rows come from the base and the applied changes, not from
-        the lake, so a replayed batch writes the same folders again.
+        The rows before and after the batch come from the base and the applied changes, which are
+        stored by record, so the lake is not searched for them and a replayed batch writes the same
+        folders again.
         """
         base = self.base().filter(in_touched).join(keys, RECORD_KEYS, "left_semi")
-        state = self.state().filter(in_touched).join(keys, RECORD_KEYS, "left_semi")
-        replace_records(self.spark, self.lake_root, keys, merge_decided(base, state))
+        before, after = (
+            merge_decided(base, state.filter(in_touched).join(keys, RECORD_KEYS, "left_semi"))
+            for state in (self.state(before=batch_id), self.state())
+        )
+        replace_records(self.spark, self.lake_root, keys, before, after)
 
     def _delta(self, decided: DataFrame, old_state: DataFrame, in_touched: Column) -> DataFrame:
         """Grain change caused by the records whose deciding change moves in this batch."""

@@ -10,10 +10,12 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from carestat.operators import care as CA
 from carestat.operators import changes as C
 from carestat.operators import marts as M
 from carestat.operators import quality as Q
 from carestat.operators import trends as TR
+from carestat.operators.history import FIGURES_HISTORY_SQL
 from carestat.plans import jobs as J
 from carestat.plans import reports as R
 from carestat.sources import lake as L
@@ -76,6 +78,12 @@ CASES = {
     "year_to_date": (J.year_to_date_job, TR.YEAR_TO_DATE_SQL),
     "volume_drivers": (J.volume_drivers_job, TR.VOLUME_DRIVERS_SQL),
     "quarter_restatement": (J.quarter_restatement_job, TR.QUARTER_RESTATEMENT_SQL),
+    "mart_rollback": (J.mart_rollback_job, J.MART_ROLLBACK_SQL),
+    "reporting_table": (J.reporting_table_job, J.REPORTING_TABLE_SQL),
+    "figures_history": (J.figures_history_job, FIGURES_HISTORY_SQL),
+    "clinician_workload": (J.clinician_workload_job, CA.CLINICIAN_WORKLOAD_SQL),
+    "diagnosis_followup": (J.diagnosis_followup_job, CA.DIAGNOSIS_FOLLOWUP_SQL),
+    "reused_medical_records": (J.reused_medical_records_job, CA.REUSED_MEDICAL_RECORDS_SQL),
     "lake_check": (J.lake_check_job, TR.FOLDER_DIFFERENCES_SQL),
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import json
+import shutil
 
 import pytest
 from conftest import INC, doc, fact, facts_frame, sorted_rows
@@ -139,3 +140,29 @@ def test_cards_follow_replaced_tables(spark, scratch):
     stored = J.kpi_grid_job(spark, scratch, f"{scratch}/marts")
     assert stored.collect() == J.kpi_grid_job(spark, scratch).collect()
     assert not [f for f in stored.inputFiles() if "treatments_" in f]
+
+
+@pytest.mark.parametrize("step", ["_swap", "_replace_folders", "_enter"])
+def test_an_interrupted_lake_rewrite_is_finished_by_the_next(spark, sf_small, scratch, monkeypatch, step):
+    facts, updates = J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)
+    L.write_lake(facts, scratch)
+    calls, real = [], getattr(L, step)
+
+    def stop(*args, **options):
+        calls.append(args)
+        # Staging the rows uses the first call of _replace_folders, and the journal that of _enter.
+        if len(calls) == (1 if step == "_swap" else 2):
+            if step == "_replace_folders":  # half of the folders are gone, as after a stop in the commit
+                for folder in glob.glob(f"{scratch}/year=2026/service=[CL]"):
+                    shutil.move(folder, f"{scratch}/_lost-{folder[-1]}")
+            raise OSError("stopped")
+        return real(*args, **options)
+
+    monkeypatch.setattr(L, step, stop)
+    with pytest.raises(OSError, match="stopped"):
+        J.refresh_lake_year(spark, scratch, updates, "2026")
+    monkeypatch.undo()
+    J.refresh_lake_year(spark, scratch, updates, "2026")
+    expected = facts.where("year = '2025'").unionByName(C.apply_updates(facts, updates).where("year = '2026'"))
+    assert sorted_rows(L.read_lake(spark, scratch)) == sorted_rows(expected)
+    assert L.finish_swaps(spark, scratch) == 0

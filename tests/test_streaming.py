@@ -142,3 +142,25 @@ def test_lake_follows_the_stream_across_a_restart(spark, sf_small, scratch, feed
     assert sorted_rows(L.read_lake(spark, f"{scratch}/lake")) == expected
     applier.apply_batch(J.updates_of(spark, sf_small), 99)
     assert sorted_rows(L.read_lake(spark, f"{scratch}/lake")) == expected
+
+
+def test_a_batch_recounts_only_its_own_patients(spark, sf_small, scratch):
+    facts, updates = J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)
+    applier = ChangeApplier(spark, f"{scratch}/tables", buckets=16, compact_every=3)
+    applier.prepare(facts)
+    record = updates.filter("op = 'U' AND packet_number = '9' AND is_correct AND patient_id IS NOT NULL").orderBy("change_id").limit(1)
+    rest = updates.join(record, "change_id", "left_anti").select(updates.columns)
+    applied = []
+    for batch, part in enumerate([record.select(updates.columns), rest.filter("change_id % 2 = 0"), rest.filter("change_id % 2 = 1")]):
+        applier.apply_batch(part, batch)
+        applied.append(part)
+        seen = applied[0]
+        for other in applied[1:]:
+            seen = seen.unionByName(other)
+        assert sorted_rows(applier.stored_mart()) == sorted_rows(M.quarter_mart(C.apply_updates(facts, seen)))
+    counted = spark.read.parquet(f"{scratch}/tables/partial_marts")
+    parts = {row.batch: row.parts for row in counted.groupBy("batch").agg(F.count_distinct("part").alias("parts")).collect()}
+    # One record has a patient before and one after the change. The last batch folds and stores all parts.
+    assert 0 < parts[0] <= 2 and parts[-1] == parts[2] == 16
+    plan = applier.grain().filter("part in (1, 2)")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [part" in plan.replace("isnotnull(part#", "part") or "part#" in plan.split("PartitionFilters")[1]

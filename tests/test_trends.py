@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from conftest import INC, doc, fact, facts_frame, sorted_rows
+from conftest import INC, doc, fact, facts_frame, sorted_rows, updates_frame
 
+from carestat.operators import care as CA
 from carestat.operators import marts as M
 from carestat.operators import quality as Q
 from carestat.operators import trends as TR
+from carestat.operators.history import figures_history
 from carestat.plans import jobs as J
 from carestat.plans import reports as R
+from carestat.sources.versions import VersionStore
 
 
 def test_patients_count_once_in_the_year_to_date(golden):
@@ -74,5 +77,25 @@ def test_rows_are_repeated_only_if_all_columns_agree(spark):
 def test_daily_run_can_be_repeated(spark, sf_small, scratch):
     first = sorted_rows(J.daily_refresh_job(spark, sf_small, scratch))
     assert first == sorted_rows(J.daily_refresh_job(spark, sf_small, scratch))
-    assert spark.read.parquet(f"{scratch}/validation").count() == 2 * len(Q.VALIDATION_RULES)
-    assert spark.read.parquet(f"{scratch}/tables").count() == J.merged_facts(spark, sf_small).count()
+    validation, tables = VersionStore(spark, scratch).read("validation", "tables")
+    assert validation.count() == 2 * len(Q.VALIDATION_RULES)
+    assert tables.count() == J.merged_facts(spark, sf_small).count()
+
+
+def test_history_of_an_empty_feed_has_no_rows(spark, golden):
+    assert figures_history(golden, updates_frame(spark, [])).count() == 0
+
+
+def test_care_reports_on_odd_lists(spark):
+    lists = {"emz_list": ["e1", "e1", None], "performer_list": ["d1", "d1", None]}
+    rows = [
+        fact("2025", "P1", 12, "9", "C01", True, INC, doc("2"), "a", edrpou="1234567", **lists),
+        fact("2025", "P1", 12, "9", "C01", True, INC, doc("2"), "a", edrpou="1234567", **lists),
+        fact("2026", "p1 ", 1, "9", "L01", True, INC, doc("3"), "b", edrpou="01234567", **lists),
+        fact("2026", "p1", 3.5, "9", "L01", True, INC, None, "c", emz_list=[], performer_list=None),
+        fact("2026", None, 1, "9", "C01", True, INC, None, "d"),
+    ]
+    facts = facts_frame(spark, rows)
+    assert sorted_rows(CA.clinician_workload(facts)) == [("2025", "d1", 2, 1, 4), ("2026", "d1", 1, 1, 3)]
+    assert sorted_rows(CA.diagnosis_followup(facts)) == [("2025", 12, 1, 1)]
+    assert sorted_rows(CA.reused_medical_records(facts)) == [("e1", 1, 1, 1, 1)]
