@@ -30,8 +30,10 @@ NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcd
 BREAK, SPACE = 10, 32
 #: Texts are counted together up to so many bytes. A longer text is counted alone.
 BLOCK = 8 << 20
-#: Different suffixes that one sort takes on average.
+#: Different suffixes that one sort takes on average, at most.
 SORTED = 1 << 19
+#: A word that leads a larger share of the suffixes, or too many for half a sort, is routed with the next one.
+SPLIT_SHARE = 1 / 512
 #: Parts into which the phrases of one language are dealt before the best ones are chosen.
 DEALT = 64
 
@@ -209,9 +211,11 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     The phrase of no words counts all words of the language, however few.
     """
     lists, routed = stored(_suffixes(docs, longest), "suffixes"), []
-    buckets = 1 + (lists.agg(F.sum("suffixes")).first()[0] or 0) // SORTED
+    # Each shuffle partition sorts a bucket, or several if one would be too much for its memory.
+    total = lists.agg(F.sum("suffixes")).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + total // SORTED)
     for depth in range(1, longest):
-        long = lists.groupBy("lang", "lead").agg(F.sum("suffixes").alias("all")).where(F.col("all") > SORTED // 2)
+        long = lists.groupBy("lang", "lead").agg(F.sum("suffixes").alias("all")).where(F.col("all") > min(SPLIT_SHARE * total, SORTED / 2))
         long = stored(long.select("lang", "lead"), "long-lists")
         routed.append(lists.join(long, ["lang", "lead"], "left_anti").withColumn("depth", F.lit(depth)))
         lists = stored(_by_next_word(lists.join(long, ["lang", "lead"], "left_semi")), "split-lists")
