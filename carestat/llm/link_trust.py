@@ -23,11 +23,10 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-#: A host with one of these in its name is a seed of distrust.
-BLOCKED_WORDS = ("casino", "porn", "adult", "bets", "spam")
-#: Part of a host's rank that it passes on in each of the steps.
+#: Part of a host's rank that it passes on in each step.
 DAMPING = 0.85
-STEPS = 10
+#: Steps go on until five of them change no rank by more than this.
+SETTLED = 1e-3 * (1 - DAMPING)
 #: A host is blocked from this distrust on, if it has less trust. It is a quarter of a blocked seed's,
 #: which a host has if about 30% of its links lead to such seeds.
 BLOCKED_FROM = 0.25 * (1 - DAMPING)
@@ -76,7 +75,8 @@ def trust_ranks(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """``host`` with its ``trust`` and ``distrust``.
 
     ``seeds`` has ``host`` and ``kind``, ``trust`` or ``distrust``, without repeated rows. Seeds of
-    distrust keep the distrust they start with. They take no trust and so pass none on.
+    distrust keep the distrust they start with. They take no trust and so pass none on. Ranks are
+    passed on until they settle, however long the way from a seed.
     """
     start = stored(seeds.select("kind", "host", F.lit(1 - DAMPING).alias("rank")), "seeds")
     links = links.join(links.groupBy("source").agg((DAMPING / F.count("*")).alias("part")), "source")
@@ -84,34 +84,40 @@ def trust_ranks(links: DataFrame, seeds: DataFrame) -> DataFrame:
     edges = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "part").unionByName(back)
     settled = start.where("kind = 'distrust'").select(F.col("host").alias("next"))
     edges = stored(edges.join(settled, "next", "left_anti"), "host-links")
-    ranks = start
-    for step in range(1, STEPS + 1):
-        moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("part")).alias("rank"))
-        ranks = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % 5 == 0:
-            ranks = ranks.checkpoint()
+    ranks, change = start, 1.0
+    while change > SETTLED:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(5):
+            moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * F.col("part")).alias("rank"))
+            ranks = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint()
+        changed = ranks.join(before, ["kind", "host"], "left").select(F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))).alias("by"))
+        change = changed.agg(F.max("by")).first()[0] or 0.0
     both = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")]
     return ranks.groupBy("host").agg(*both)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, blocked: DataFrame | None = None) -> DataFrame:
     """Allows or blocks each page by the longest fitting rule, or else by its host's rank.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. Returns one row per input row: ``page_id``,
     ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``. Blocked seeds are hosts of
-    whose pages the rules block more than half, and hosts named with one of ``blocked_words``.
-    Trusted seeds are other hosts with more pages that the rules allow than block. A host without
+    whose pages the rules block more than half, and those of the table ``blocked`` (``host``, in
+    lower case), which may have no page. Trusted seeds are other hosts with more pages that the rules allow than block. A host without
     rank is allowed, and so is a url that is null or has no host. Ids may be null or repeated.
     """
     host, path = host_and_path(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"), "html").withColumn("fits", fitting_rule(F.col("host"), F.col("path"), rules))
-    words = "|".join(blocked_words) or "$^"
-    blocked, allowed = (F.count_if(F.coalesce(F.col("fits.verdict") == verdict, F.lit(False))) for verdict in ("block", "allow"))
-    hosts = pages.where("host <> ''").groupBy("host").agg(blocked.alias("blocked"), allowed.alias("allowed"), F.count("*").alias("n"))
-    kind = F.when(F.col("host").rlike(words) | (2 * F.col("blocked") > F.col("n")), "distrust").when(F.col("allowed") > F.col("blocked"), "trust")
-    ranks = trust_ranks(host_links(pages.select("host", "html")), hosts.select("host", kind.alias("kind")).where("kind is not null"))
-    blocked = ranks.where((F.col("distrust") >= BLOCKED_FROM) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("by_host"))
-    judged = pages.drop("html").join(stored(blocked, "blocked-hosts"), "host", "left")
+    blocks, allows = (F.count_if(F.coalesce(F.col("fits.verdict") == verdict, F.lit(False))) for verdict in ("block", "allow"))
+    hosts = pages.where("host <> ''").groupBy("host").agg(blocks.alias("blocked"), allows.alias("allowed"), F.count("*").alias("n"))
+    kind = F.when(2 * F.col("blocked") > F.col("n"), "distrust").when(F.col("allowed") > F.col("blocked"), "trust")
+    seeds = hosts.select("host", kind.alias("kind")).where("kind is not null")
+    if blocked is not None:
+        blocked = blocked.where("host <> ''").select("host", F.lit("distrust").alias("kind")).distinct()
+        seeds = seeds.join(blocked, "host", "left_anti").unionByName(blocked)
+    ranks = trust_ranks(host_links(pages.select("host", "html")), seeds)
+    refused = ranks.where((F.col("distrust") >= BLOCKED_FROM) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("by_host"))
+    judged = pages.drop("html").join(stored(refused, "blocked-hosts"), "host", "left")
     verdict = F.coalesce("fits.verdict", "by_host", F.lit("allow"))
     return judged.select("page_id", "host", "path", F.col("fits.rule").alias("rule"), verdict.alias("verdict"))
 

@@ -120,13 +120,16 @@ def mix(
 ) -> DataFrame:
     """Selects documents so that their tokens follow the target ``weights``.
 
-    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``. Returns its columns, once for each
-    epoch in which a document is taken, and ``domain``, ``n_tokens`` and ``epoch`` (from 1), which replace
+    ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``, and may have ``domain``; without it, the
+    domain is the class of the text's length. Returns the columns of ``docs``, once for each epoch in
+    which a document is taken, with ``domain``, and ``n_tokens`` and ``epoch`` (from 1), which replace
     columns of these names. ``budget`` is a part of all tokens. A leaf never goes over its budget:
     it stops before the first document that would. Rows alike in id and text are taken or left
     together. Texts without words are never taken. A null language or source is a leaf of its own.
     """
-    docs = docs.withColumn("n_tokens", count_tokens(F.col("text"))).withColumn("domain", form(F.col("n_tokens")))
+    docs = docs.withColumn("n_tokens", count_tokens(F.col("text")))
+    if "domain" not in docs.columns:
+        docs = docs.withColumn("domain", form(F.col("n_tokens")))
     docs, columns = docs.where("n_tokens > 0"), [name for name in docs.columns if name != "epoch"]
     counted = docs.select(*TREE, "n_tokens", "doc_id", F.xxhash64("text").alias("hash")).checkpoint()
     leaves = counted.groupBy(*TREE).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n"))

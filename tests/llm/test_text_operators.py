@@ -16,7 +16,7 @@ from carestat.llm.host_rules import judge_by_host
 from carestat.llm.jaccard_join import one_of_each_group, similar_groups
 from carestat.llm.language_mixture import identify_languages
 from carestat.llm.line_dedup import drop_repeated_lines
-from carestat.llm.link_trust import judge_urls
+from carestat.llm.link_trust import judge_urls, trust_ranks
 from carestat.llm.mixing import leaf_budgets, mix
 from carestat.llm.quality_classifier import accepted, score_quality
 from carestat.llm.suffix_tree import suffix_tree_scores
@@ -226,6 +226,13 @@ def test_mixing_keeps_to_the_budget(docs):
     assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
 
 
+def test_mixing_keeps_the_domains_of_the_table(spark):
+    rows = [(i, " ".join(["word"] * 10), "en", "s", ("law", "medical")[i % 2]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, domain string")
+    taken = Counter(row.domain for row in mix(docs, {"domain": {"law": 3.0}}, budget=0.5, epochs=1).collect())
+    assert taken == {"law": 750, "medical": 250}
+
+
 def test_archives_hold_each_payload_once(spark):
     html = ["<p>é</p>", "same\r\n\r\nWARC/1.1\r\n", None, "", "same\r\n\r\nWARC/1.1\r\n", "x" * 300_000]
     rows = [(i, "http://a.org/ b\r\nc" if i else None, text) for i, text in enumerate(html)]
@@ -235,6 +242,10 @@ def test_archives_hold_each_payload_once(spark):
     assert found[3].digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39")
 
 
+def blocked_hosts(spark):
+    return spark.createDataFrame([("casino.net",), ("casino.example.net",), ("casino.net",), (None,)], "host string")
+
+
 def test_urls_by_rule_and_by_host(spark):
     link = '<a href="http://casino.example.net/win">'
     rows = [
@@ -247,7 +258,8 @@ def test_urls_by_rule_and_by_host(spark):
         (7, None, None),
         (8, "no address", None),
     ]
-    found = [tuple(row) for row in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = [tuple(row) for row in judge_urls(frame, blocked=blocked_hosts(spark)).orderBy("page_id").collect()]
     assert found == [
         (1, "www.example.org", "/es/1", "example.org/es/", "block"),
         (2, "a.org", "", None, "allow"),
@@ -263,7 +275,28 @@ def test_urls_by_rule_and_by_host(spark):
 def verdicts(spark, pages: list[tuple[str, str]]) -> dict[str, str]:
     """The verdict on each host of made-up pages, given as url and html."""
     frame = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
-    return {row.host: row.verdict for row in judge_urls(frame).collect()}
+    return {row.host: row.verdict for row in judge_urls(frame, blocked=blocked_hosts(spark)).collect()}
+
+
+def test_host_names_alone_block_nothing(spark):
+    found = verdicts(spark, [("http://alphabets.net/", ""), ("http://antispam.net/", ""), ("http://casino.net/", "")])
+    assert found == {"alphabets.net": "allow", "antispam.net": "allow", "casino.net": "block"}
+
+
+def test_ranks_settle_as_in_plain_iteration(spark):
+    draw = random.Random(4)
+    chain = [(f"h{i}", f"h{i + 1}") for i in range(16)]
+    links = sorted({*chain, *((f"{draw.choice(['h16', 'g1', 'g2', 'g3'])}", f"g{draw.randrange(5)}") for _ in range(20))})
+    found = {row.host: row for row in trust_ranks(spark.createDataFrame(links, "source string, target string"), spark.createDataFrame([("h0", "trust")], "host string, kind string")).collect()}
+    degree = Counter(source for source, _ in links)
+    ranks = {"h0": 0.15}
+    for _ in range(200):
+        after = {"h0": 0.15}
+        for source, target in links:
+            after[target] = after.get(target, 0) + 0.85 * ranks.get(source, 0) / degree[source]
+        ranks = after
+    assert found["h16"].trust > 0
+    assert all(abs(found[host].trust - rank) < 1e-3 for host, rank in ranks.items())
 
 
 def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
