@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestat.llm.components import components
@@ -36,6 +36,8 @@ from carestat.llm.words import WordHashes, scramble, texts, windows
 COUNTERS = 1 << 18
 #: A shingle is frequent if its counters say that it may stand in at least this many texts.
 FREQUENT = 128
+#: Up to so many variants of one text are compared with each other directly.
+LARGE = 64
 
 
 def text_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -207,18 +209,73 @@ def _nearest_hubs(entries: DataFrame) -> DataFrame:
     return shared.groupBy("id").agg(F.max_by("hub", F.struct("lists", -F.col("hub"))).alias("b")).select(F.col("id").alias("a"), "b")
 
 
-def _across(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share an index list and are not known to be in one group.
+def _followed(links: DataFrame, times: int) -> DataFrame:
+    """``links`` leads from a document ``a`` to a smaller one, ``b``. Follows it on from there, up to ``2**times`` links."""
+    for _ in range(times):
+        onward = links.select(F.col("a").alias("b"), F.col("b").alias("next"))
+        links = links.join(onward, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
+    return links
+
+
+def _differences(hubs: DataFrame, indexed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """What the documents of a large family lack or have beside the text at its centre.
+
+    A family are the documents that ``hubs`` lead to one centre. Returns ``id``, ``centre``, ``n``
+    (shingles), ``other`` (the differing ones) and ``near``, whether the two are linked. Documents
+    that differ in more shingles than they have are left out, and so are repeated ids.
+    """
+    family = stored(_followed(hubs, 3).select(F.col("a").alias("id"), F.col("b").alias("centre")), "families")
+    large = family.groupBy("centre").count().where(F.col("count") > LARGE).select("centre")
+    family = family.join(large, "centre").unionByName(large.select("centre", F.col("centre").alias("id")))
+    once = indexed.select(F.col("doc_id").alias("id")).join(family, "id", "left_semi").groupBy("id").count().where("count = 1")
+    family = stored(family.join(once.select("id"), "id").select("id", "centre"), "large-families")
+
+    wanted = docs.join(family.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    sets = stored(_shingle_sets(wanted, size), "family-sets")
+    centres = sets.join(family.where("id = centre"), "id").select("centre", F.col("shingles").alias("common"))
+    both = sets.join(family, "id").join(centres, "centre")
+    other = F.concat(F.array_except("shingles", "common"), F.array_except("common", "shingles"))
+    both = both.select("id", "centre", F.size("shingles").alias("n"), F.size("common").alias("n_centre"), other.alias("other"))
+    near = (100 + percent) * F.size("other") <= (100 - percent) * (F.col("n") + F.col("n_centre"))
+    return stored(both.where(F.size("other") <= F.col("n")).select("id", "centre", "n", "other", near.alias("near")), "differences")
+
+
+def _within(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one family that can be linked, though not both are linked to its centre.
+
+    Two linked sets of ``m`` and ``n`` shingles differ in at most ``(m + n) * (100 - percent) /
+    (100 + percent)``. If one of them is not linked to the centre, it is further from it than that
+    allows, so the other one shares some of its differences. These are sorted by one order, rare
+    ones first. The set with fewer differences lacks at most half of what the two differ in, so a
+    short prefix of its own meets a longer one of the other set.
+    """
+    apart = lambda both: F.floor((100 - percent) * both / (100 + percent))
+    most = apart(F.col("n") + F.floor(100 * F.col("n") / percent))
+    rows = differences.select("id", "centre", "n", "near", F.size("other").alias("d"), most.alias("most"), F.explode("other").alias("shingle"))
+    held = rows.groupBy("centre", "shingle").agg(F.count("*").alias("held"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("held", "shingle"))
+    prefix = rows.join(held, ["centre", "shingle"]).withColumn("place", place).where("place <= most + 1 and held > 1")
+    # Stored, as both sides of the join below read it.
+    prefix = stored(prefix.drop("held"), "difference-index")
+
+    fewer = prefix.where("place <= floor(most / 2) + 1").select("centre", "shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "d", "near")))
+    more = prefix.select("centre", "shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "d", "near")))
+    ordered = F.struct("d_a", "id_a") < F.struct("d_b", "id_b")
+    close = F.col("d_b") - F.col("d_a") <= apart(F.col("n_a") + F.col("n_b"))
+    pairs = fewer.join(more, ["centre", "shingle"]).where(ordered & close & ~(F.col("near_a") & F.col("near_b")))
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
+def _across(entries: DataFrame, links: DataFrame, differences: DataFrame) -> DataFrame:
+    """Pairs that share an index list and are neither in one large family nor known to be in one group.
 
     ``links`` leads from a document to one smaller one, so following it a few times finds most of
     a group together. Pairs inside a group that are missed here are only compared in vain.
     """
-    for _ in range(2):
-        onward = links.select(F.col("a").alias("b"), F.col("b").alias("next"))
-        links = links.join(onward, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
-    now = entries.join(links.withColumnRenamed("a", "id"), "id", "left").select("entry", "id", F.coalesce("b", "id").alias("own"))
+    now = entries.join(_followed(links, 2).withColumnRenamed("a", "id"), "id", "left").join(differences.select("id", "centre"), "id", "left")
+    own = F.struct(F.col("centre").isNull().alias("small"), F.coalesce("centre", "b", "id").alias("name"))
     # Stored, as both sides of the join below read it.
-    now = stored(now, "index-by-group")
+    now = stored(now.select("entry", "id", own.alias("own")), "index-by-group")
     mixed = now.groupBy("entry").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
     left = now.join(mixed.select("entry"), "entry", "left_semi").select("entry", F.col("id").alias("a"), F.col("own").alias("own_a"))
     right = now.select("entry", F.col("id").alias("b"), F.col("own").alias("own_b"))
@@ -236,9 +293,10 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     no rows.
 
     Equal sets are merged first, so a group of exact copies costs one row. A near copy is first
-    compared with one document that heads its index lists. Only documents that share a list and
-    are still in different groups afterwards are compared with each other, so no link between
-    groups is missed and a large group of near copies costs one comparison for each.
+    compared with one document that heads its index lists. Documents that share a list and are
+    still in different groups afterwards are compared with each other, so no link between groups
+    is missed. Very many variants of one text would make very many such pairs. They are indexed
+    again by what differs from that text, and only those that share a rare difference are compared.
     """
     if not 67 <= percent <= 100:
         raise ValueError("percent must be from 67 to 100: lower ones need longer prefixes for sets of two")
@@ -249,15 +307,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     copies = stored(known.select("doc_id", "key", "row").join(sets, "key").where("doc_id > id").select("row"), "equal-sets")
     single = known.join(copies, "row", "left_anti").withColumnsRenamed({"doc_id": "id", "n_shingles": "n"})
 
-    # Both uses of the entries need them by entry, so they are shuffled once.
-    entries = single.select("id", F.explode("entries").alias("entry")).repartition("entry")
+    entries = single.select("id", F.explode("entries").alias("entry"))
     lists = entries.groupBy("entry").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     entries = stored(entries.join(lists.select("entry", "hub"), "entry"), "index")
 
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
-    links = _linked(_nearest_hubs(entries), single, docs, size, percent)
-    rest = _linked(_across(entries, links), single, docs, size, percent)
-    groups = components(links.unionByName(rest))
+    hubs = stored(_nearest_hubs(entries), "nearest")
+    links = _linked(hubs, single, docs, size, percent)
+    differences = _differences(hubs, indexed, docs, size, percent)
+    pairs = _across(entries, links, differences).unionByName(_within(differences, percent))
+    rest = _linked(pairs, single, docs, size, percent)
+    to_centre = differences.where("near and id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
+    groups = components(links.unionByName(rest).unionByName(to_centre))
 
     named = sets.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("key", F.coalesce("component", "id").alias("component_id"))
