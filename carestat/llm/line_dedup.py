@@ -51,7 +51,10 @@ class LineRuns:
 
     def add(self, keyed: DataFrame) -> None:
         """Adds a batch (``doc_id``, ``keys``) as a run and merges levels that are full."""
-        lines = keyed.select("doc_id", F.explode(F.array_distinct(F.filter("keys", lambda key: key.isNotNull()))).alias("key"))
+        # Distinct keys of a text by sorting them, as comparing each with all others takes too long in long texts.
+        ranked = keyed.select("doc_id", F.sort_array(F.filter("keys", lambda key: key.isNotNull())).alias("keys"))
+        first = F.filter("keys", lambda key, place: (place == 0) | (F.get("keys", place - 1) != key))
+        lines = ranked.select("doc_id", F.explode(first).alias("key"))
         run = self._sorted(lines.groupBy("key.h1", "key.h2").agg(F.count("*").alias("n"), F.max("doc_id").alias("last")))
         for level in range(len(self.levels) + 1):
             if level == len(self.levels):
@@ -86,31 +89,34 @@ def drop_repeated_lines(docs: DataFrame, documents: int = DOCUMENTS) -> DataFram
     or empty text is one empty line and becomes an empty text. Every row counts as a document;
     rows that share the largest ``doc_id`` all keep the line. Null ids come before all others.
     """
-    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    keyed = docs.select(own_id.alias("doc_id"), line_keys(F.col("text")).alias("keys"))
+    # Equal ids may stand for different texts, so a text is named by both.
+    own_id, own_text = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), F.xxhash64("text")
+    keyed = docs.select(own_id.alias("doc_id"), own_text.alias("of"), line_keys(F.col("text")).alias("keys"))
     keyed = keyed.where(F.exists("keys", lambda key: key.isNotNull())).checkpoint()
     runs = LineRuns()
     for i in range(BATCHES):
         runs.add(keyed.where(F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)) == i))
 
     repeated = stored(runs.repeated(documents), "repeated-lines")
-    lines = keyed.select("doc_id", F.posexplode("keys").alias("line", "key")).where("key is not null")
-    lines = lines.select("doc_id", "line", "key.*").join(repeated, ["h1", "h2"]).where(F.col("doc_id") < F.col("last"))
-    # Equal ids may stand for different texts, so a line to drop is named by place and hash.
-    gone = lines.groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set(F.struct("line", "h1")).alias("gone"))
+    lines = keyed.select("doc_id", "of", F.posexplode("keys").alias("line", "key")).where("key is not null")
+    lines = lines.select("doc_id", "of", "line", "key.*").join(repeated, ["h1", "h2"]).where(F.col("doc_id") < F.col("last"))
+    gone = lines.groupBy(F.col("doc_id").alias("gone_id"), F.col("of").alias("gone_of")).agg(F.collect_set("line").alias("gone"))
     # This table grows with the corpus, so it is never broadcast.
-    joined = docs.drop("n_lines", "n_dropped").join(gone.hint("merge"), own_id == F.col("gone_id"), "left")
-
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-
-    def stays(line: Column, place: Column) -> Column:
-        same = lambda one: (one["line"] == place) & (one["h1"] == line_keys(line)[0]["h1"])
-        return ~F.exists("gone", same)
-
-    kept = F.when(F.col("gone").isNull(), lines).otherwise(F.filter(lines, stays))
-    counted = joined.withColumns({"n_lines": F.size(lines).cast("long"), "kept": kept})
-    counted = counted.withColumns({"n_dropped": F.col("n_lines") - F.size("kept"), "text": F.array_join("kept", "\n")})
-    return counted.drop("gone_id", "gone", "kept")
+    same = (own_id == F.col("gone_id")) & (own_text == F.col("gone_of"))
+    joined = docs.drop("n_lines", "n_dropped").join(gone.hint("merge"), same, "left")
+
+    # The lines are a column of their own, so that each one is found by its place without splitting again.
+    split = joined.withColumns({"text": F.coalesce("text", F.lit("")), "gone_lines": F.split(F.coalesce("text", F.lit("")), "\n")})
+    places = F.array_except(F.sequence(F.lit(0), F.size("gone_lines") - 1), "gone")
+    kept = F.array_join(F.transform(places, lambda place: F.get("gone_lines", place)), "\n")
+    counted = split.withColumns(
+        {
+            "n_lines": F.size("gone_lines").cast("long"),
+            "n_dropped": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long"),
+            "text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept),
+        }
+    )
+    return counted.drop("gone_id", "gone_of", "gone", "gone_lines")
 
 
 def drop_repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
