@@ -16,6 +16,7 @@ saves the join for most words and changes no score.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestat.llm.tables import stored
+from carestat.llm.tables import passing, stored
 from carestat.llm.words import WordHashes, texts
 
 #: A context must occur this often in training.
@@ -37,6 +38,8 @@ HELD_SHARE = 5e-7
 #: Stands for the end of a text. No word contains it.
 END = b"\n"
 _FLUSH = 2_000_000
+#: Texts are scored together until they have this many tokens.
+_TOGETHER = 200_000
 #: Bits of a filter of runs. Once it is full it spares no rows any more, but results stay the same.
 _BITS = 1 << 27
 _P1, _P2, _P3, _P4, _P5 = (
@@ -81,6 +84,15 @@ def _may_hold(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def _packed(*arrays: np.ndarray | None) -> list[tuple[str, bytes] | None]:
+    """Arrays for a broadcast, of which each executor keeps copies on its disk. Filters with few bits get small."""
+    return [None if some is None else (some.dtype.str, zlib.compress(some.tobytes(), 1)) for some in arrays]
+
+
+def _unpacked(packed: list[tuple[str, bytes] | None]) -> list[np.ndarray | None]:
+    return [None if some is None else np.frombuffer(zlib.decompress(some[1]), some[0]) for some in packed]
+
+
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose runs take little memory."""
     return (batch.slice(start, 500) for batch in batches for start in range(0, batch.num_rows, 500))
@@ -109,14 +121,17 @@ def _counted(hashed: DataFrame, length: int, frequent: np.ndarray | None = None,
     ``context`` is the context and ``tail`` the run from its second to the next word. With length
     0, ``tail`` is each word and ``context`` is 0.
     """
-    known = hashed.sparkSession.sparkContext.broadcast((frequent, states))
+    known = hashed.sparkSession.sparkContext.broadcast(_packed(frequent, states))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (frequent, states), found, size = known.value, [], 0
+        (frequent, states), found, size = _unpacked(known.value), [], 0
 
         def rows() -> pa.RecordBatch:
             contexts, tails = (np.concatenate([np.empty(0, np.uint64), *(pair[i] for pair in found)]) for i in (0, 1))
             _, first, counts = np.unique(_joined(contexts, tails) if length else tails, return_index=True, return_counts=True)
+            # Rows of one context stand together, so that they compress well in the shuffle.
+            order = np.argsort(contexts[first])
+            first, counts = first[order], counts[order]
             columns = [pa.array(contexts[first].view(np.int64)), pa.array(tails[first].view(np.int64)), pa.array(counts)]
             return pa.RecordBatch.from_arrays(columns, ["context", "tail", "n"])
 
@@ -161,7 +176,13 @@ def _learned(training: DataFrame) -> tuple[DataFrame, np.ndarray, int, int, floa
     ``value``: what each occurrence adds to both scores. A run that is a transition and a state
     has two rows.
     """
-    hashed = stored(_hashed(training), "hashed-words")
+    # A large dictionary holds the distinct words of a file, which takes half the room of their hashes.
+    with passing(_hashed(training), "hashed-words", **{"parquet.dictionary.page.size": 16 << 20}) as hashed:
+        return _grown(hashed)
+
+
+def _grown(hashed: DataFrame) -> tuple[DataFrame, np.ndarray, int, int, float]:
+    """The result of :func:`_learned` from hashed words."""
     words = stored(_counted(hashed, 0).where("n > 0").select(F.col("tail").alias("run"), "n"), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     smooth = total["n"] + 0.5 * (total["words"] + 1)
@@ -171,24 +192,33 @@ def _learned(training: DataFrame) -> tuple[DataFrame, np.ndarray, int, int, floa
     often = words.where((F.col("n") >= LEAST) & (F.col("run") != F.lit(int(np.uint64(WordHashes()[END]).astype(np.int64)))))
     frequent, states, length = _filter(often), None, 0
     every = np.zeros_like(frequent)
+    # How much better a state foretells each of its next words, learned from all others, than the shorter context.
+    gain = F.col("n") * F.log((F.col("n") - 1 + PRIOR * F.col("before")) / F.col("before"))
     while True:
-        steps = stored(_counted(hashed, length + 1, frequent, states).join(shorter, "tail"), "steps")
-        # How much better the state foretells each of its next words, learned from all others, than the shorter context.
-        gain = F.sum(F.col("n") * F.log((F.col("n") - 1 + PRIOR * F.col("before")) / F.col("before")))
-        found = steps.groupBy("context").agg(F.sum("n").alias("total"), gain.alias("gain")).where(F.col("total") >= LEAST)
-        found = found.where(F.col("gain") - F.col("total") * F.log(F.col("total") - 1 + PRIOR) > math.log(max(total["n"], 2)))
-        found = stored(found.select("context", "total"), "states")
-        states = _filter(found.select(F.col("context").alias("run")))
-        if not states.any():
-            break
-        length, every = length + 1, every | states
-        if length == 1:
-            frequent = _filter(steps.where(F.col("n") >= LEAST).select(F.xxhash64("context", "tail").alias("run")))
-        after = (F.col("n") + PRIOR * F.col("before")) / (F.col("total") + PRIOR)
-        held = steps.join(found, "context").select(
-            F.xxhash64("context", "tail").alias("run"), "n", after.alias("after"), (F.log10(after / F.col("before")) - _left()).alias("value")
-        )
-        held = stored(held, "transitions")
+        steps = _counted(hashed, length + 1, frequent, states)
+        # The join also drops longer contexts whose shorter one only seemed to be a state.
+        with passing(steps.join(shorter, "tail") if length else steps, "steps") as steps:
+            if length:
+                gains = steps.select("context", "n", gain.alias("gain"))
+            else:
+                # A word that follows once adds the same whatever its frequency, so most rows need no join.
+                gains = steps.where("n > 1").join(shorter, "tail").select("context", "n", gain.alias("gain"))
+                gains = gains.unionByName(steps.where("n = 1").select("context", "n", F.lit(math.log(PRIOR)).alias("gain")))
+            found = gains.groupBy("context").agg(F.sum("n").alias("total"), F.sum("gain").alias("gain")).where(F.col("total") >= LEAST)
+            found = found.where(F.col("gain") - F.col("total") * F.log(F.col("total") - 1 + PRIOR) > math.log(max(total["n"], 2)))
+            found = stored(found.select("context", "total"), "states")
+            states = _filter(found.select(F.col("context").alias("run")))
+            if not states.any():
+                break
+            length, every = length + 1, every | states
+            if length == 1:
+                frequent = _filter(steps.where(F.col("n") >= LEAST).select(F.xxhash64("context", "tail").alias("run")))
+            after = (F.col("n") + PRIOR * F.col("before")) / (F.col("total") + PRIOR)
+            held = steps.join(found, "context")
+            held = (held if length > 1 else held.join(shorter, "tail")).select(
+                F.xxhash64("context", "tail").alias("run"), "n", after.alias("after"), (F.log10(after / F.col("before")) - _left()).alias("value")
+            )
+            held = stored(held, "transitions")
         shorter = held.select(F.col("run").alias("tail"), F.col("after").alias("before"))
         none = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
         parts += [held.select("run", "n", *none, "value"), found.select(F.col("context").alias("run"), F.col("total").alias("n"), *none, _left().alias("value"))]
@@ -209,39 +239,50 @@ def suffix_tree_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     share = F.lit(HELD_SHARE * tokens)
     rows = tree.where(F.col("n") >= share).drop("n").toArrow()
     runs, place = np.unique(rows["run"].to_numpy().view(np.uint64), return_inverse=True)
-    sums = np.stack([np.bincount(place, rows[name].to_numpy(), len(runs)) for name in ("known", "base", "value")], 1)
-    held = docs.sparkSession.sparkContext.broadcast((runs, sums, states))
+    sums = [np.bincount(place, rows[name].to_numpy(), len(runs)) for name in ("known", "base", "value")]
+    held = docs.sparkSession.sparkContext.broadcast(_packed(states, runs, *sums))
+
+    def scored_together(words: list[np.ndarray], row: int, states: np.ndarray, keys: np.ndarray, *sums: np.ndarray) -> tuple[list[pa.Array], pa.ListArray]:
+        """The sums of each text over the held runs, and its number followed by the runs to look up."""
+        sizes = np.array([len(some) for some in words])
+        runs, text, left = np.concatenate(words), np.repeat(np.arange(len(words)), sizes), np.repeat(np.cumsum(sizes), sizes)
+        left -= np.arange(len(runs))
+        totals, others = np.zeros((3, len(words))), [(np.arange(len(words)), np.arange(row, row + len(words)).astype(np.uint64))]
+        known = np.ones(len(runs), bool)
+        for length in range(1, longest + 2):
+            # Only runs within one text count. A longer run can be in the tree if it or its context is a state.
+            at = np.flatnonzero(known & (left[: len(runs)] >= length))
+            own, place = runs[at], np.zeros(len(at), np.int64)
+            inside = np.zeros(len(at), bool)
+            if len(keys):
+                place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                inside = keys[place] == own
+            for own_total, values in zip(totals, sums, strict=True):
+                own_total += np.bincount(text[at[inside]], values[place[inside]], len(words))
+            others.append((text[at[~inside]], own[~inside]))
+            if len(runs) < 2:
+                break
+            contexts, runs = runs[:-1], _longer(runs)
+            known = _may_hold(states, contexts) | _may_hold(states, runs)
+        texts_of, rest = (np.concatenate([pair[i] for pair in others]) for i in (0, 1))
+        offsets = np.cumsum([0, *np.bincount(texts_of, minlength=len(words))], dtype=np.int32)
+        rest = rest[np.argsort(texts_of, kind="stable")].view(np.int64)
+        return [pa.array(sizes), *map(pa.array, totals)], pa.ListArray.from_arrays(offsets, rest)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (keys, sums, states), hashes, row = held.value, WordHashes(), TaskContext.get().partitionId() << 33
+        known, hashes, row = _unpacked(held.value), WordHashes(), TaskContext.get().partitionId() << 33
         end = np.array([hashes[END]], np.uint64)
         for batch in _small(batches):
-            sizes, own, others = [], [], []
-            for text in texts(batch):
-                runs = np.concatenate([hashes.of(text), end])
-                sizes.append(len(runs))
-                total, rest, contexts = np.zeros(3), [np.array([row + len(others)], np.uint64)], None
-                for _ in range(longest + 1):
-                    if len(keys):
-                        place = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
-                        inside = keys[place] == runs
-                        total += sums[place[inside]].sum(0)
-                    else:
-                        inside = np.zeros(len(runs), bool)
-                    left = runs[~inside]
-                    if contexts is not None:
-                        left = left[_may_hold(states, contexts[~inside]) | _may_hold(states, left)]
-                    rest.append(left)
-                    if len(runs) < 2:
-                        break
-                    contexts, runs = runs[:-1], _longer(runs)
-                own.append(total)
-                others.append(np.concatenate(rest))
-            numbers = pa.array(np.arange(row, row + batch.num_rows))
-            row += batch.num_rows
-            columns = [numbers, batch.column("doc_id"), pa.array(sizes, pa.int64())]
-            columns += [pa.array(column) for column in np.array(own).reshape(-1, 3).T.copy()]
-            yield pa.RecordBatch.from_arrays([*columns, _lists(others)], ["row", "doc_id", "n_tokens", "k", "b", "v", "runs"])
+            words, tokens, start = [], 0, 0
+            for i, text in enumerate(texts(batch), 1):
+                words.append(np.concatenate([hashes.of(text), end]))
+                tokens += len(words[-1])
+                if tokens >= _TOGETHER or i == batch.num_rows:
+                    columns, runs = scored_together(words, row, *known)
+                    numbers = pa.array(np.arange(row, row + len(words)))
+                    columns = [numbers, batch.column("doc_id").slice(start, len(words)), *columns, runs]
+                    yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "k", "b", "v", "runs"])
+                    row, start, words, tokens = row + len(words), i, [], 0
 
     kind = "row long, doc_id long, n_tokens long, k double, b double, v double, runs array<long>"
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, kind)

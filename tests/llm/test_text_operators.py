@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from carestat.llm.mixing import leaf_budgets, mix
 from carestat.llm.quality_classifier import accepted, score_quality
 from carestat.llm.suffix_tree import suffix_tree_scores
 from carestat.llm.warc import archive_pages
+from carestat.session import shared_dir
 
 # Columns whose names clash with some that the operators add.
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines long, component_id string, hash int"
@@ -111,6 +113,14 @@ def test_base_scores_equal_word_frequencies(docs):
         assert row.score <= 0
 
 
+def test_scoring_leaves_no_tables_that_only_learning_reads(spark, docs):
+    folder = Path(shared_dir(spark).removeprefix("file:"), "carestat")
+    before = set(folder.glob("*"))
+    assert suffix_tree_scores(docs, docs).count() == len(TEXTS)
+    left = {path.name.split("-")[0] for path in set(folder.glob("*")) - before}
+    assert "word" in left and not left & {"hashed", "steps"}
+
+
 def test_the_suffix_tree_learns_what_follows_a_word(spark):
     draw = random.Random(3)
     follows = {"a": "b", "b": "c", "c": "a"}
