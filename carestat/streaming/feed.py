@@ -53,7 +53,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carestat.functions.literals import literal_frame
-from carestat.operators.changes import RECORD_KEYS, deciding_changes, merge_decided, utc_day
+from carestat.operators.changes import RECORD_KEYS, deciding_changes, merge_decided, utc_day, without_records
 from carestat.operators.marts import QUARTER_KEYS, mart_rows
 from carestat.sources.lake import replace_records, write_lake
 from carestat.sources.storage import committed, path_exists
@@ -253,6 +253,7 @@ class ChangeApplier:
                 .withColumn("bucket", bucket_of("hash_id", self.buckets))
                 .hint("rebalance", "year", "bucket")
                 .write.mode("overwrite")
+                .option("compression", "zstd")
                 .partitionBy("year", "bucket")
                 .parquet(self.path("base"))
             )
@@ -470,7 +471,9 @@ class ChangeApplier:
 
     def stored_tables(self) -> DataFrame:
         """The yearly tables as stored now: base rows merged with the applied changes."""
-        return merge_decided(self.base(), self.state())
+        state = self.state()
+        kept = without_records(self.base(), state.select(*RECORD_KEYS)).select(*PERIOD_COLUMNS)
+        return kept.unionByName(state.filter(F.col("op") != F.lit("D")).select(*PERIOD_COLUMNS))
 
     def stored_mart(self) -> DataFrame:
         """The quarter mart as stored after the latest applied batch."""

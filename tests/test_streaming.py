@@ -164,3 +164,19 @@ def test_a_batch_recounts_only_its_own_patients(spark, sf_small, scratch):
     assert 0 < parts[0] <= 2 and parts[-1] == parts[2] == 16
     plan = applier.grain().filter("part in (1, 2)")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [part" in plan.replace("isnotnull(part#", "part") or "part#" in plan.split("PartitionFilters")[1]
+
+
+def test_stored_tables_shuffle_only_records_that_may_have_changed(spark, sf_small, scratch):
+    facts, updates = J.facts_of(spark, sf_small), J.updates_of(spark, sf_small)
+    applier = ChangeApplier(spark, f"{scratch}/tables", buckets=4, keep_mart=False)
+    applier.prepare(facts)
+    applier.apply_batch(updates, 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = applier.stored_tables()
+        plan = tables._jdf.queryExecution().executedPlan().toString()
+        assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan.splitlines())
+        assert sorted_rows(tables) == sorted_rows(C.apply_updates(facts, updates))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
