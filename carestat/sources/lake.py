@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from carestat.functions.expressions import category_of, whole_month
 from carestat.functions.literals import literal_frame
-from carestat.operators.changes import MERGED_PERIODS_CTE
+from carestat.operators.changes import MERGED_PERIODS_CTE, without_records
 from carestat.sources.storage import path_exists, remove_own_folder
 from carestat.spec import FACT_COLUMNS, FACT_FIELDS, PERIOD_COLUMNS
 
@@ -189,7 +189,7 @@ def replace_records(spark: SparkSession, root: str, keys: DataFrame, before: Dat
     try:
         tree = spark.read.schema(LAKE_SCHEMA).parquet(root)
         replaced = folders_of(spark, root, folders)
-        kept = in_folders(tree, folders).join(keys, ["year", "hash_id"], "left_anti").select(*PERIOD_COLUMNS)
+        kept = without_records(in_folders(tree, folders), keys).select(*PERIOD_COLUMNS)
         overwrite_folders(spark, kept.unionByName(merged.select(*PERIOD_COLUMNS)), root, replaced)
     finally:
         folders.unpersist()

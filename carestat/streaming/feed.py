@@ -436,11 +436,13 @@ class ChangeApplier:
         folders again.
         """
         base = self.base().filter(in_touched).join(keys, RECORD_KEYS, "left_semi")
-        before, after = (
-            merge_decided(base, state.filter(in_touched).join(keys, RECORD_KEYS, "left_semi"))
+        earlier, now = (
+            state.filter(in_touched).join(keys, RECORD_KEYS, "left_semi")
             for state in (self.state(before=batch_id), self.state())
         )
-        replace_records(self.spark, self.lake_root, keys, before, after)
+        # Each of the records has a deciding change now, so no base row of theirs is left.
+        after = now.filter(F.col("op") != F.lit("D")).select(*PERIOD_COLUMNS)
+        replace_records(self.spark, self.lake_root, keys, merge_decided(base, earlier), after)
 
     def _delta(self, decided: DataFrame, old_state: DataFrame, in_touched: Column) -> DataFrame:
         """Grain change caused by the records whose deciding change moves in this batch."""

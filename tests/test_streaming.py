@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from carestat.operators import changes as C
 from carestat.operators import marts as M
 from carestat.plans import jobs as J
-from carestat.spec import UPDATE_SCHEMA
+from carestat.spec import PERIOD_COLUMNS, UPDATE_SCHEMA
+from carestat.streaming import feed
 from carestat.streaming.feed import (
     ChangeApplier,
     change_stream,
@@ -180,3 +181,15 @@ def test_stored_tables_shuffle_only_records_that_may_have_changed(spark, sf_smal
         assert sorted_rows(tables) == sorted_rows(C.apply_updates(facts, updates))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_new_lake_rows_come_from_the_changes_alone(spark, sf_small, scratch, monkeypatch):
+    updates, seen = J.updates_of(spark, sf_small), []
+    applier = ChangeApplier(spark, f"{scratch}/tables", buckets=4, keep_mart=False)
+    applier.prepare(J.facts_of(spark, sf_small))
+    applier.lake_root = f"{scratch}/lake"
+    monkeypatch.setattr(feed, "replace_records", lambda *args: seen.extend([args[-1].inputFiles(), sorted_rows(args[-1])]))
+    applier.apply_batch(updates, 0)
+    files, rows = seen
+    assert files and not any("/base/" in file for file in files)
+    assert rows == sorted_rows(C.deciding_changes(updates).filter("op != 'D'").select(*PERIOD_COLUMNS))
