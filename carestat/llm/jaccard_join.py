@@ -20,12 +20,13 @@ whole sets, so texts are read again only for documents that are very likely copi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestat.llm.components import components
@@ -38,6 +39,8 @@ COUNTERS = 1 << 18
 FREQUENT = 128
 #: Up to so many variants of one text are compared with each other directly.
 LARGE = 64
+#: Index lists of up to so many documents are paired up directly.
+LONG = 16
 
 
 def text_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -266,20 +269,63 @@ def _within(differences: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
-def _across(entries: DataFrame, links: DataFrame, differences: DataFrame) -> DataFrame:
+def _indexed_again(chosen: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Index entries of the documents ``chosen`` (``id``, ``own``), in the order of exact counts.
+
+    Shingles that only one of these texts holds come first. So texts that share a long passage,
+    but differ in more than a link allows, have no entry in common.
+    """
+    wanted = docs.join(chosen.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    sets = _shingle_sets(wanted, size).select("id", F.xxhash64("shingles").alias("text"), F.size("shingles").alias("n"), "shingles")
+    # Stored, as both sides of the join below read it.
+    rows = stored(sets.select("id", "text", "n", F.explode("shingles").alias("entry")), "shared-texts")
+    held = rows.groupBy("entry").agg(F.count("*").alias("held"))
+    # Rows that repeat a text with its id get the same places.
+    place = F.dense_rank().over(Window.partitionBy("id", "text").orderBy("held", "entry"))
+    prefix = rows.join(held, "entry").withColumn("place", place)
+    prefix = prefix.where((F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100) + 1) & (F.col("held") > 1))
+    return stored(prefix.select("entry", "id", "n").join(chosen, "id"), "second-index")
+
+
+def _by_size(percent: int, *steps: int) -> Column:
+    """The index entry within a class of set sizes, for the set's own class and those ``steps`` above it.
+
+    Two sets can only be linked if their classes are the same or next to each other.
+    """
+    kind = F.floor(F.log("n") / math.log(100 / (percent - 0.5)))
+    return F.explode(F.array(*(F.xxhash64("entry", kind + step) for step in steps)))
+
+
+def _meeting(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share an entry and are close in size. ``left`` also stands in the next class of sizes."""
+    left = left.select("entry", *(F.col(name).alias(f"{name}_a") for name in ("id", "n", "own")))
+    right = right.select(_by_size(percent, 0).alias("entry"), *(F.col(name).alias(f"{name}_b") for name in ("id", "n", "own")))
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    pairs = left.join(right, "entry").where((F.col("own_a") != F.col("own_b")) & (F.col("n_a") <= F.col("n_b")) & near)
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+
+
+def _across(entries: DataFrame, links: DataFrame, differences: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs that share an index list and are neither in one large family nor known to be in one group.
 
     ``links`` leads from a document to one smaller one, so following it a few times finds most of
-    a group together. Pairs inside a group that are missed here are only compared in vain.
+    a group together. Pairs inside a group that are missed here are only compared in vain. Only
+    short lists are paired up. The documents of longer ones, which mostly share a passage and are
+    no copies, are indexed again by exact counts.
     """
     now = entries.join(_followed(links, 2).withColumnRenamed("a", "id"), "id", "left").join(differences.select("id", "centre"), "id", "left")
     own = F.struct(F.col("centre").isNull().alias("small"), F.coalesce("centre", "b", "id").alias("name"))
     # Stored, as both sides of the join below read it.
-    now = stored(now.select("entry", "id", own.alias("own")), "index-by-group")
-    mixed = now.groupBy("entry").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
-    left = now.join(mixed.select("entry"), "entry", "left_semi").select("entry", F.col("id").alias("a"), F.col("own").alias("own_a"))
-    right = now.select("entry", F.col("id").alias("b"), F.col("own").alias("own_b"))
-    return left.join(right, "entry").where("own_a < own_b").select("a", "b").distinct()
+    now = stored(now.select("entry", "id", "n", own.alias("own")), "index-by-group")
+    placed = now.select(_by_size(percent, 0, 1).alias("entry"), "id", "n", "own")
+    lists = placed.groupBy("entry").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.count("*").alias("held"))
+    lists = stored(lists.where("low < high").select("entry", "held"), "mixed-lists")
+    short = _meeting(placed.join(lists.where(F.col("held") <= LONG), "entry", "left_semi"), now, percent)
+
+    chosen = stored(placed.join(lists.where(F.col("held") > LONG), "entry", "left_semi").select("id", "own").distinct(), "in-long-lists")
+    again = _indexed_again(chosen, docs, size, percent)
+    long = _meeting(again.select(_by_size(percent, 0, 1).alias("entry"), "id", "n", "own"), again, percent)
+    return short.unionByName(long).distinct()
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -295,7 +341,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     Equal sets are merged first, so a group of exact copies costs one row. A near copy is first
     compared with one document that heads its index lists. Documents that share a list and are
     still in different groups afterwards are compared with each other, so no link between groups
-    is missed. Very many variants of one text would make very many such pairs. They are indexed
+    is missed. Where many documents share a list, they are first indexed again by exact counts of
+    their shingles, since most of them only have a passage in common. Very many variants of one text would make very many such pairs. They are indexed
     again by what differs from that text, and only those that share a rare difference are compared.
     """
     if not 67 <= percent <= 100:
@@ -307,7 +354,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     copies = stored(known.select("doc_id", "key", "row").join(sets, "key").where("doc_id > id").select("row"), "equal-sets")
     single = known.join(copies, "row", "left_anti").withColumnsRenamed({"doc_id": "id", "n_shingles": "n"})
 
-    entries = single.select("id", F.explode("entries").alias("entry"))
+    entries = single.select("id", "n", F.explode("entries").alias("entry"))
     lists = entries.groupBy("entry").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     entries = stored(entries.join(lists.select("entry", "hub"), "entry"), "index")
 
@@ -315,7 +362,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     hubs = stored(_nearest_hubs(entries), "nearest")
     links = _linked(hubs, single, docs, size, percent)
     differences = _differences(hubs, indexed, docs, size, percent)
-    pairs = _across(entries, links, differences).unionByName(_within(differences, percent))
+    pairs = _across(entries, links, differences, docs, size, percent).unionByName(_within(differences, percent))
     rest = _linked(pairs, single, docs, size, percent)
     to_centre = differences.where("near and id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
     groups = components(links.unionByName(rest).unionByName(to_centre))

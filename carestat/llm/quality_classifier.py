@@ -8,7 +8,7 @@ score is a sparse dot product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +57,19 @@ def _scores(weights: np.ndarray, features: np.ndarray) -> float:
     return float(weights[features].sum() / np.sqrt(len(features)))
 
 
-def learned_weights(examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
-    """Weights after ``PASSES`` rounds of follow-the-regularised-leader over the examples."""
+def _counted(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of a text and how often each occurs, in the smallest type that holds the counts."""
+    found, times = np.unique(features, return_counts=True)
+    return found, times.astype(np.min_scalar_type(int(times.max(initial=0))))
+
+
+def learned_weights(examples: Iterable[tuple[np.ndarray, int]]) -> np.ndarray:
+    """Weights after ``PASSES`` rounds of follow-the-regularised-leader over the examples.
+
+    Of each example only its counted features are kept, so pass an iterator to save memory.
+    """
     z, n, weights = np.zeros(FEATURES), np.zeros(FEATURES), np.zeros(FEATURES)
-    counted = [(*np.unique(features, return_counts=True), len(features), label) for features, label in examples]
+    counted = [(*_counted(features), np.float64(len(features)), label) for features, label in examples]
     for _ in range(PASSES):
         for found, times, size, label in counted:
             values = times / np.sqrt(size)
@@ -86,10 +95,9 @@ def fit(labelled: DataFrame) -> np.ndarray:
     examples = labelled.withColumn("place", order).where(F.col("place") < share)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, found = _Tokens(), []
-        for batch in batches:
-            found += zip(map(tokens.features, texts(batch)), batch.column("label").to_pylist(), strict=True)
-        weights = learned_weights(found)
+        tokens = _Tokens()
+        rows = (row for batch in batches for row in zip(texts(batch), batch.column("label").to_pylist(), strict=True))
+        weights = learned_weights((tokens.features(text), label) for text, label in rows)
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(weights[used])], ["feature", "weight"])
 

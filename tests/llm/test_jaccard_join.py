@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from carestat.llm import jaccard_join
@@ -65,3 +66,27 @@ def test_variants_are_compared_by_their_differences(spark, monkeypatch):
         i: group for i, group in enumerate(expected) if i != 10
     }
     assert sum(compared) < len(texts) ** 2 / 8
+
+
+def test_texts_that_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    """Half of each text is a passage of all; every tenth text has a near copy. All pairs would be over 50,000.
+
+    Each shingle is said to be equally frequent, as the counters have it once a large corpus fills them.
+    """
+    draw = random.Random(8)
+    passage = [f"p{i}" for i in range(90)]
+    texts = [[*passage, *(f"w{draw.randrange(10**6)}" for _ in range(110))] for _ in range(300)]
+    texts += [[*text[:-1], "end"] for text in texts[::10]]
+    texts = [" ".join(text) for text in texts]
+    compared = []
+    linked = jaccard_join._linked
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    monkeypatch.setattr(jaccard_join, "text_counts", lambda docs, size: np.full(2 * jaccard_join.COUNTERS, 100))
+    groups = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90).collect()
+    assert {row.doc_id: row.component_id for row in groups} == dict(enumerate(brute_force(texts, 3, 90)))
+    assert sum(compared) < 3 * len(texts)
