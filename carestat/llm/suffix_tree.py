@@ -18,7 +18,9 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,14 @@ HELD_SHARE = 5e-7
 #: Stands for the end of a text. No word contains it.
 END = b"\n"
 _FLUSH = 2_000_000
+#: Word pairs are counted, and texts scored, in this many portions one after another: only one of them is in shuffle files.
+_PORTIONS = 4
+#: Runs are dealt to parts of about this many training tokens, each of which one task holds at a time.
+_PART = 1 << 20
 #: Texts are scored together until they have this many tokens.
 _TOGETHER = 200_000
+#: Texts whose runs are looked up together. Their numbers fit in two bytes.
+_MOST_TEXTS = 32_000
 #: Bits of a filter of runs. Once it is full it spares no rows any more, but results stay the same.
 _BITS = 1 << 27
 _P1, _P2, _P3, _P4, _P5 = (
@@ -103,6 +111,19 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts or [np.empty(0, np.uint64)]).view(np.int64))
 
 
+def _dealt(keys: np.ndarray, parts: int, *columns: np.ndarray) -> list[pa.Array]:
+    """The numbers of all parts, and for each column the list of its values in each part, by the hashes ``keys``."""
+    part = ((keys >> np.uint64(20)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    offsets = np.cumsum([0, *np.bincount(part, minlength=parts)], dtype=np.int32)
+    return [pa.array(np.arange(parts, dtype=np.int32)), *(pa.ListArray.from_arrays(offsets, column[order]) for column in columns)]
+
+
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    """All values in the lists of a column."""
+    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in table.column(name).chunks])
+
+
 def _hashed(docs: DataFrame) -> DataFrame:
     """``words``: the hashes of the words of each text and of its end."""
 
@@ -115,25 +136,54 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(read, "words array<long>")
 
 
-def _counted(hashed: DataFrame, length: int, frequent: np.ndarray | None = None, states: np.ndarray | None = None) -> DataFrame:
+def _counted(
+    hashed: DataFrame, length: int, parts: int, frequent: np.ndarray | None = None, states: np.ndarray | None = None, wide: np.ndarray | None = None, portion: int | None = None
+) -> DataFrame:
     """How often (``n``) each next word follows each context of ``length`` words that can be a state.
 
     ``context`` is the context and ``tail`` the run from its second to the next word. With length
-    0, ``tail`` is each word and ``context`` is 0.
+    0, ``tail`` is each word and ``context`` is 0. All rows of a context are counted in one part,
+    which makes them small in the shuffle, but for those in ``wide``. Without it all are spread.
     """
-    known = hashed.sparkSession.sparkContext.broadcast(_packed(frequent, states))
+    known = hashed.sparkSession.sparkContext.broadcast(_packed(frequent, states, wide))
+
+    def followed(words: np.ndarray, ends: np.ndarray, frequent: np.ndarray, states: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Contexts and tails of all places in some texts."""
+        # Runs over the border of two texts are left out: those with an end before their last word.
+        inside = np.ones(len(words) - length, bool)
+        for i in range(length):
+            borders = ends - 1 - i
+            inside[borders[(borders >= 0) & (borders < len(inside))]] = False
+        if length == 1:
+            inside &= _may_hold(frequent, words[:-1])
+            if portion is not None:
+                inside &= words[:-1] % np.uint64(_PORTIONS) == portion
+            return words[:-1][inside], words[1:][inside]
+        # A frequent context has only frequent pairs, and its shorter context is a state.
+        pairs = _may_hold(frequent, _longer(words))
+        for i in range(length - 1):
+            inside &= pairs[i : i + len(inside)]
+        at = np.flatnonzero(inside)
+        runs = [words[at + i] for i in range(length + 1)]
+        while len(runs) > 3:
+            runs = [_joined(*two) for two in pairwise(runs)]
+        may_be = _may_hold(states, runs[1])
+        first, shorter, last = (some[may_be] for some in runs)
+        return _joined(first, shorter), _joined(shorter, last)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (frequent, states), found, size = _unpacked(known.value), [], 0
+        (frequent, states, wide), found, size = _unpacked(known.value), [], 0
 
         def rows() -> pa.RecordBatch:
             contexts, tails = (np.concatenate([np.empty(0, np.uint64), *(pair[i] for pair in found)]) for i in (0, 1))
-            _, first, counts = np.unique(_joined(contexts, tails) if length else tails, return_index=True, return_counts=True)
+            runs, first, counts = np.unique(_joined(contexts, tails) if length else tails, return_index=True, return_counts=True)
             # Rows of one context stand together, so that they compress well in the shuffle.
             order = np.argsort(contexts[first])
-            first, counts = first[order], counts[order]
-            columns = [pa.array(contexts[first].view(np.int64)), pa.array(tails[first].view(np.int64)), pa.array(counts)]
-            return pa.RecordBatch.from_arrays(columns, ["context", "tail", "n"])
+            runs, first, counts = runs[order], first[order], counts[order]
+            contexts, tails = contexts[first], tails[first]
+            keys = runs if wide is None else np.where(np.isin(contexts, wide), runs, contexts)
+            columns = _dealt(keys, parts, contexts.view(np.int64), tails.view(np.int64), counts)
+            return pa.RecordBatch.from_arrays(columns, ["part", "context", "tail", "n"])
 
         for batch in _small(batches):
             column = batch.column("words")
@@ -141,27 +191,23 @@ def _counted(hashed: DataFrame, length: int, frequent: np.ndarray | None = None,
             if not length:
                 found.append((np.zeros(len(words), np.uint64), words))
             elif len(words) > length:
-                # Runs over the border of two texts are left out: those with an end before their last word.
-                inside = np.ones(len(words) - length, bool)
-                for i in range(length):
-                    borders = ends - 1 - i
-                    inside[borders[(borders >= 0) & (borders < len(inside))]] = False
-                runs = words
-                pairs = _longer(words)
-                for _ in range(length - 1):
-                    shorter, runs = runs, _longer(runs)
-                contexts, tails = runs[:-1], runs[1:]
-                inside &= _may_hold(frequent, (words if length == 1 else pairs)[: len(inside)])
-                if length > 1:
-                    inside &= _may_hold(states, shorter[1 : len(inside) + 1])
-                found.append((contexts[inside], tails[inside]))
+                found.append(followed(words, ends, frequent, states))
             size += len(found[-1][0]) if found else 0
             if size > _FLUSH:
                 yield rows()
                 found, size = [], 0
         yield rows()
 
-    return hashed.mapInArrow(count, "context long, tail long, n long").groupBy("context", "tail").agg(F.sum("n").alias("n"))
+    def add(table: pa.Table) -> pa.Table:
+        contexts, tails, counts = (_flat(table, name) for name in ("context", "tail", "n"))
+        runs = _joined(contexts.view(np.uint64), tails.view(np.uint64))
+        _, first, place = np.unique(runs, return_index=True, return_inverse=True)
+        sums = np.bincount(place, counts, len(first)).astype(np.int64)
+        order = np.argsort(contexts[first])
+        return pa.table({"context": contexts[first][order], "tail": tails[first][order], "n": sums[order]})
+
+    lists = hashed.mapInArrow(count, "part int, context array<long>, tail array<long>, n array<long>")
+    return lists.groupBy("part").applyInArrow(add, "context long, tail long, n long")
 
 
 def _left(total: str = "total") -> Column:
@@ -169,12 +215,22 @@ def _left(total: str = "total") -> Column:
     return F.log10(PRIOR / (F.col(total) + PRIOR))
 
 
+def _parts(tokens: int) -> int:
+    return max(32, tokens // _PART)
+
+
+def _summed(runs: np.ndarray, known: np.ndarray, value: np.ndarray) -> list[np.ndarray]:
+    """The distinct runs of some rows of the tree in order, and what each adds to the known tokens and to both scores."""
+    runs, place = np.unique(runs.view(np.uint64), return_inverse=True)
+    return [runs, *(np.bincount(place, column, len(runs)) for column in (known, known * value, value))]
+
+
 def _learned(training: DataFrame) -> tuple[DataFrame, np.ndarray, int, int, float]:
     """The tree as a table, a filter of its states, its longest context, the training tokens and the smoothed total.
 
-    The table has ``run``, ``n`` (its occurrences), ``known`` (1 for words, else 0), ``base`` and
-    ``value``: what each occurrence adds to both scores. A run that is a transition and a state
-    has two rows.
+    The table has ``run``, ``n`` (its occurrences), ``known`` (1 for words, else 0) and ``value``:
+    what each occurrence adds to the score, and for words to the base score too. A run that is a
+    transition and a state has two rows.
     """
     # A large dictionary holds the distinct words of a file, which takes half the room of their hashes.
     with passing(_hashed(training), "hashed-words", **{"parquet.dictionary.page.size": 16 << 20}) as hashed:
@@ -183,21 +239,28 @@ def _learned(training: DataFrame) -> tuple[DataFrame, np.ndarray, int, int, floa
 
 def _grown(hashed: DataFrame) -> tuple[DataFrame, np.ndarray, int, int, float]:
     """The result of :func:`_learned` from hashed words."""
-    words = stored(_counted(hashed, 0).where("n > 0").select(F.col("tail").alias("run"), "n"), "word-counts")
+    tokens = hashed.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    parts = _parts(tokens)
+    words = stored(_counted(hashed, 0, parts).select(F.col("tail").alias("run"), "n"), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     smooth = total["n"] + 0.5 * (total["words"] + 1)
     chance = (F.col("n") + 0.5) / F.lit(smooth)
-    parts = [words.select("run", "n", F.lit(1).alias("known"), F.log10(chance).alias("base"), F.log10(chance).alias("value"))]
+    tree = [words.select("run", "n", F.lit(1).alias("known"), F.log10(chance).alias("value"))]
     shorter = words.select(F.col("run").alias("tail"), chance.alias("before"))
     often = words.where((F.col("n") >= LEAST) & (F.col("run") != F.lit(int(np.uint64(WordHashes()[END]).astype(np.int64)))))
     frequent, states, length = _filter(often), None, 0
     every = np.zeros_like(frequent)
+    wide = often.where(F.col("n") > _PART).select("run").toArrow()["run"].to_numpy().view(np.uint64)
     # How much better a state foretells each of its next words, learned from all others, than the shorter context.
     gain = F.col("n") * F.log((F.col("n") - 1 + PRIOR * F.col("before")) / F.col("before"))
     while True:
-        steps = _counted(hashed, length + 1, frequent, states)
-        # The join also drops longer contexts whose shorter one only seemed to be a state.
-        with passing(steps.join(shorter, "tail") if length else steps, "steps") as steps:
+        with ExitStack() as tables:
+            if length:
+                # The join also drops longer contexts whose shorter one only seemed to be a state.
+                portions = [_counted(hashed, length + 1, parts, frequent, states).join(shorter, "tail")]
+            else:
+                portions = [_counted(hashed, 1, parts, frequent, wide=wide, portion=i) for i in range(_PORTIONS)]
+            steps = reduce(DataFrame.unionByName, [tables.enter_context(passing(some, "steps")) for some in portions])
             if length:
                 gains = steps.select("context", "n", gain.alias("gain"))
             else:
@@ -220,9 +283,9 @@ def _grown(hashed: DataFrame) -> tuple[DataFrame, np.ndarray, int, int, float]:
             )
             held = stored(held, "transitions")
         shorter = held.select(F.col("run").alias("tail"), F.col("after").alias("before"))
-        none = [F.lit(0).alias("known"), F.lit(0.0).alias("base")]
-        parts += [held.select("run", "n", *none, "value"), found.select(F.col("context").alias("run"), F.col("total").alias("n"), *none, _left().alias("value"))]
-    return reduce(DataFrame.unionByName, parts), every, length, total["n"], smooth
+        none = F.lit(0).alias("known")
+        tree += [held.select("run", "n", none, "value"), found.select(F.col("context").alias("run"), F.col("total").alias("n"), none, _left().alias("value"))]
+    return reduce(DataFrame.unionByName, tree), every, length, total["n"], smooth
 
 
 def suffix_tree_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -238,16 +301,15 @@ def suffix_tree_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     tree, states, longest, tokens, smooth = _learned(training)
     share = F.lit(HELD_SHARE * tokens)
     rows = tree.where(F.col("n") >= share).drop("n").toArrow()
-    runs, place = np.unique(rows["run"].to_numpy().view(np.uint64), return_inverse=True)
-    sums = [np.bincount(place, rows[name].to_numpy(), len(runs)) for name in ("known", "base", "value")]
-    held = docs.sparkSession.sparkContext.broadcast(_packed(states, runs, *sums))
+    held = docs.sparkSession.sparkContext.broadcast(_packed(states, *_summed(*(rows[name].to_numpy() for name in ("run", "known", "value")))))
+    parts = max(_parts(tokens), 4 * docs.rdd.getNumPartitions())
 
-    def scored_together(words: list[np.ndarray], row: int, states: np.ndarray, keys: np.ndarray, *sums: np.ndarray) -> tuple[list[pa.Array], pa.ListArray]:
-        """The sums of each text over the held runs, and its number followed by the runs to look up."""
+    def scored_together(words: list[np.ndarray], states: np.ndarray, keys: np.ndarray, *sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The sizes of some texts, their sums over the held runs, and the runs to look up with the number of their text."""
         sizes = np.array([len(some) for some in words])
         runs, text, left = np.concatenate(words), np.repeat(np.arange(len(words)), sizes), np.repeat(np.cumsum(sizes), sizes)
         left -= np.arange(len(runs))
-        totals, others = np.zeros((3, len(words))), [(np.arange(len(words)), np.arange(row, row + len(words)).astype(np.uint64))]
+        totals, others = np.zeros((3, len(words))), []
         known = np.ones(len(runs), bool)
         for length in range(1, longest + 2):
             # Only runs within one text count. A longer run can be in the tree if it or its context is a state.
@@ -264,40 +326,85 @@ def suffix_tree_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
                 break
             contexts, runs = runs[:-1], _longer(runs)
             known = _may_hold(states, contexts) | _may_hold(states, runs)
-        texts_of, rest = (np.concatenate([pair[i] for pair in others]) for i in (0, 1))
-        offsets = np.cumsum([0, *np.bincount(texts_of, minlength=len(words))], dtype=np.int32)
-        rest = rest[np.argsort(texts_of, kind="stable")].view(np.int64)
-        return [pa.array(sizes), *map(pa.array, totals)], pa.ListArray.from_arrays(offsets, rest)
+        return sizes, *totals, *(np.concatenate([pair[i] for pair in others]) for i in (0, 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, hashes, row = _unpacked(held.value), WordHashes(), TaskContext.get().partitionId() << 33
-        end = np.array([hashes[END]], np.uint64)
+        end, found, ids, size = np.array([hashes[END]], np.uint64), [], [], 0
+
+        def rows() -> pa.RecordBatch:
+            """The runs to look up by part. One of the parts also gets what the task has added up."""
+            *own, texts_of, runs = (np.concatenate(some) for some in zip(*found, strict=True))
+            lists = _dealt(runs, parts, runs.view(np.int64), texts_of.astype(np.int16))
+            offsets = pa.array(np.where(np.arange(parts + 1) > (row >> 33) % parts, len(own[0]), 0).astype(np.int32))
+            own = [pa.ListArray.from_arrays(offsets, some) for some in (pa.concat_arrays(ids), *map(pa.array, own))]
+            return pa.RecordBatch.from_arrays([*lists, pa.array(np.full(parts, row)), *own], ["part", "runs", "texts", "first", "doc_id", "n_tokens", "k", "b", "v"])
+
         for batch in _small(batches):
             words, tokens, start = [], 0, 0
             for i, text in enumerate(texts(batch), 1):
                 words.append(np.concatenate([hashes.of(text), end]))
                 tokens += len(words[-1])
                 if tokens >= _TOGETHER or i == batch.num_rows:
-                    columns, runs = scored_together(words, row, *known)
-                    numbers = pa.array(np.arange(row, row + len(words)))
-                    columns = [numbers, batch.column("doc_id").slice(start, len(words)), *columns, runs]
-                    yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "k", "b", "v", "runs"])
-                    row, start, words, tokens = row + len(words), i, [], 0
-
-    kind = "row long, doc_id long, n_tokens long, k double, b double, v double, runs array<long>"
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, kind)
-    # The first run of each row is its number. It carries what the task itself has added up.
-    scored = scored.select("row", "doc_id", "n_tokens", "k", "b", "v", F.posexplode("runs").alias("at", "run"))
-    scored = scored.select("row", "run", *(F.when(F.col("at") == 0, F.col(name)).alias(name) for name in ("doc_id", "n_tokens", "k", "b", "v")))
-    joined = scored.join(tree.where(F.col("n") < share).drop("n"), "run", "left")
-    both = lambda own, other: F.coalesce(F.sum(own), F.lit(0.0)) + F.coalesce(F.sum(other), F.lit(0.0))
-    sums = joined.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), both("k", "known").cast("long").alias("n_known"), both("b", "base").alias("b"), both("v", "value").alias("v")
-    )
+                    *sums, texts_of, runs = scored_together(words, *known)
+                    found.append((*sums, texts_of + sum(map(len, ids)), runs))
+                    ids.append(batch.column("doc_id").slice(start, len(words)))
+                    size, start, words, tokens = size + len(runs), i, [], 0
+                    if size > _FLUSH or sum(map(len, ids)) > _MOST_TEXTS:
+                        yield rows()
+                        row, found, ids, size = row + sum(map(len, ids)), [], [], 0
+        if found:
+            yield rows()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            runs, known, value = (np.concatenate([some.column(i).to_numpy() for some in found]) for i in range(3))
+            return pa.RecordBatch.from_arrays(_dealt(runs.view(np.uint64), parts, runs, known, value), ["part", "run", "known", "value"])
+
+        for batch in batches:
+            found, size = [*found, batch], size + batch.num_rows
+            if size > _FLUSH:
+                yield rows()
+                found, size = [], 0
+        if found:
+            yield rows()
+
+    def look_up(tree: pa.Table, texts: pa.Table) -> pa.Table:
+        """What the runs of one part add to each text."""
+        sizes = np.concatenate([chunk.value_lengths().to_numpy() for chunk in texts["doc_id"].chunks] or [np.empty(0, np.int64)])
+        if not len(sizes):
+            return pa.table([[]] * 6, schema=sums_kind)
+        first, runs = texts["first"].to_numpy(), _flat(texts, "runs").view(np.uint64)
+        rows = np.repeat(first, np.concatenate([chunk.value_lengths().to_numpy() for chunk in texts["runs"].chunks])) + _flat(texts, "texts")
+        own = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        ids = pa.concat_arrays([chunk.flatten() for chunk in texts["doc_id"].chunks])
+        found = [pa.table([own, ids, *(_flat(texts, name) for name in ("n_tokens", "k", "b", "v"))], schema=sums_kind)]
+        if tree.num_rows and len(keys := (summed := _summed(*(_flat(tree, name) for name in ("run", "known", "value"))))[0]):
+            place = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
+            inside = keys[place] == runs
+            rows, text = np.unique(rows[inside], return_inverse=True)
+            none = pa.nulls(len(rows), pa.int64())
+            found.append(pa.table([rows, none, none, *(np.bincount(text, some[place[inside]], len(rows)) for some in summed[1:])], schema=sums_kind))
+        return pa.concat_tables(found)
+
+    sums_kind = pa.schema([*((name, pa.int64()) for name in ("row", "doc_id", "n_tokens")), *((name, pa.float64()) for name in "kbv")])
+    kind = "part int, runs array<long>, texts array<short>, first long, doc_id array<long>, n_tokens array<long>, k array<double>, b array<double>, v array<double>"
+    rare = tree.where(F.col("n") < share).select("run", "known", "value").mapInArrow(deal, "part int, run array<long>, known array<int>, value array<double>")
     unknown = (F.col("n_tokens") - F.col("n_known")) * F.lit(math.log10(0.5 / smooth))
-    return sums.select(
-        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), (F.col("b") + unknown).alias("base_score"), (F.col("v") + unknown).alias("score")
-    )
+    portions = []
+    for i in range(_PORTIONS):
+        some = docs.select(F.col("doc_id").cast("long"), "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(_PORTIONS)) == i).mapInArrow(score, kind)
+        added = rare.groupBy("part").cogroup(some.groupBy("part")).applyInArrow(look_up, "row long, doc_id long, n_tokens long, k double, b double, v double")
+        sums = added.groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), F.sum("k").cast("long").alias("n_known"), F.sum("b").alias("b"), F.sum("v").alias("v")
+        )
+        scores = sums.select(
+            "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), (F.col("b") + unknown).alias("base_score"), (F.col("v") + unknown).alias("score")
+        )
+        portions.append(stored(scores, "scores"))
+    return reduce(DataFrame.unionByName, portions)
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -6,9 +6,10 @@ import hashlib
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,8 +21,9 @@ from carestat.llm.line_dedup import drop_repeated_lines
 from carestat.llm.link_trust import judge_urls, trust_ranks
 from carestat.llm.mixing import leaf_budgets, mix
 from carestat.llm.quality_classifier import accepted, score_quality
-from carestat.llm.suffix_tree import suffix_tree_scores
+from carestat.llm.suffix_tree import _PORTIONS, _counted, _filter, _hashed, suffix_tree_scores
 from carestat.llm.warc import archive_pages
+from carestat.llm.words import WordHashes
 from carestat.session import shared_dir
 
 # Columns whose names clash with some that the operators add.
@@ -121,6 +123,21 @@ def test_scoring_leaves_no_tables_that_only_learning_reads(spark, docs):
     assert "word" in left and not left & {"hashed", "steps"}
 
 
+def test_portions_of_word_pairs_hold_each_pair_once(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choice("abcdefgh") for _ in range(30)) for _ in range(50)]
+    hashed = _hashed(spark.createDataFrame([(text,) for text in texts], "text string")).cache()
+    hashes = WordHashes()
+    tokens = [[int(np.uint64(hashes[word]).astype(np.int64)) for word in [*text.encode().split(), b"\n"]] for text in texts]
+    expected = Counter(pair for some in tokens for pair in pairwise(some))
+    frequent = _filter(spark.createDataFrame([(word,) for word in {word for some in tokens for word in some}], "run long"))
+    wide = np.array([tokens[0][0]]).view(np.uint64)
+    found = [row for i in range(_PORTIONS) for row in _counted(hashed, 1, 7, frequent, wide=wide, portion=i).collect()]
+    assert len(found) == len(expected)
+    tails = {(row.context, row.tail): row.n for row in found}
+    assert tails == expected
+
+
 def test_the_suffix_tree_learns_what_follows_a_word(spark):
     draw = random.Random(3)
     follows = {"a": "b", "b": "c", "c": "a"}
